@@ -1,0 +1,57 @@
+"""Frequent-items summaries for finding hot keys.
+
+Each partition keeps a Misra-Gries summary of at most ``k`` counters, built
+batch by batch inside an Arrow-fed ``mapInPandas`` task; the summaries are
+then merged by summing counters per value.  A partition's counter undercounts
+its value by at most ``n_p / (k + 1)``, so the merged count of any value lies
+between ``true - N / (k + 1)`` and ``true``.  Only ``k`` rows per partition
+are shuffled, whatever the number of distinct values.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "value string, n long"
+
+
+def _reduce(counters: dict, k: int) -> dict:
+    """Keep at most ``k`` counters: subtract the (k+1)-th largest count from
+    every counter and drop those that reach zero."""
+    if len(counters) <= k:
+        return counters
+    cut = sorted(counters.values(), reverse=True)[k]
+    return {v: c - cut for v, c in counters.items() if c > cut}
+
+
+def _summaries(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters: dict = {}
+        for batch in batches:
+            col = batch["value"]
+            for v, c in col.dropna().value_counts().items():
+                counters[v] = counters.get(v, 0) + int(c)
+            counters = _reduce(counters, k)
+        yield pd.DataFrame(list(counters.items()), columns=["value", "n"])
+
+    return run
+
+
+def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Values of ``column`` whose estimated count exceeds ``(support - error)``
+    of all rows (NULL values excluded from the candidates, counted in the
+    total), with ``approx_count`` never above the true count and at most
+    ``error`` times the row count below it.  Every value above ``support`` is
+    returned."""
+    k = math.ceil(1.0 / error)
+    total = df.count()
+    summaries = df.select(F.col(column).cast("string").alias("value")).mapInPandas(_summaries(k), SUMMARY_SCHEMA)
+    merged = summaries.groupBy("value").agg(F.sum("n").alias("approx_count"))
+    return merged.where(F.col("approx_count") > F.lit((support - error) * total)).select(
+        "value", F.col("approx_count").cast("bigint")
+    )
