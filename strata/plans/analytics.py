@@ -13,6 +13,8 @@ from strata.operators import history as H
 from strata.operators.joins import sized
 from strata.operators.sketches import heavy_hitters
 from strata.operators.subset import DEFAULT_ALLOW_LIST, allowlist_filter
+from strata.plans.gold import ALLOW_LIST_SQL, int_key_sql
+from strata.plans.silver import ISO_INSTANT_SQL
 from strata.session import fresh_location
 from strata.sources.tables import read_table
 from strata.sources.warehouse import write_counted
@@ -53,10 +55,10 @@ def plan_value_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(v).alias("valued"),
         F.sum(v.cast("decimal(38,2)")).alias("total"),
     )
-    mean = F.when(
-        F.col("valued") > 0,
-        F.round(F.col("total") / F.col("valued"), 2).cast("decimal(30,2)"),
-    )
+    # decimal(32,2) / decimal(19,0) keeps 8 fraction digits before the final
+    # half-up rounding to cents.
+    quotient = F.col("total").cast("decimal(32,2)") / F.col("valued").cast("decimal(19,0)")
+    mean = F.when(F.col("valued") > 0, F.round(quotient, 2).cast("decimal(30,2)"))
     return agg.select(
         "uf",
         F.col("plans").cast("bigint"),
@@ -204,3 +206,117 @@ def review_outcomes_by_recipient(spark: SparkSession, base_dir: str) -> DataFram
     return per_review.groupBy("cnpj", F.col("o.resultado_analise").alias("resultado")).agg(
         F.count("*").cast("bigint").alias("reviews")
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) ------
+
+_MONEY_SQL = r"""(CASE WHEN regexp_full_match(replace({c}, ',', '.'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+       THEN TRY_CAST(replace({c}, ',', '.') AS DECIMAL(30,2)) END)"""
+
+LANDED_UPSERT_BY_ID_SQL = """
+SELECT DISTINCT p.* FROM plano_acao p
+JOIN (SELECT id_plano_acao, max(data_atualizacao) AS m FROM plano_acao GROUP BY id_plano_acao) l
+  ON p.id_plano_acao IS NOT DISTINCT FROM l.id_plano_acao AND p.data_atualizacao = l.m
+"""
+
+PLAN_VALUE_BY_STATE_SQL = f"""
+WITH cur AS ({LANDED_UPSERT_BY_ID_SQL}),
+v AS (SELECT uf_ente_recebedor_plano_acao AS uf, {_MONEY_SQL.format(c='valor_total_plano_acao')} AS v FROM cur),
+g AS (SELECT uf, count(*) AS plans, count(v) AS valued, sum(v)::DECIMAL(38,2) AS total FROM v GROUP BY uf)
+SELECT uf, plans, valued, total,
+  CASE WHEN valued > 0 THEN
+    (sign(total) * ((abs(total) * 100)::HUGEINT * 2 + valued) // (2 * valued))::DECIMAL(38,0) / 100 END::DECIMAL(30,2) AS mean
+FROM g
+"""
+
+APPROX_VALUE_QUANTILES_SQL = f"""
+WITH v AS (
+  SELECT uf_ente_recebedor_plano_acao AS uf, {_MONEY_SQL.format(c='valor_total_plano_acao')} AS v FROM plano_acao
+), g AS (
+  SELECT uf, count(v) AS n, list_sort(list(v) FILTER (WHERE v IS NOT NULL)) AS s FROM v GROUP BY uf HAVING count(v) > 0
+)
+SELECT uf, n, s[ceil(0.5 * n)::BIGINT] AS p50, s[ceil(0.9 * n)::BIGINT] AS p90, s[ceil(0.99 * n)::BIGINT] AS p99 FROM g
+"""
+
+PROGRAMME_BENEFICIARY_COUNTS_SQL = f"""
+SELECT {int_key_sql('b.id_programa')} AS id_programa, count(*) AS rows,
+  count(DISTINCT b.cnpj_beneficiario_programa) AS beneficiaries,
+  {int_key_sql('b.id_programa')} IN (
+    SELECT {int_key_sql('id_programa')} FROM programa WHERE {int_key_sql('id_programa')} IS NOT NULL) AS known
+FROM programa_beneficiario b
+WHERE {int_key_sql('b.id_programa')} IS NOT NULL
+GROUP BY 1
+"""
+
+_EVENTS_SQL = f"""
+SELECT {int_key_sql('id_plano_acao')} AS plan, {ISO_INSTANT_SQL.format(c='data_hora_historico')} AS ts,
+       data_atualizacao AS load, {int_key_sql('id_historico_plano_acao')} AS hid, situacao_historico AS situacao
+FROM plano_acao_historico
+"""
+
+HISTORICO_LATEST_STATUS_SQL = f"""
+WITH e AS (SELECT * FROM ({_EVENTS_SQL}) WHERE plan IS NOT NULL AND ts IS NOT NULL)
+SELECT plan AS id_plano_acao,
+  max({{'t': ts, 'l': load, 'hn': hid IS NOT NULL, 'h': coalesce(hid, 0),
+       'sn': situacao IS NOT NULL, 's': coalesce(situacao, ''), 'v': situacao}}).v AS situacao,
+  max(ts) AS changed_at, count(*) AS events
+FROM e GROUP BY plan
+"""
+
+PLAN_STATUS_DURATIONS_SQL = f"""
+WITH e AS (SELECT DISTINCT plan, ts, situacao FROM ({_EVENTS_SQL}) WHERE plan IS NOT NULL AND ts IS NOT NULL),
+n AS (SELECT *, lead(ts) OVER (PARTITION BY plan ORDER BY ts, situacao NULLS FIRST) AS nxt FROM e)
+SELECT plan AS id_plano_acao, situacao, count(*) AS spells,
+       (sum(epoch_us(nxt) - epoch_us(ts)) // 1000000)::BIGINT AS seconds
+FROM n WHERE nxt IS NOT NULL GROUP BY plan, situacao
+"""
+
+LATE_HISTORY_ROWS_SQL = f"""
+WITH e AS (SELECT * FROM ({_EVENTS_SQL}) WHERE plan IS NOT NULL AND ts IS NOT NULL)
+SELECT a.load AS data_atualizacao, a.plan AS id_plano_acao, count(*) AS late_rows, min(a.ts) AS earliest
+FROM e a
+WHERE EXISTS (SELECT 1 FROM e b WHERE b.plan = a.plan AND b.load < a.load AND b.ts > a.ts)
+GROUP BY a.load, a.plan
+"""
+
+_RECIPIENT_PLANS_SQL = f"""
+SELECT DISTINCT cnpj_ente_recebedor_plano_acao AS cnpj, {int_key_sql('id_plano_acao')} AS plan
+FROM plano_acao WHERE cnpj_ente_recebedor_plano_acao IN ({ALLOW_LIST_SQL})
+"""
+
+RECIPIENT_SUMMARY_SQL = f"""
+WITH p AS ({_RECIPIENT_PLANS_SQL}),
+r AS (
+  SELECT DISTINCT p.cnpj, {int_key_sql('g.id_relatorio_gestao')} AS report
+  FROM relatorio_gestao g JOIN p ON {int_key_sql('g.id_plano_acao')} = p.plan
+)
+SELECT c.cnpj,
+  (SELECT count(DISTINCT plan) FROM p WHERE p.cnpj = c.cnpj) AS plans,
+  (SELECT count(DISTINCT {int_key_sql('m.id_meta_plano_acao')}) FROM plano_acao_meta m JOIN p
+     ON {int_key_sql('m.id_plano_acao')} = p.plan WHERE p.cnpj = c.cnpj) AS goals,
+  (SELECT count(DISTINCT {int_key_sql('h.id_historico_plano_acao')}) FROM plano_acao_historico h JOIN p
+     ON {int_key_sql('h.id_plano_acao')} = p.plan WHERE p.cnpj = c.cnpj) AS history,
+  (SELECT count(DISTINCT report) FROM r WHERE r.cnpj = c.cnpj) AS reports,
+  (SELECT count(DISTINCT {int_key_sql('a.id_relatorio_gestao_analise')}) FROM relatorio_gestao_analise a JOIN r
+     ON {int_key_sql('a.id_relatorio_gestao')} = r.report WHERE r.cnpj = c.cnpj) AS reviews
+FROM (SELECT DISTINCT cnpj FROM p) c
+"""
+
+REVIEW_OUTCOMES_BY_RECIPIENT_SQL = f"""
+WITH p AS ({_RECIPIENT_PLANS_SQL}),
+r AS (
+  SELECT DISTINCT p.cnpj, {int_key_sql('g.id_relatorio_gestao')} AS report
+  FROM relatorio_gestao g JOIN p ON {int_key_sql('g.id_plano_acao')} = p.plan
+),
+a AS (
+  SELECT r.cnpj, {int_key_sql('a.id_relatorio_gestao_analise')} AS review, a.data_atualizacao, a.resultado_analise
+  FROM relatorio_gestao_analise a JOIN r ON {int_key_sql('a.id_relatorio_gestao')} = r.report
+),
+one AS (
+  SELECT cnpj, review,
+    max({{'l': data_atualizacao, 'n': resultado_analise IS NOT NULL, 's': coalesce(resultado_analise, ''),
+          'v': resultado_analise}}).v AS resultado
+  FROM a WHERE review IS NOT NULL GROUP BY cnpj, review
+)
+SELECT cnpj, resultado, count(*) AS reviews FROM one GROUP BY cnpj, resultado
+"""

@@ -399,3 +399,68 @@ def shared_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) ------
+
+
+def int_key_sql(c: str) -> str:
+    """SQL for the integer a key text denotes (NULL when it denotes none)."""
+    return rf"(CASE WHEN regexp_full_match({c}, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim({c}) AS BIGINT) END)"
+
+
+ALLOW_LIST_SQL = ", ".join(f"'{v}'" for v in DEFAULT_ALLOW_LIST)
+
+GOLD_ROOT_PLANO_ACAO_SQL = f"""
+SELECT * FROM plano_acao WHERE cnpj_ente_recebedor_plano_acao IN ({ALLOW_LIST_SQL})
+"""
+
+GOLD_ROOT_PROGRAMA_BENEFICIARIO_SQL = f"""
+SELECT * FROM programa_beneficiario WHERE cnpj_beneficiario_programa IN ({ALLOW_LIST_SQL})
+"""
+
+_GOLD_PLAN_KEYS_SQL = f"""
+SELECT DISTINCT {int_key_sql('id_plano_acao')} AS k FROM plano_acao
+WHERE cnpj_ente_recebedor_plano_acao IN ({ALLOW_LIST_SQL})
+"""
+
+DISTINCT_KEYS_SQL = f"""
+SELECT k AS id_plano_acao FROM ({_GOLD_PLAN_KEYS_SQL}) WHERE k IS NOT NULL
+"""
+
+SEMI_JOIN_SQL = f"""
+SELECT h.* FROM plano_acao_historico h
+WHERE {int_key_sql('h.id_plano_acao')} IN (SELECT k FROM ({_GOLD_PLAN_KEYS_SQL}) WHERE k IS NOT NULL)
+"""
+
+SEMI_JOIN_RENAMED_SQL = f"""
+SELECT r.* FROM relatorio_gestao_analise_responsavel r
+WHERE {int_key_sql('r.relatorio_gestao_analise_fk')} IN (
+  SELECT {int_key_sql('id_relatorio_gestao_analise')} FROM relatorio_gestao_analise
+  WHERE {int_key_sql('id_relatorio_gestao_analise')} IS NOT NULL)
+"""
+
+PARENT_SUBSET_SQL = f"""
+SELECT p.* FROM programa p
+WHERE {int_key_sql('p.id_programa')} IN (
+  SELECT {int_key_sql('id_programa')} FROM programa_beneficiario
+  WHERE cnpj_beneficiario_programa IN ({ALLOW_LIST_SQL}) AND {int_key_sql('id_programa')} IS NOT NULL)
+"""
+
+_GOLD_REPORT_KEYS_SQL = f"""
+SELECT DISTINCT {int_key_sql('id_relatorio_gestao')} AS k FROM relatorio_gestao
+WHERE {int_key_sql('id_plano_acao')} IN (SELECT k FROM ({_GOLD_PLAN_KEYS_SQL}) WHERE k IS NOT NULL)
+"""
+
+CASCADE_SUBSET_SQL = f"""
+SELECT a.* FROM relatorio_gestao_analise a
+WHERE {int_key_sql('a.id_relatorio_gestao')} IN (SELECT k FROM ({_GOLD_REPORT_KEYS_SQL}) WHERE k IS NOT NULL)
+"""
+
+GOLD_RELATORIO_GESTAO_RESPONSAVEL_SQL = f"""
+SELECT r.* FROM relatorio_gestao_analise_responsavel r
+WHERE {int_key_sql('r.relatorio_gestao_analise_fk')} IN (
+  SELECT {int_key_sql('id_relatorio_gestao_analise')} FROM relatorio_gestao_analise
+  WHERE {int_key_sql('id_relatorio_gestao')} IN (SELECT k FROM ({_GOLD_REPORT_KEYS_SQL}) WHERE k IS NOT NULL)
+    AND {int_key_sql('id_relatorio_gestao_analise')} IS NOT NULL)
+"""

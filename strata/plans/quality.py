@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import profile as PR
+from strata.plans.gold import int_key_sql
 from strata.plans.graph import LANDED_FOREIGN_KEYS
-from strata.sources.tables import read_tables
+from strata.sources.tables import LANDED_TABLES, read_tables
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -100,3 +101,52 @@ def cnpj_format_check(spark: SparkSession, base_dir: str) -> DataFrame:
             )
         )
     return _union(frames)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) ------
+
+ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, data_atualizacao, count(*) AS rows FROM {t} GROUP BY data_atualizacao"
+    for t in LANDED_TABLES
+)
+
+ORPHAN_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS child_table, '{cc}' AS child_column, '{p}' AS parent_table,
+  count(*) AS rows,
+  count(*) FILTER (WHERE x.{cc} IS NULL) AS null_keys,
+  count(*) FILTER (WHERE x.{cc} IS NOT NULL AND NOT coalesce({int_key_sql('x.' + cc)} IN (
+      SELECT {int_key_sql(pc)} FROM {p} WHERE {int_key_sql(pc)} IS NOT NULL), false)) AS orphan_rows,
+  count(DISTINCT x.{cc}) FILTER (WHERE x.{cc} IS NOT NULL AND NOT coalesce({int_key_sql('x.' + cc)} IN (
+      SELECT {int_key_sql(pc)} FROM {p} WHERE {int_key_sql(pc)} IS NOT NULL), false)) AS orphan_keys
+FROM {c} x"""
+    for c, cc, p, pc in LANDED_FOREIGN_KEYS
+)
+
+CNPJ_FORMAT_CHECK_SQL = "\nUNION ALL\n".join(
+    rf"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows,
+  count(*) FILTER (WHERE {c} IS NULL) AS nulls,
+  count(*) FILTER (WHERE regexp_full_match({c}, '[0-9]{{14}}')) AS plain,
+  count(*) FILTER (WHERE regexp_full_match({c}, '[0-9]{{14}}') AND starts_with({c}, '0')) AS leading_zero,
+  count(*) FILTER (WHERE regexp_full_match({c}, '[0-9]{{2}}\.[0-9]{{3}}\.[0-9]{{3}}/[0-9]{{4}}-[0-9]{{2}}')) AS punctuated,
+  count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, '[0-9]{{14}}')
+                   AND NOT regexp_full_match({c}, '[0-9]{{2}}\.[0-9]{{3}}\.[0-9]{{3}}/[0-9]{{4}}-[0-9]{{2}}')) AS other
+FROM {t}"""
+    for t, c in CNPJ_COLUMNS
+)
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, column_name, count(*) AS rows, count(*) - count(v) AS nulls,
+  count(DISTINCT v) AS distinct_values,
+  CASE WHEN column_name <> 'data_atualizacao' THEN min(length(v)) END::INTEGER AS min_length,
+  CASE WHEN column_name <> 'data_atualizacao' THEN max(length(v)) END::INTEGER AS max_length
+FROM (FROM (SELECT COLUMNS(*)::VARCHAR FROM {t}) UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))))
+GROUP BY column_name"""
+    for t in LANDED_TABLES
+)
+
+LANDED_EXACT_DUPLICATES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, sum(n)::BIGINT AS rows, count(*) AS distinct_rows,
+  count(*) FILTER (WHERE n > 1) AS repeated_groups, (sum(n) - count(*))::BIGINT AS extra_rows
+FROM (SELECT *, count(*) AS n FROM {t} GROUP BY ALL)"""
+    for t in LANDED_TABLES
+)

@@ -227,3 +227,137 @@ __all__ = [
     "cast_timestamp_values",
     "cast_timestamp_iso_values",
 ]
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) ------
+
+
+def _text_cells_sql(tables: tuple[str, ...] = LANDED_TABLES) -> str:
+    """Every text cell of the landed tables, NULLs included."""
+    parts = [
+        f"SELECT '{t}' AS table_name, column_name, v FROM "
+        f"(FROM {t} UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (data_atualizacao)))))"
+        for t in tables
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+VERDICTS_SQL = (
+    "WITH cells AS (\n"
+    + _text_cells_sql()
+    + r"""
+), verdicts AS (
+  SELECT table_name, column_name, count(v) AS nonnull, count(*) AS rows,
+    CASE WHEN count(v) = 0 THEN 6
+         WHEN bool_and(v IS NULL OR regexp_full_match(v, '[0-9]+')) THEN 1
+         WHEN bool_and(v IS NULL OR regexp_full_match(v, '[0-9]+([.,][0-9]+)?')) THEN 2
+         WHEN bool_and(v IS NULL OR regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2}')) THEN 3
+         WHEN bool_and(v IS NULL OR regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')) THEN 4
+         WHEN bool_and(v IS NULL OR regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]+[+-][0-9]{2}:[0-9]{2}')) THEN 5
+         ELSE 6 END AS rule
+  FROM cells GROUP BY table_name, column_name
+), typed AS (
+  SELECT *, CASE WHEN column_name ILIKE '%cnpj%' THEN 'string'
+                 ELSE ['bigint', 'decimal(30,2)', 'date', 'timestamp', 'timestamp', 'string'][rule] END AS data_type
+  FROM verdicts
+), casts AS (
+  SELECT c.table_name, c.column_name, c.v, t.data_type,
+    CASE t.data_type
+      WHEN 'bigint' THEN CAST(TRY_CAST(c.v AS BIGINT) AS VARCHAR)
+      WHEN 'decimal(30,2)' THEN CASE WHEN regexp_full_match(replace(c.v, ',', '.'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+                                     THEN CAST(TRY_CAST(replace(c.v, ',', '.') AS DECIMAL(30,2)) AS VARCHAR) END
+      WHEN 'date' THEN CAST(TRY_CAST(c.v AS DATE) AS VARCHAR)
+      WHEN 'timestamp' THEN CAST(TRY_CAST(CASE WHEN regexp_matches(c.v, '([+-][0-9]{2}:[0-9]{2}|Z)$') THEN c.v
+                                               ELSE c.v || '+00:00' END AS TIMESTAMPTZ) AS VARCHAR)
+      ELSE c.v END AS cast_v
+  FROM cells c JOIN typed t USING (table_name, column_name)
+), losses AS (
+  SELECT table_name, column_name, count(cast_v) AS nonnull_after,
+         min(v) FILTER (WHERE v IS NOT NULL AND cast_v IS NULL) AS example
+  FROM casts GROUP BY table_name, column_name
+)
+"""
+)
+
+TYPE_VERDICTS_SQL = VERDICTS_SQL + """
+SELECT table_name, column_name, rule::INTEGER AS rule,
+       ['bigint', 'decimal(30,2)', 'date', 'timestamp', 'timestamp', 'string'][rule] AS data_type, nonnull
+FROM verdicts
+"""
+
+CAST_LOSS_REPORT_SQL = VERDICTS_SQL + """
+SELECT t.table_name, t.column_name, t.data_type, t.nonnull - l.nonnull_after AS lost, l.example
+FROM typed t JOIN losses l USING (table_name, column_name)
+WHERE t.data_type <> 'string' AND t.nonnull > l.nonnull_after
+"""
+
+_NORMALIZED_NAME_SQL = (
+    "trim(replace(replace(replace(replace(replace(lower(column_name), ' ', '_'), '-', '_'), '/', '_'), ':', '_'), '.', '_'))"
+)
+_LANDED_LIST_SQL = ", ".join(f"'{t}'" for t in LANDED_TABLES)
+
+NORMALIZE_COLUMNS_SQL = f"""
+SELECT table_name, ordinal_position::INTEGER AS position, column_name AS source_name,
+       {_NORMALIZED_NAME_SQL} AS column_name
+FROM information_schema.columns WHERE table_name IN ({_LANDED_LIST_SQL})
+"""
+
+COLUMN_NAME_COLLISIONS_SQL = f"""
+SELECT table_name, {_NORMALIZED_NAME_SQL} AS column_name, count(*)::INTEGER AS sources
+FROM information_schema.columns WHERE table_name IN ({_LANDED_LIST_SQL})
+GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+SILVER_REFINE_SQL = VERDICTS_SQL + f"""
+, counts AS (
+  SELECT table_name, rows FROM verdicts GROUP BY table_name, rows
+)
+SELECT i.table_name, i.ordinal_position::INTEGER AS position, i.column_name AS source_name,
+       {_NORMALIZED_NAME_SQL.replace('column_name', 'i.column_name')} AS column_name,
+       coalesce(t.data_type, 'timestamp') AS data_type,
+       n.rows,
+       coalesce(t.nonnull, n.rows) AS nonnull_before,
+       coalesce(l.nonnull_after, n.rows) AS nonnull_after
+FROM information_schema.columns i
+JOIN counts n ON n.table_name = i.table_name
+LEFT JOIN typed t ON t.table_name = i.table_name AND t.column_name = i.column_name
+LEFT JOIN losses l ON l.table_name = i.table_name AND l.column_name = i.column_name
+WHERE i.table_name IN ({_LANDED_LIST_SQL})
+"""
+
+_INT_TEXT = r"'\s*[+-]?[0-9]+\s*'"
+
+CAST_BIGINT_VALUES_SQL = rf"""
+SELECT DISTINCT id_plano_acao AS raw,
+  CASE WHEN regexp_full_match(id_plano_acao, {_INT_TEXT}) THEN TRY_CAST(trim(id_plano_acao) AS BIGINT) END AS value
+FROM relatorio_gestao WHERE id_plano_acao IS NOT NULL
+"""
+
+CAST_DECIMAL_VALUES_SQL = r"""
+SELECT DISTINCT valor_total_plano_acao AS raw,
+  CASE WHEN regexp_full_match(replace(valor_total_plano_acao, ',', '.'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+       THEN TRY_CAST(replace(valor_total_plano_acao, ',', '.') AS DECIMAL(30,2)) END AS value
+FROM plano_acao WHERE valor_total_plano_acao IS NOT NULL
+"""
+
+CAST_DATE_VALUES_SQL = r"""
+SELECT DISTINCT data_inicio_vigencia_plano_acao AS raw,
+  CASE WHEN regexp_full_match(data_inicio_vigencia_plano_acao, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN TRY_CAST(data_inicio_vigencia_plano_acao AS DATE) END AS value
+FROM plano_acao WHERE data_inicio_vigencia_plano_acao IS NOT NULL
+"""
+
+CAST_TIMESTAMP_VALUES_SQL = r"""
+SELECT DISTINCT dt_ultima_alteracao AS raw,
+  CASE WHEN regexp_full_match(dt_ultima_alteracao, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+       THEN TRY_CAST(dt_ultima_alteracao || '+00:00' AS TIMESTAMPTZ) END AS value
+FROM plano_acao WHERE dt_ultima_alteracao IS NOT NULL
+"""
+
+ISO_INSTANT_SQL = r"""CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,6}})?([+-][0-9]{{2}}:[0-9]{{2}}|Z)?')
+       THEN TRY_CAST(CASE WHEN regexp_matches({c}, '([+-][0-9]{{2}}:[0-9]{{2}}|Z)$') THEN {c} ELSE {c} || '+00:00' END AS TIMESTAMPTZ) END"""
+
+CAST_TIMESTAMP_ISO_VALUES_SQL = f"""
+SELECT DISTINCT data_hora_historico AS raw, {ISO_INSTANT_SQL.format(c='data_hora_historico')} AS value
+FROM plano_acao_historico WHERE data_hora_historico IS NOT NULL
+"""

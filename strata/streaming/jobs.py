@@ -162,3 +162,13 @@ def bronze_stream_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     run_to_end(query)
     archive = spark.read.parquet(f"{wh.root}/raw/api_pages").select(*PAGE_COLUMNS)
     return land(spark, archive, wh)
+
+
+# Reference SQL (DuckDB): the final counts, as a batch query over the table.
+PAGE_COUNTS_SQL = """
+WITH v AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM api_pages)
+SELECT endpoint, date_trunc('hour', requested_at AT TIME ZONE 'UTC') AS hour, count(*) AS requests,
+       count(*) FILTER (WHERE http_status <> 200) AS failures,
+       coalesce(sum(CASE WHEN json_type(j) = 'ARRAY' THEN json_array_length(j) END), 0) AS records
+FROM v GROUP BY endpoint, date_trunc('hour', requested_at AT TIME ZONE 'UTC')
+"""
