@@ -11,11 +11,17 @@ are shuffled, whatever the number of distinct values.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
+
+# Executors run this module's functions; ship them by value so the workers
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SUMMARY_SCHEMA = "value string, n long"
 

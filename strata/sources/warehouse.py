@@ -19,6 +19,7 @@ table the same job reads.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -102,15 +103,18 @@ class Warehouse:
     def load_log(self, layer: str = "bronze") -> DataFrame:
         """Loads recorded as complete: ``(table_name, run_id, rows, data_atualizacao)``."""
         path = self._log_path(layer)
-        if not path_exists(self.spark, path):
+        entries = [f"{path}/{e}" for e in list_children(self.spark, path) if not e.startswith(("_", "."))]
+        done = [e for e in entries if path_exists(self.spark, f"{e}/_SUCCESS")]
+        if not done:
             return self.spark.createDataFrame([], LOAD_LOG_SCHEMA)
-        return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(path)
+        return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(*done)
 
     def record_loads(self, entries: DataFrame, layer: str = "bronze") -> None:
-        """Append finished loads to the log (a small file per call)."""
-        entries.select(*[f.name for f in LOAD_LOG_SCHEMA.fields]).coalesce(1).write.mode(
-            "append"
-        ).parquet(self._log_path(layer))
+        """Record finished loads.  Each call writes its own small entry folder,
+        so concurrent writers never share a commit folder; an entry counts
+        once its write has committed."""
+        entry = f"{self._log_path(layer)}/{uuid.uuid4().hex}"
+        entries.select(*[f.name for f in LOAD_LOG_SCHEMA.fields]).coalesce(1).write.mode("overwrite").parquet(entry)
 
     def write_loads(self, df: DataFrame, layer: str, table: str, load_column: str = "run_id") -> int:
         """Write the loads in ``df`` (one per value of ``load_column``) into the
