@@ -150,3 +150,29 @@ LANDED_EXACT_DUPLICATES_SQL = "\nUNION ALL\n".join(
 FROM (SELECT *, count(*) AS n FROM {t} GROUP BY ALL)"""
     for t in LANDED_TABLES
 )
+
+LOAD_CHANGE_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"""(WITH r AS (
+  SELECT data_atualizacao AS load, list_value(*COLUMNS(* EXCLUDE (data_atualizacao))) AS row FROM {t}
+), s AS (
+  SELECT load, row[1] AS k, list_sort(list(DISTINCT row)) AS state FROM r GROUP BY load, row[1]
+), pairs AS (
+  SELECT * FROM (SELECT load, lag(load) OVER (ORDER BY load) AS previous FROM (SELECT DISTINCT load FROM r))
+  WHERE previous IS NOT NULL
+), cur AS (
+  SELECT p.load, p.previous, s.k, s.state FROM pairs p JOIN s ON s.load = p.load
+), old AS (
+  SELECT p.load, p.previous, s.k, s.state FROM pairs p JOIN s ON s.load = p.previous
+), cmp AS (
+  SELECT coalesce(c.load, o.load) AS load, coalesce(c.previous, o.previous) AS previous, c.state AS cur, o.state AS old
+  FROM cur c FULL OUTER JOIN old o ON c.load = o.load AND c.k IS NOT DISTINCT FROM o.k
+)
+SELECT '{t}' AS table_name, p.load AS data_atualizacao, p.previous,
+  count(*) FILTER (WHERE x.cur IS NOT NULL AND x.old IS NULL) AS inserted,
+  count(*) FILTER (WHERE x.cur IS NOT NULL AND x.old IS NOT NULL AND x.cur <> x.old) AS changed,
+  count(*) FILTER (WHERE x.cur IS NOT NULL AND x.old IS NOT NULL AND x.cur = x.old) AS unchanged,
+  count(*) FILTER (WHERE x.cur IS NULL AND x.old IS NOT NULL) AS vanished
+FROM pairs p LEFT JOIN cmp x ON x.load = p.load AND x.previous = p.previous
+GROUP BY p.load, p.previous)"""
+    for t in LANDED_TABLES
+)
