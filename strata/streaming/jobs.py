@@ -88,18 +88,23 @@ def latest_status_state(stream: DataFrame) -> DataFrame:
     )
 
 
-def stream_latest_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each plan's current situation, upserted per plan as status-history rows
-    stream in; older or repeated rows count but never replace a later one."""
-    root = fresh_location(spark, "stream-latest-status")
+def start_latest_status(spark: SparkSession, stream: DataFrame, root: str):
     table = KeyedTable(spark, f"{root}/result", ["id_plano_acao"])
     query = (
-        latest_status_state(table_stream(spark, base_dir, "plano_acao_historico"))
+        latest_status_state(stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{root}/checkpoint")
         .foreachBatch(lambda df, bid: table.merge(df, bid))
         .start()
     )
+    return query, table
+
+
+def stream_latest_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each plan's current situation, upserted per plan as status-history rows
+    stream in; older or repeated rows count but never replace a later one."""
+    root = fresh_location(spark, "stream-latest-status")
+    query, table = start_latest_status(spark, table_stream(spark, base_dir, "plano_acao_historico"), root)
     run_to_end(query)
     return _final(spark, table, "id_plano_acao bigint, situacao string, changed_at timestamp, events bigint")
 
@@ -120,16 +125,20 @@ def merge_current(previous: DataFrame | None, batch: DataFrame, key: str = "id_p
     return untouched.unionByName(H.current_rows(affected.unionByName(batch), key))
 
 
-def stream_landed_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current action-plan table, maintained as landed loads stream in."""
-    root = fresh_location(spark, "stream-current-plans")
-    stream = table_stream(spark, base_dir, "plano_acao")
+def start_current_plans(spark: SparkSession, stream: DataFrame, root: str):
     table = KeyedTable(spark, f"{root}/result", ["id_plano_acao"])
     query = (
         stream.writeStream.option("checkpointLocation", f"{root}/checkpoint")
         .foreachBatch(lambda df, bid: table.merge(df, bid, merge_current))
         .start()
     )
+    return query, table
+
+
+def stream_landed_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current action-plan table, maintained as landed loads stream in."""
+    root = fresh_location(spark, "stream-current-plans")
+    query, table = start_current_plans(spark, table_stream(spark, base_dir, "plano_acao"), root)
     run_to_end(query)
     out = table.read()
     if out is None:
@@ -149,19 +158,26 @@ def land_page_batch(spark: SparkSession, batch: DataFrame, warehouse: Warehouse)
     land(spark, spark.read.parquet(archive).select(*PAGE_COLUMNS), warehouse)
 
 
+def start_landing(spark: SparkSession, stream: DataFrame, warehouse: Warehouse):
+    return (
+        stream.writeStream.option("checkpointLocation", f"{warehouse.root}/_checkpoint")
+        .foreachBatch(lambda df, bid: land_page_batch(spark, df, warehouse))
+        .start()
+    )
+
+
+def landing_status(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Per-load status over every page request archived so far."""
+    archive = spark.read.parquet(f"{warehouse.root}/raw/api_pages").select(*PAGE_COLUMNS)
+    return land(spark, archive, warehouse)
+
+
 def bronze_stream_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land loads as page requests stream in; returns the per-load status
     over everything read, equal to the batch landing's."""
     wh = Warehouse(spark, fresh_location(spark, "stream-bronze"))
-    query = (
-        table_stream(spark, base_dir, "api_pages")
-        .writeStream.option("checkpointLocation", f"{wh.root}/_checkpoint")
-        .foreachBatch(lambda df, bid: land_page_batch(spark, df, wh))
-        .start()
-    )
-    run_to_end(query)
-    archive = spark.read.parquet(f"{wh.root}/raw/api_pages").select(*PAGE_COLUMNS)
-    return land(spark, archive, wh)
+    run_to_end(start_landing(spark, table_stream(spark, base_dir, "api_pages"), wh))
+    return landing_status(spark, wh)
 
 
 # Reference SQL (DuckDB): the final counts, as a batch query over the table.
