@@ -36,6 +36,8 @@ ISO_TIMESTAMP_ANY_OFFSET = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?([+-][0-9]{2}:[0-9]{2}|Z)?\z"
 )
 HAS_OFFSET = r"([+-][0-9]{2}:[0-9]{2}|Z)\z"
+# Integer text: optional white space, an optional sign, digits.
+INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*\z"
 
 MONEY_TYPE = "decimal(30,2)"
 
@@ -46,8 +48,10 @@ def _col(c: Column | str) -> Column:
 
 def to_bigint(c: Column | str) -> Column:
     """Integer text to bigint: surrounding white space, leading zeros and a
-    sign are allowed; anything else, or a value outside 64 bits, is NULL."""
-    return _col(c).try_cast("bigint")
+    sign are allowed; anything else, or a value outside 64 bits, is NULL.
+    The shape check runs first, so free text never reaches the cast."""
+    c = _col(c)
+    return F.when(c.rlike(INTEGER_TEXT), c.try_cast("bigint"))
 
 
 def to_money(c: Column | str, data_type: str = MONEY_TYPE) -> Column:

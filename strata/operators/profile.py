@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from strata.functions.casts import int_key
+from strata.operators.joins import sized
 
 LOAD_TIME = "data_atualizacao"
 
@@ -213,6 +214,7 @@ def orphan_counts(child: DataFrame, child_col: str, parent: DataFrame, parent_co
         _q(child_col).cast("string").alias("__raw"),
         int_key(_q(child_col), child.schema[child_col].dataType).alias("__ck"),
     )
+    pk = sized(pk)
     flagged = ck.join(pk, ck["__ck"] == pk["__pk"], "left").select(
         "__raw", (F.col("__raw").isNotNull() & F.col("__pk").isNull()).alias("orphan")
     )

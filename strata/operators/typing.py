@@ -27,7 +27,6 @@ RULES: tuple[tuple[int, str, str], ...] = (
     (5, C.OFFSET_TIMESTAMP, "timestamp"),
 )
 STRING_RULE = 6
-CANDIDATE_TYPES = ("bigint", C.MONEY_TYPE, "date", "timestamp")
 
 
 @dataclass(frozen=True)
@@ -54,15 +53,11 @@ def _pinned(name: str, pinned_substrings: tuple[str, ...]) -> bool:
     return any(p in low for p in pinned_substrings)
 
 
-def _fact_exprs(c: str, i: int) -> list[Column]:
+def _rule_exprs(c: str, i: int) -> list[Column]:
     col = F.col(f"`{c}`")
     out = [F.count(col).alias(f"n{i}")]
     for rule, shape, _ in RULES:
         out.append(F.count_if(col.isNotNull() & ~col.rlike(shape)).alias(f"m{i}_{rule}"))
-    for j, t in enumerate(CANDIDATE_TYPES):
-        cast = C.to_inferred(col, t)
-        out.append(F.count(cast).alias(f"k{i}_{j}"))
-        out.append(F.min(F.when(col.isNotNull() & cast.isNull(), col)).alias(f"e{i}_{j}"))
     return out
 
 
@@ -72,46 +67,63 @@ def column_facts(
     pinned_substrings: tuple[str, ...] = ("cnpj",),
 ) -> list[ColumnFacts]:
     """Infer every column's type from all its non-null values (the whole
-    column, never a sample) and count what each cast keeps.
-
-    A rule wins when every examined value matches it; rule 4 and rule 5 both
-    give timestamp.  All-NULL columns, non-text columns and columns whose
-    name contains a pinned substring keep their type."""
+    column, never a sample) and count what its cast keeps.
+
+    Two aggregates, whatever the width of the table: the first counts, per
+    text column, the non-null values and those breaking each rule; the second
+    evaluates only the chosen cast of each typed column (values kept and the
+    smallest value lost).  A rule wins when every value matches it; rules 4
+    and 5 both give timestamp.  All-NULL columns, non-text columns and
+    columns whose name contains a pinned substring keep their type."""
     texts = set(text_columns(df))
     names = df.columns
     exprs: list[Column] = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(names):
         if c in texts:
-            exprs.extend(_fact_exprs(c, i))
+            exprs.extend(_rule_exprs(c, i))
         else:
             exprs.append(F.count(F.col(f"`{c}`")).alias(f"n{i}"))
     row = df.agg(*exprs).collect()[0].asDict()
     rows = int(row["rows"])
+
+    chosen: dict[int, tuple[int, str]] = {}
+    for i, c in enumerate(names):
+        if c not in texts:
+            continue
+        rule = STRING_RULE
+        if int(row[f"n{i}"]) > 0:
+            for r, _, _ in RULES:
+                if row[f"m{i}_{r}"] == 0:
+                    rule = r
+                    break
+        data_type = "string" if _pinned(c, pinned_substrings) else rule_type(rule)
+        chosen[i] = (rule, data_type)
+
+    cast_exprs: list[Column] = []
+    for i, (_, data_type) in chosen.items():
+        if data_type != "string":
+            col = F.col(f"`{names[i]}`")
+            cast = C.to_inferred(col, data_type)
+            cast_exprs.append(F.count(cast).alias(f"k{i}"))
+            cast_exprs.append(F.min(F.when(col.isNotNull() & cast.isNull(), col)).alias(f"e{i}"))
+    casts = df.agg(*cast_exprs).collect()[0].asDict() if cast_exprs else {}
+
     facts = []
     for i, c in enumerate(names):
-        dtype = df.schema[c].dataType
         nonnull = int(row[f"n{i}"])
         if c not in texts:
+            dtype = df.schema[c].dataType
             facts.append(
                 ColumnFacts(
                     table_name, i + 1, c, normalize_name(c), False, rows, nonnull, 0, dtype.simpleString(), nonnull, None
                 )
             )
             continue
-        rule = STRING_RULE
-        if nonnull > 0:
-            for r, _, _ in RULES:
-                if row[f"m{i}_{r}"] == 0:
-                    rule = r
-                    break
-        data_type = rule_type(rule)
-        if _pinned(c, pinned_substrings):
-            data_type = "string"
+        rule, data_type = chosen[i]
         if data_type == "string":
             after, example = nonnull, None
         else:
-            j = CANDIDATE_TYPES.index(data_type)
-            after, example = int(row[f"k{i}_{j}"]), row[f"e{i}_{j}"]
+            after, example = int(casts[f"k{i}"]), casts[f"e{i}"]
         facts.append(
             ColumnFacts(table_name, i + 1, c, normalize_name(c), True, rows, nonnull, rule, data_type, after, example)
         )

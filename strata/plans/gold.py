@@ -27,7 +27,7 @@ from strata.operators.subset import (
 )
 from strata.plans.graph import GOLD_GRAPH, Edge, edges_by_table, in_publish_order
 from strata.plans.silver import refine_all
-from strata.session import fresh_location
+from strata.session import fresh_location, shared_checkpoint_dir
 from strata.sources.tables import read_table, read_tables
 from strata.sources.warehouse import Warehouse
 
@@ -391,16 +391,6 @@ def edge_list_cascade_fixpoint(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows bigint, rounds int")
 
 
-def shared_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure the context checkpoints into the shared folder."""
-    from strata.session import shared_root
-
-    root = shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 # Reference SQL (DuckDB, tables registered as views under their names) ------
 
 

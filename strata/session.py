@@ -30,6 +30,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -69,3 +70,11 @@ def fresh_location(spark: SparkSession, purpose: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Location of a named Parquet table in a folder of tables."""
     return os.path.join(base_dir, f"{name}.parquet") if "://" not in base_dir else f"{base_dir}/{name}.parquet"
+
+
+def shared_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``Dataset.checkpoint`` write under the shared folder."""
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root

@@ -60,12 +60,18 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_b
 
 def archive_pages(spark: SparkSession, pages: DataFrame, archive: str) -> None:
     """Append page requests to an archive partitioned by ``run_date`` and
-    ``endpoint``, skipping any ``page_id`` it already holds.  The anti join is
-    keyed on the partition columns too, so only the archive partitions the
-    new rows fall into are read."""
+    ``endpoint``, skipping any ``page_id`` it already holds.  Only the
+    archive partitions of the incoming run dates are read (one date per
+    fetch session, so the list is short), and the anti join is keyed on the
+    partition columns too."""
     new = pages
     if path_exists(spark, f"{archive}/_SUCCESS"):
-        have = spark.read.parquet(archive).select("run_date", "endpoint", "page_id")
+        dates = [r.run_date for r in pages.select("run_date").distinct().collect()]
+        have = (
+            spark.read.parquet(archive)
+            .where(F.col("run_date").isin(dates))
+            .select("run_date", "endpoint", "page_id")
+        )
         new = keyed_join(pages, have, ["run_date", "endpoint", "page_id"], "left_anti")
     new.write.mode("append").partitionBy("run_date", "endpoint").parquet(archive)
 
