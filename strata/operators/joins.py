@@ -25,8 +25,13 @@ def fits_broadcast(keys: DataFrame, limit: int | None = None) -> bool:
     return keys.limit(limit + 1).count() <= limit
 
 
-def sized(keys: DataFrame, limit: int | None = None) -> DataFrame:
-    """``keys`` with a broadcast hint when its measured size allows it."""
+def sized(keys: DataFrame, limit: int | None = None, at_most: int | None = None) -> DataFrame:
+    """``keys`` with a broadcast hint when its size allows it.  ``at_most``
+    is a known upper bound on its rows (such as the row count of the table
+    the keys come from); when that bound is under the limit no count is run."""
+    limit = max_broadcast_keys(keys) if limit is None else limit
+    if at_most is not None and at_most <= limit:
+        return F.broadcast(keys)
     return F.broadcast(keys) if fits_broadcast(keys, limit) else keys
 
 

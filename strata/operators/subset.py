@@ -49,19 +49,28 @@ def key_set(df: DataFrame, column: str) -> DataFrame:
     return df.select(k.alias(KEY)).where(F.col(KEY).isNotNull()).distinct()
 
 
-def restrict(child: DataFrame, column: str, keys: DataFrame, limit: int | None = None) -> DataFrame:
+def restrict(
+    child: DataFrame, column: str, keys: DataFrame, limit: int | None = None, at_most: int | None = None
+) -> DataFrame:
     """Child rows whose ``column`` denotes a key in ``keys`` (``__key``).
 
-    The key set is broadcast only when a count proves it small; otherwise
-    the semi join shuffles, and adaptive execution splits the partitions of
-    hot child keys (a left semi join tolerates skew on its left side)."""
-    k = sized(keys, limit)
+    The key set is broadcast only when its size is proven small (by
+    ``at_most``, a known bound, or else by a count); otherwise the semi join
+    shuffles, and adaptive execution splits the partitions of hot child keys
+    (a left semi join tolerates skew on its left side)."""
+    k = sized(keys, limit, at_most)
     return child.join(k, key_of(child, column) == k[KEY], "left_semi")
 
 
 def restrict_by(
-    child: DataFrame, child_column: str, parent: DataFrame, parent_column: str, limit: int | None = None
+    child: DataFrame,
+    child_column: str,
+    parent: DataFrame,
+    parent_column: str,
+    limit: int | None = None,
+    parent_rows: int | None = None,
 ) -> DataFrame:
     """Child rows whose ``child_column`` matches a ``parent_column`` integer of
-    ``parent`` (the key may be named differently on each side)."""
-    return restrict(child, child_column, key_set(parent, parent_column), limit)
+    ``parent`` (the key may be named differently on each side).
+    ``parent_rows``, when known, bounds the number of distinct keys."""
+    return restrict(child, child_column, key_set(parent, parent_column), limit, parent_rows)

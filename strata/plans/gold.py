@@ -12,6 +12,7 @@ survives.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,7 @@ WRITTEN = "written"
 MISSING = "missing_input"
 NO_KEY = "no_key"
 NO_KEYS = "no_keys"
+SKIPPED_EMPTY = "skipped_empty_parent"
 
 
 def publish(
@@ -55,15 +57,21 @@ def publish(
     graph: tuple[Edge, ...] = GOLD_GRAPH,
     layer: str = "gold",
     only: Iterable[str] | None = None,
+    parallelism: int = 8,
+    on_empty: str = "write",
 ) -> list[tuple[str, str | None, int, str, int | None]]:
     """Publish the Gold tables of ``graph`` from ``tables``.
 
-    ``only`` limits publishing to those tables and their ancestors.  Returns
-    one ``(table_name, parent, hop, status, rows)`` per published table:
+    Tables are written hop by hop; the tables of one hop depend only on
+    written parents, so they are written by concurrent Spark jobs.  ``only``
+    limits publishing to those tables and their ancestors.  Returns one
+    ``(table_name, parent, hop, status, rows)`` per published table:
     ``written``; ``missing_input`` when the table or an ancestor is absent
     (or an ancestor could not be published); ``no_key`` when the table lacks
     the column it is filtered by; ``failed: ...`` on an error, which does not
-    stop the other tables."""
+    stop the other tables.  A child of a parent that kept no row is written
+    empty; with ``on_empty="skip"`` it is left as it was and reported as
+    ``skipped_empty_parent``."""
     allow_list = list(allow_list)
     by = edges_by_table(graph)
     wanted = None
@@ -75,37 +83,46 @@ def publish(
                 wanted.add(cur)
                 cur = by[cur].parent
     status: dict[str, str] = {}
-    out = []
-    for e in in_publish_order(graph):
-        if wanted is not None and e.table not in wanted:
-            continue
+    written_rows: dict[str, int] = {}
+    results: dict[str, tuple] = {}
+
+    def one(e: Edge):
         rows = None
         try:
+            if e.parent is not None and status.get(e.parent) == SKIPPED_EMPTY:
+                return SKIPPED_EMPTY, None
             if e.parent is not None and status.get(e.parent) != WRITTEN:
-                st = MISSING
-            elif e.table not in tables:
-                st = MISSING
-            elif e.key not in tables[e.table].columns:
-                st = NO_KEY
+                return MISSING, None
+            if on_empty == "skip" and e.parent is not None and written_rows.get(e.parent) == 0:
+                return SKIPPED_EMPTY, None
+            if e.table not in tables:
+                return MISSING, None
+            src = tables[e.table]
+            if e.key not in src.columns:
+                return NO_KEY, None
+            if e.parent is None:
+                gold = allowlist_filter(src, e.key, allow_list)
             else:
-                src = tables[e.table]
-                if e.parent is None:
-                    gold = allowlist_filter(src, e.key, allow_list)
-                else:
-                    parent_rows = warehouse.read(layer, e.parent)
-                    if e.parent_key not in parent_rows.columns:
-                        st = MISSING
-                        status[e.table] = st
-                        out.append((e.table, e.parent, e.hop, st, None))
-                        continue
-                    gold = restrict_by(src, e.key, parent_rows, e.parent_key)
-                rows = warehouse.overwrite(gold, layer, e.table)
-                st = WRITTEN
+                parent_rows = warehouse.read(layer, e.parent)
+                if e.parent_key not in parent_rows.columns:
+                    return MISSING, None
+                gold = restrict_by(src, e.key, parent_rows, e.parent_key, parent_rows=written_rows.get(e.parent))
+            rows = warehouse.overwrite(gold, layer, e.table)
+            return WRITTEN, rows
         except Exception as exc:  # one table's failure must not stop the others
-            st, rows = f"failed: {type(exc).__name__}", None
-        status[e.table] = st
-        out.append((e.table, e.parent, e.hop, st, rows))
-    return out
+            return f"failed: {type(exc).__name__}", None
+
+    edges = [e for e in in_publish_order(graph) if wanted is None or e.table in wanted]
+    for hop in sorted({e.hop for e in edges}):
+        level = [e for e in edges if e.hop == hop]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            outcomes = list(pool.map(one, level))
+        for e, (st, rows) in zip(level, outcomes):
+            status[e.table] = st
+            if st == WRITTEN:
+                written_rows[e.table] = rows
+            results[e.table] = (e.table, e.parent, e.hop, st, rows)
+    return [results[e.table] for e in edges]
 
 
 def _status_frame(spark: SparkSession, rows) -> DataFrame:

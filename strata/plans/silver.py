@@ -71,7 +71,7 @@ def refine_all(
     tables: dict[str, DataFrame],
     warehouse: Warehouse,
     layer: str = "silver",
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> tuple[DataFrame, DataFrame]:
     """Refine every table; returns ``(column report, table status)``."""
 
@@ -142,7 +142,7 @@ def column_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, column_name string, sources int")
 
 
-def _facts_by_table(spark: SparkSession, base_dir: str, parallelism: int = 4) -> list[ColumnFacts]:
+def _facts_by_table(spark: SparkSession, base_dir: str, parallelism: int = 8) -> list[ColumnFacts]:
     tables = read_tables(spark, base_dir)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         per_table = list(pool.map(lambda kv: column_facts(kv[1], kv[0]), tables.items()))

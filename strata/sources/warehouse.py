@@ -78,10 +78,13 @@ def archive_pages(spark: SparkSession, pages: DataFrame, archive: str) -> None:
 
 @dataclass
 class Warehouse:
-    """A folder of layered tables."""
+    """A folder of layered tables.  Whole tables (Silver, Gold) are stored
+    in ``fmt`` (Parquet by default; ``delta`` when the Delta Lake package is
+    on the classpath, with the schema replaced on overwrite)."""
 
     spark: SparkSession
     root: str
+    fmt: str = "parquet"
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -89,17 +92,28 @@ class Warehouse:
     # Whole-table layers (Silver, Gold) -----------------------------------
 
     def has(self, layer: str, table: str) -> bool:
-        return path_exists(self.spark, f"{self.path(layer, table)}/_SUCCESS")
+        marker = "_delta_log" if self.fmt == "delta" else "_SUCCESS"
+        return path_exists(self.spark, f"{self.path(layer, table)}/{marker}")
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
+        return self.spark.read.format(self.fmt).load(self.path(layer, table))
 
     def tables(self, layer: str) -> list[str]:
         return sorted(t for t in list_children(self.spark, f"{self.root}/{layer}") if self.has(layer, t))
 
     def overwrite(self, df: DataFrame, layer: str, table: str) -> int:
         """Replace a table's rows and schema; returns the rows written."""
-        return write_counted(df, self.path(layer, table))
+        if self.fmt == "parquet":
+            return write_counted(df, self.path(layer, table))
+        obs = Observation()
+        (
+            df.observe(obs, F.count(F.lit(1)).alias("rows"))
+            .write.format(self.fmt)
+            .mode("overwrite")
+            .option("overwriteSchema", "true")
+            .save(self.path(layer, table))
+        )
+        return int(obs.get["rows"])
 
     # Landed tables (Bronze) ---------------------------------------------
 

@@ -111,3 +111,21 @@ def test_typed_select_rejects_collisions(spark):
     df = spark.createDataFrame([("1", "2")], "`a.b` string, `a-b` string")
     with pytest.raises(ValueError):
         typed_select(df, column_facts(df, "t"))
+
+
+def test_ordered_sample_decides_and_losses_still_count(spark):
+    # Made-up column: 60 integers, then one decimal that sorts last.
+    rows = [(f"{i:03d}",) for i in range(60)] + [("999.5",)]
+    df = spark.createDataFrame(rows, "a string").repartition(5)
+    full = column_facts(df, "t")[0]
+    assert full.data_type == "decimal(30,2)"
+    sampled = column_facts(df, "t", sample_size=50)[0]
+    assert sampled.rule == 1 and sampled.data_type == "bigint"
+    assert sampled.nonnull == 61 and sampled.nonnull_after == 60 and sampled.lost_example == "999.5"
+
+
+def test_signed_option(spark):
+    df = spark.createDataFrame([("1",), ("-7",)], "a string")
+    assert column_facts(df, "t")[0].data_type == "string"
+    assert column_facts(df, "t", signed=True)[0].data_type == "bigint"
+    assert column_facts(df, "t", money_type="decimal(20,4)")[0].data_type == "string"

@@ -63,3 +63,16 @@ def test_publish_cascade_and_empty_allowlist(spark, scratch):
     again = {t: (st, rows) for t, _, _, st, rows in publish(spark, tables, wh, ["NOBODY"], graph)}
     assert again["grandkid"] == ("written", 0) and wh.read("gold", "grandkid").count() == 0
     assert wh.read("gold", "grandkid").columns == ["kid_fk"]
+
+
+def test_publish_skip_on_empty_parent(spark, scratch):
+    graph = (Edge("root", None, None, "org", 0), Edge("kid", "root", "id", "root_id", 1))
+    tables = {
+        "root": spark.createDataFrame([("1", "A")], "id string, org string"),
+        "kid": spark.createDataFrame([("10", "1")], "kid_id string, root_id string"),
+    }
+    wh = Warehouse(spark, scratch)
+    publish(spark, tables, wh, ["A"], graph)
+    got = {t: st for t, _, _, st, _ in publish(spark, tables, wh, ["NOBODY"], graph, on_empty="skip")}
+    assert got == {"root": "written", "kid": "skipped_empty_parent"}
+    assert wh.read("gold", "kid").count() == 1
