@@ -116,3 +116,14 @@ def int_key(c: Column | str, data_type: DataType | None = None) -> Column:
     if isinstance(data_type, DecimalType):
         return F.when(c == F.floor(c), c.try_cast("bigint"))
     return F.lit(None).cast("bigint")
+
+
+def utc_hour(c: Column | str) -> Column:
+    """The instant truncated to its UTC hour, whatever the session time zone."""
+    hour = 3_600_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(_col(c)) / F.lit(hour)) * F.lit(hour))
+
+
+def utc_date(c: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / F.lit(86_400)).cast("int"))

@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
+from strata.operators.joins import sized
 from strata.operators.subset import (
     DEFAULT_ALLOW_LIST,
     KEY,
     allowlist_filter,
+    key_of,
     key_set,
     restrict,
     restrict_by,
@@ -408,6 +410,44 @@ def edge_list_cascade_fixpoint(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows bigint, rounds int")
 
 
+def integrity(spark: SparkSession, warehouse: Warehouse, graph: tuple[Edge, ...] = GOLD_GRAPH, layer: str = "gold") -> DataFrame:
+    """Per written Gold child: its rows, and the rows whose key matches no row
+    of its parent's Gold table (NULL keys included).  Zero orphans everywhere
+    means the published subset is referentially consistent.  One union of
+    per-edge aggregates, so the whole check is a single Spark job."""
+    parts = []
+    for e in graph:
+        if e.parent is None or not (warehouse.has(layer, e.table) and warehouse.has(layer, e.parent)):
+            continue
+        child = warehouse.read(layer, e.table)
+        keys = sized(key_set(warehouse.read(layer, e.parent), e.parent_key).withColumn("__found", F.lit(True)))
+        flagged = child.select(key_of(child, e.key).alias("__k")).join(keys, F.col("__k") == keys[KEY], "left")
+        parts.append(
+            flagged.agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if(F.col("__found").isNull()).alias("orphan_rows"),
+            ).select(
+                F.lit(e.table).alias("table_name"),
+                F.lit(e.parent).alias("parent"),
+                F.col("rows").cast("bigint"),
+                F.col("orphan_rows").cast("bigint"),
+            )
+        )
+    if not parts:
+        return spark.createDataFrame([], "table_name string, parent string, rows bigint, orphan_rows bigint")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def gold_integrity_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish Gold from the landed tables of ``base_dir`` (through Silver),
+    then check every written child against its parent's Gold rows."""
+    _, wh = publish_from_landed(spark, base_dir)
+    return integrity(spark, wh)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) ------
 
 

@@ -66,6 +66,49 @@ def orphan_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return _union(frames)
 
 
+def type_drift(df: DataFrame, table_name: str) -> list[tuple]:
+    """Per text column and load: the inference rule its non-null values of
+    that load meet, from one aggregate grouped by load (one row per load
+    reaches the driver).  Returns ``(table, column, load, rule)`` tuples."""
+    from strata.operators.typing import RULES, STRING_RULE, text_columns
+
+    texts = [c for c in text_columns(df)]
+    exprs = []
+    for i, c in enumerate(texts):
+        col = F.col(f"`{c}`")
+        exprs.append(F.count(col).alias(f"n{i}"))
+        for rule, shape, _ in RULES:
+            exprs.append(F.count_if(col.isNotNull() & ~col.rlike(shape)).alias(f"m{i}_{rule}"))
+    out = []
+    for r in df.groupBy(PR.LOAD_TIME).agg(*exprs).collect():
+        for i, c in enumerate(texts):
+            rule = STRING_RULE
+            if r[f"n{i}"] > 0:
+                rule = next((k for k, _, _ in RULES if r[f"m{i}_{k}"] == 0), STRING_RULE)
+            out.append((table_name, c, r[PR.LOAD_TIME], rule))
+    return out
+
+
+def landed_type_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns whose type verdict changes from one load to the next: the
+    load, the previous load and both rules.  A typed table built from all
+    loads would take the widest verdict, so a change here is a schema change
+    waiting to happen."""
+    from pyspark.sql import Window
+
+    rows = []
+    for name, df in read_tables(spark, base_dir).items():
+        rows.extend(type_drift(df, name))
+    verdicts = spark.createDataFrame(rows, "table_name string, column_name string, data_atualizacao timestamp, rule int")
+    w = Window.partitionBy("table_name", "column_name").orderBy("data_atualizacao")
+    return (
+        verdicts.withColumn("previous", F.lag("data_atualizacao").over(w))
+        .withColumn("previous_rule", F.lag("rule").over(w))
+        .where(F.col("previous").isNotNull() & (F.col("rule") != F.col("previous_rule")))
+        .select("table_name", "column_name", "data_atualizacao", "previous", "rule", "previous_rule")
+    )
+
+
 # Organisation-id columns whose text must survive exactly: (table, column).
 CNPJ_COLUMNS = (
     ("plano_acao", "cnpj_ente_recebedor_plano_acao"),

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.casts import utc_hour
 from strata.operators import history as H
 from strata.plans.bronze import land
 from strata.plans.pages import PAGE_COLUMNS, with_run_date
@@ -32,7 +33,7 @@ def page_counts(stream: DataFrame) -> DataFrame:
     """Streaming aggregate: requests, failures and records per endpoint and
     UTC hour.  Records are the elements of bodies that are JSON arrays."""
     elems = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
-    return stream.groupBy("endpoint", F.date_trunc("hour", "requested_at").alias("hour")).agg(
+    return stream.groupBy("endpoint", utc_hour("requested_at").alias("hour")).agg(
         F.count("*").alias("requests"),
         F.count_if(F.col("http_status") != 200).alias("failures"),
         F.sum(F.coalesce(F.size(elems), F.lit(0))).alias("records"),

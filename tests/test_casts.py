@@ -129,3 +129,26 @@ def test_signed_option(spark):
     assert column_facts(df, "t")[0].data_type == "string"
     assert column_facts(df, "t", signed=True)[0].data_type == "bigint"
     assert column_facts(df, "t", money_type="decimal(20,4)")[0].data_type == "string"
+
+
+def test_utc_hour_and_date_ignore_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        df = spark.createDataFrame([("2024-01-02T01:30:00Z",)], "s string").select(C.to_iso_instant("s").alias("t"))
+        row = df.select(F.unix_micros(C.utc_hour("t")).alias("h"), C.utc_date("t").alias("d")).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row.h == int(dt.datetime(2024, 1, 2, 1, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    assert row.d == dt.date(2024, 1, 2)
+
+
+def test_type_drift_between_loads(spark):
+    from strata.plans.quality import type_drift
+
+    l1, l2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    df = spark.createDataFrame(
+        [("1", "2024-01-01", l1), ("2", "2024-01-02", l1), ("3", "31/01/2024", l2), (None, None, l2)],
+        "a string, d string, data_atualizacao timestamp",
+    )
+    got = {(c, load): rule for _, c, load, rule in type_drift(df, "t")}
+    assert got == {("a", l1): 1, ("d", l1): 3, ("a", l2): 1, ("d", l2): 6}

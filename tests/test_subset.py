@@ -76,3 +76,15 @@ def test_publish_skip_on_empty_parent(spark, scratch):
     got = {t: st for t, _, _, st, _ in publish(spark, tables, wh, ["NOBODY"], graph, on_empty="skip")}
     assert got == {"root": "written", "kid": "skipped_empty_parent"}
     assert wh.read("gold", "kid").count() == 1
+
+
+def test_integrity_finds_orphans(spark, scratch):
+    from strata.plans.gold import integrity
+
+    graph = (Edge("root", None, None, "org", 0), Edge("kid", "root", "id", "root_id", 1))
+    wh = Warehouse(spark, scratch)
+    wh.overwrite(spark.createDataFrame([("1", "A")], "id string, org string"), "gold", "root")
+    # A made-up broken Gold child: one row points at a parent that is not in Gold.
+    wh.overwrite(spark.createDataFrame([("10", "1"), ("11", "2"), ("12", None)], "kid_id string, root_id string"), "gold", "kid")
+    got = [tuple(r) for r in integrity(spark, wh, graph).collect()]
+    assert got == [("kid", "root", 3, 2)]
