@@ -146,57 +146,51 @@ def load_changes(df: DataFrame, table_name: str) -> DataFrame:
     """Compare each load with the previous one by the first column's text.
 
     A key's state in a load is its set of distinct rows (load time left
-    out).  Two states are equal when both loads hold the same number of
-    distinct rows for the key and all of them match a row of the other load,
-    which is decided exactly by a null-safe join on every column rather than
-    by collecting a key's rows: a key with very many rows (NULL is one key)
-    stays spread over many tasks.  Loads are paired on a one-row-per-load
-    table that is broadcast."""
-    from pyspark.sql import Window
-
+    out); two states are equal when every row of the key appears in both
+    loads or in neither.  So each distinct row is grouped once with the set
+    of loads holding it, and for each pair of consecutive loads a key is
+    inserted, vanished, changed or unchanged according to where its rows
+    appear.  Both steps are partial aggregates keyed by row or by key, so a
+    key with very many rows (NULL is one key) is never gathered into one
+    task.  The load list is one row per load."""
     key = df.columns[0]
     payload = [c for c in df.columns if c != LOAD_TIME]
-    names = [f"__c{i}" for i in range(len(payload))]
-    distinct_rows = df.select(LOAD_TIME, *[_q(c).alias(n) for c, n in zip(payload, names)]).distinct()
-    k = names[payload.index(key)]
-    pairs = (
-        df.select(LOAD_TIME)
-        .distinct()
-        .withColumn("previous", F.lag(LOAD_TIME).over(Window.orderBy(LOAD_TIME)))
-        .where(F.col("previous").isNotNull())
-    )
-    cur = distinct_rows.join(F.broadcast(pairs), LOAD_TIME).select(LOAD_TIME, "previous", *names)
-    prev = distinct_rows.withColumnRenamed(LOAD_TIME, "previous").join(F.broadcast(pairs), "previous").select(
-        LOAD_TIME, "previous", *names
-    )
-    a, b = cur.alias("a"), prev.alias("b")
-    cond = [F.col(f"a.{LOAD_TIME}") == F.col(f"b.{LOAD_TIME}")] + [
-        F.col(f"a.{n}").eqNullSafe(F.col(f"b.{n}")) for n in names
-    ]
-    matched = a.join(b, cond, "inner").select(F.col(f"a.{LOAD_TIME}").alias(LOAD_TIME), F.col(f"a.{k}").alias("__k"))
-    per_key = lambda d, name: d.groupBy(LOAD_TIME, F.col(k).alias("__k")).agg(F.count("*").alias(name))
-    n_cur = per_key(cur, "n_cur")
-    n_old = per_key(prev, "n_old")
-    n_both = matched.groupBy(LOAD_TIME, "__k").agg(F.count("*").alias("n_both"))
-    keyed = n_cur.join(
-        n_old, [n_cur[LOAD_TIME] == n_old[LOAD_TIME], n_cur["__k"].eqNullSafe(n_old["__k"])], "full"
-    ).select(
-        F.coalesce(n_cur[LOAD_TIME], n_old[LOAD_TIME]).alias(LOAD_TIME),
-        F.when(n_cur[LOAD_TIME].isNotNull(), n_cur["__k"]).otherwise(n_old["__k"]).alias("__k"),
-        "n_cur",
-        "n_old",
-    )
-    keyed = keyed.join(
-        n_both, [keyed[LOAD_TIME] == n_both[LOAD_TIME], keyed["__k"].eqNullSafe(n_both["__k"])], "left"
-    ).select(keyed[LOAD_TIME], "n_cur", "n_old", "n_both")
-    same = (F.col("n_cur") == F.col("n_old")) & (F.col("n_both") == F.col("n_cur"))
-    summary = keyed.groupBy(LOAD_TIME).agg(
-        F.count_if(F.col("n_old").isNull()).alias("inserted"),
-        F.count_if(F.col("n_cur").isNotNull() & F.col("n_old").isNotNull() & ~F.coalesce(same, F.lit(False))).alias("changed"),
-        F.count_if(F.col("n_cur").isNotNull() & F.col("n_old").isNotNull() & F.coalesce(same, F.lit(False))).alias("unchanged"),
-        F.count_if(F.col("n_cur").isNull()).alias("vanished"),
-    )
-    return pairs.join(summary, LOAD_TIME, "left").select(
+    loads = sorted(r[0] for r in df.select(LOAD_TIME).distinct().collect())
+    schema = (
+        "table_name string, data_atualizacao timestamp, previous timestamp, "
+        "inserted bigint, changed bigint, unchanged bigint, vanished bigint"
+    )
+    pairs = list(zip(loads[1:], loads[:-1]))
+    if not pairs:
+        return df.sparkSession.createDataFrame([], schema)
+    held = df.groupBy(*[_q(c) for c in payload]).agg(F.collect_set(LOAD_TIME).alias("__loads"))
+    pair_col = F.explode(
+        F.array(*[F.struct(F.lit(cur).alias("cur"), F.lit(prev).alias("prev")) for cur, prev in pairs])
+    )
+    per_row = (
+        held.select(_q(key).alias("__k"), "__loads", pair_col.alias("p"))
+        .select(
+            "__k",
+            F.col("p.cur").alias(LOAD_TIME),
+            F.col("p.prev").alias("previous"),
+            F.array_contains("__loads", F.col("p.cur")).alias("in_cur"),
+            F.array_contains("__loads", F.col("p.prev")).alias("in_old"),
+        )
+        .where(F.col("in_cur") | F.col("in_old"))
+    )
+    per_key = per_row.groupBy(LOAD_TIME, "previous", "__k").agg(
+        F.max("in_cur").alias("in_cur"),
+        F.max("in_old").alias("in_old"),
+        F.max(F.col("in_cur") != F.col("in_old")).alias("differs"),
+    )
+    summary = per_key.groupBy(LOAD_TIME, "previous").agg(
+        F.count_if(F.col("in_cur") & ~F.col("in_old")).alias("inserted"),
+        F.count_if(F.col("in_cur") & F.col("in_old") & F.col("differs")).alias("changed"),
+        F.count_if(F.col("in_cur") & F.col("in_old") & ~F.col("differs")).alias("unchanged"),
+        F.count_if(~F.col("in_cur") & F.col("in_old")).alias("vanished"),
+    )
+    all_pairs = df.sparkSession.createDataFrame(pairs, f"{LOAD_TIME} timestamp, previous timestamp")
+    return all_pairs.join(summary, [LOAD_TIME, "previous"], "left").select(
         F.lit(table_name).alias("table_name"),
         LOAD_TIME,
         "previous",

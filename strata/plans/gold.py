@@ -367,6 +367,7 @@ def cascade_fixpoint(
     allow_list: Iterable[str] = DEFAULT_ALLOW_LIST,
     graph: tuple[Edge, ...] = GOLD_GRAPH,
     max_rounds: int = 64,
+    parallelism: int = 8,
 ) -> list[tuple[str, int, int]]:
     """Restrict every table of ``graph`` at once, round after round, until
     no table changes.
@@ -391,10 +392,19 @@ def cascade_fixpoint(
         counts[e.table] = cur[e.table].count()
     rounds = 0
     for _ in range(max_rounds):
+
+        def step(e: Edge) -> tuple[str, DataFrame, int]:
+            kept = restrict_by(
+                cur[e.table], e.key, cur[e.parent], e.parent_key, parent_rows=counts[e.parent]
+            ).checkpoint(eager=True)
+            return e.table, kept, kept.count()
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            done = list(pool.map(step, restricted.values()))
         nxt = dict(cur)
-        for e in restricted.values():
-            nxt[e.table] = restrict_by(cur[e.table], e.key, cur[e.parent], e.parent_key).checkpoint(eager=True)
-        new_counts = {t: nxt[t].count() for t in nxt}
+        new_counts = dict(counts)
+        for table, kept, n in done:
+            nxt[table], new_counts[table] = kept, n
         if new_counts == counts:
             break
         rounds += 1

@@ -88,3 +88,16 @@ def test_integrity_finds_orphans(spark, scratch):
     wh.overwrite(spark.createDataFrame([("10", "1"), ("11", "2"), ("12", None)], "kid_id string, root_id string"), "gold", "kid")
     got = [tuple(r) for r in integrity(spark, wh, graph).collect()]
     assert got == [("kid", "root", 3, 2)]
+
+
+def test_fixpoint_keeps_what_publish_keeps(spark):
+    from conftest import table_dir
+
+    from strata.plans import gold
+
+    folder = table_dir("sf0.001")
+    fix = {r.table_name: r.rows for r in gold.edge_list_cascade_fixpoint(spark, folder).collect()}
+    pub = {r.table_name: r.rows for r in gold.gold_publish(spark, folder).collect() if r.status == "written"}
+    assert fix == pub
+    integrity = gold.gold_integrity_check(spark, folder).collect()
+    assert integrity and all(r.orphan_rows == 0 for r in integrity)
