@@ -49,8 +49,13 @@ LOAD_LOG_SCHEMA = StructType(
 
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> int:
     """Write ``df`` as Parquet and return the number of rows written, counted
-    by an observation on the write itself."""
+    by an observation on the write itself.  A partitioned write is first
+    rebalanced by its partition columns, so each partition folder gets a few
+    well-sized files (adaptive execution splits a hot partition value over
+    several tasks) instead of one small file per task."""
     obs = Observation()
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
@@ -73,7 +78,7 @@ def archive_pages(spark: SparkSession, pages: DataFrame, archive: str) -> None:
             .select("run_date", "endpoint", "page_id")
         )
         new = keyed_join(pages, have, ["run_date", "endpoint", "page_id"], "left_anti")
-    new.write.mode("append").partitionBy("run_date", "endpoint").parquet(archive)
+    new.hint("rebalance", "run_date", "endpoint").write.mode("append").partitionBy("run_date", "endpoint").parquet(archive)
 
 
 @dataclass
