@@ -99,14 +99,18 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
 EXACT_BELOW = 150
 
 
-def approx_distinct(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values per column (HyperLogLog++ with a
-    1% relative standard deviation, one aggregate for all columns).  Columns
-    estimated below ``EXACT_BELOW`` are recounted exactly, which is cheap
-    precisely because they have few values."""
+def approx_distinct(df: DataFrame, table_name: str, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct non-null values per column, from one aggregate of
+    mergeable HyperLogLog sketches (``hll_sketch_agg``; with ``lg_k`` 16 the
+    relative standard error is about 0.4%, so 5% is over ten errors away).
+    Each sketch is one compact binary buffer, so the aggregate stays cheap
+    however many columns the table has.  Columns estimated below
+    ``EXACT_BELOW`` are recounted exactly, which is cheap precisely because
+    they have few values."""
     exprs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(df.columns):
-        exprs.append(F.approx_count_distinct(_q(c).cast("string"), rsd).alias(f"a{i}"))
+        sketch = F.hll_sketch_agg(_q(c).cast("string"), lg_k)
+        exprs.append(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias(f"a{i}"))
     row = df.agg(*exprs).collect()[0]
     small = [c for i, c in enumerate(df.columns) if row[f"a{i}"] < EXACT_BELOW]
     exact = {}

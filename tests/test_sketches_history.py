@@ -86,3 +86,21 @@ def test_late_rows(spark):
         (l2, 1): (2, dt.datetime(2024, 4, 1)),
         (l3, 1): (1, dt.datetime(2024, 5, 15)),
     }
+
+
+def test_approx_distinct_per_column_bounds_on_landed_tables(spark):
+    from conftest import table_dir
+
+    from strata.plans.quality import approx_distinct_per_column, column_profile
+
+    folder = table_dir("sf0.01")
+    est = {(r.table_name, r.column_name): (r.rows, r.approx_distinct) for r in approx_distinct_per_column(spark, folder).collect()}
+    exact = {(r.table_name, r.column_name): (r.rows, r.distinct_values) for r in column_profile(spark, folder).collect()}
+    assert est.keys() == exact.keys()
+    for k, (rows, e) in est.items():
+        true_rows, d = exact[k]
+        assert rows == true_rows
+        if d < 100:
+            assert e == d, k
+        else:
+            assert abs(e - d) <= 0.05 * d, k
