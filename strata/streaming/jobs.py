@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.casts import utc_hour
 from strata.operators import history as H
+from strata.operators.joins import sized
 from strata.plans.bronze import land
 from strata.plans.pages import PAGE_COLUMNS, with_run_date
 from strata.session import fresh_location
@@ -120,7 +121,7 @@ def merge_current(previous: DataFrame | None, batch: DataFrame, key: str = "id_p
     newer one."""
     if previous is None:
         return H.current_rows(batch, key)
-    touched = batch.select(key).distinct()
+    touched = sized(batch.select(key).distinct())
     untouched = previous.join(touched, previous[key].eqNullSafe(touched[key]), "left_anti")
     affected = previous.join(touched, previous[key].eqNullSafe(touched[key]), "left_semi")
     return untouched.unionByName(H.current_rows(affected.unionByName(batch), key))
@@ -152,11 +153,28 @@ def stream_landed_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def land_page_batch(spark: SparkSession, batch: DataFrame, warehouse: Warehouse) -> None:
     """Archive a micro-batch of page requests (skipping page ids already
-    archived), then land every load whose decision allows it from the whole
-    archive.  Loads already recorded are not landed again."""
+    archived), then decide again only the loads the batch touched, from all
+    their archived pages, and land those that are now complete.  Only the
+    archive partitions of the batch's run dates and endpoints are read, so
+    the work per batch follows the batch, not the archive.  Loads already
+    recorded are not landed again."""
     archive = f"{warehouse.root}/raw/api_pages"
-    archive_pages(spark, with_run_date(batch), archive)
-    land(spark, spark.read.parquet(archive).select(*PAGE_COLUMNS), warehouse)
+    dated = with_run_date(batch)
+    archive_pages(spark, dated, archive)
+    # One row per (run date, endpoint, run): bounded by fetch sessions.
+    touched = dated.select("run_date", "endpoint", "run_id").distinct().collect()
+    if not touched:
+        return
+    dates = sorted({r.run_date for r in touched})
+    endpoints = sorted({r.endpoint for r in touched})
+    loads = spark.createDataFrame([(r.run_id, r.endpoint) for r in touched], "run_id bigint, endpoint string")
+    pages = (
+        spark.read.parquet(archive)
+        .where(F.col("run_date").isin(dates) & F.col("endpoint").isin(endpoints))
+        .join(F.broadcast(loads.distinct()), ["run_id", "endpoint"], "left_semi")
+        .select(*PAGE_COLUMNS)
+    )
+    land(spark, pages, warehouse)
 
 
 def start_landing(spark: SparkSession, stream: DataFrame, warehouse: Warehouse):
