@@ -64,3 +64,61 @@ def medallion_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
     warehouse."""
     wh = Warehouse(spark, fresh_location(spark, "warehouse"))
     return run_layers(spark, read_pages(spark, base_dir), wh)
+
+
+# Reference SQL (DuckDB): the three layers computed straight from the page
+# table.  Landed rows are the records of complete loads; Silver keeps them;
+# Gold follows the declared graph on the records' own key values.
+
+
+def _medallion_sql() -> str:
+    from strata.plans.bronze import BRONZE_STATUS_SQL
+    from strata.plans.gold import ALLOW_LIST_SQL, int_key_sql
+    from strata.plans.graph import GOLD_GRAPH, in_publish_order
+
+    status = BRONZE_STATUS_SQL.rsplit("SELECT run_id, endpoint, status, pages_kept, rows", 1)[0]
+    parts = [
+        status,
+        """, written AS (SELECT run_id, endpoint FROM st WHERE status = 'complete')
+, recs AS (
+  SELECT k.endpoint, unnest(json_extract(p.body, '$[*]')) AS rec
+  FROM kept k JOIN written w USING (run_id, endpoint) JOIN api_pages p ON p.page_id = k.page_id
+)
+, landed AS (SELECT endpoint, count(*) AS n FROM recs GROUP BY endpoint)
+""",
+    ]
+    for e in in_publish_order(GOLD_GRAPH):
+        t = e.table
+        parts.append(f", src_{t} AS (SELECT rec FROM recs WHERE endpoint = '{t}')\n")
+        has_key = f"EXISTS (SELECT 1 FROM src_{t} WHERE list_contains(json_keys(rec), '{e.key}'))"
+        present = f"EXISTS (SELECT 1 FROM landed WHERE endpoint = '{t}')"
+        if e.parent is None:
+            parts.append(
+                f", g_{t} AS (SELECT rec FROM src_{t} WHERE rec->>'{e.key}' IN ({ALLOW_LIST_SQL}))\n"
+                f", ok_{t} AS (SELECT CASE WHEN NOT {present} THEN 'missing_input'"
+                f" WHEN NOT {has_key} THEN 'no_key' ELSE 'written' END AS s)\n"
+            )
+        else:
+            pk = int_key_sql(f"(rec->>'{e.parent_key}')")
+            ck = int_key_sql(f"(rec->>'{e.key}')")
+            parent_has = f"EXISTS (SELECT 1 FROM src_{e.parent} WHERE list_contains(json_keys(rec), '{e.parent_key}'))"
+            parts.append(
+                f", g_{t} AS (SELECT rec FROM src_{t} WHERE {ck} IN (SELECT {pk} FROM g_{e.parent} WHERE {pk} IS NOT NULL))\n"
+                f", ok_{t} AS (SELECT CASE WHEN (SELECT s FROM ok_{e.parent}) <> 'written' THEN 'missing_input'"
+                f" WHEN NOT {present} THEN 'missing_input' WHEN NOT {parent_has} THEN 'missing_input'"
+                f" WHEN NOT {has_key} THEN 'no_key' ELSE 'written' END AS s)\n"
+            )
+    selects = [
+        "SELECT 'bronze' AS layer, endpoint AS table_name, 'written' AS status, n AS rows FROM landed",
+        "SELECT 'silver', endpoint, 'written', n FROM landed",
+    ]
+    for e in GOLD_GRAPH:
+        t = e.table
+        selects.append(
+            f"SELECT 'gold', '{t}', (SELECT s FROM ok_{t}),"
+            f" CASE WHEN (SELECT s FROM ok_{t}) = 'written' THEN (SELECT count(*) FROM g_{t}) END"
+        )
+    return "".join(parts) + "\n" + "\nUNION ALL\n".join(selects) + "\n"
+
+
+MEDALLION_END_TO_END_SQL = _medallion_sql()
