@@ -104,3 +104,27 @@ def test_approx_distinct_per_column_bounds_on_landed_tables(spark):
             assert e == d, k
         else:
             assert abs(e - d) <= 0.05 * d, k
+
+
+def test_top_recipients_bounds_on_landed_plans(spark):
+    from conftest import duck_views, table_dir
+
+    from strata.plans.analytics import approx_top_recipients
+
+    for name in ("sf0.01", "odd"):
+        folder = table_dir(name)
+        con = duck_views(folder)
+        n = con.sql("SELECT count(*) FROM plano_acao").fetchone()[0]
+        exact = dict(
+            con.sql(
+                "SELECT cnpj_ente_recebedor_plano_acao, count(*) FROM plano_acao "
+                "WHERE cnpj_ente_recebedor_plano_acao IS NOT NULL GROUP BY 1"
+            ).fetchall()
+        )
+        got = {r.cnpj: r.approx_rows for r in approx_top_recipients(spark, folder).collect()}
+        for v, c in exact.items():
+            if c > 0.01 * n:
+                assert v in got
+        for v, c in got.items():
+            assert exact[v] > 0.005 * n
+            assert exact[v] - 0.001 * n <= c <= exact[v]
