@@ -114,7 +114,7 @@ def test_top_recipients_bounds_on_landed_plans(spark):
     for name in ("sf0.01", "odd"):
         folder = table_dir(name)
         con = duck_views(folder)
-        n = con.sql("SELECT count(*) FROM plano_acao").fetchone()[0]
+        n = con.sql("SELECT count(*) FROM plano_acao").fetchall()[0][0]
         exact = dict(
             con.sql(
                 "SELECT cnpj_ente_recebedor_plano_acao, count(*) FROM plano_acao "
