@@ -208,7 +208,7 @@ def review_outcomes_by_recipient(spark: SparkSession, base_dir: str) -> DataFram
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) ------
+# Expected-result SQL (DuckDB, tables registered as views under their names) ------
 
 _MONEY_SQL = r"""(CASE WHEN regexp_full_match(replace({c}, ',', '.'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
        THEN TRY_CAST(replace({c}, ',', '.') AS DECIMAL(30,2)) END)"""

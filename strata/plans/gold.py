@@ -458,7 +458,7 @@ def gold_integrity_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return integrity(spark, wh)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) ------
+# Expected-result SQL (DuckDB, tables registered as views under their names) ------
 
 
 def int_key_sql(c: str) -> str:

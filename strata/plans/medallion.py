@@ -66,7 +66,7 @@ def medallion_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_layers(spark, read_pages(spark, base_dir), wh)
 
 
-# Reference SQL (DuckDB): the three layers computed straight from the page
+# Expected-result SQL (DuckDB): the three layers computed straight from the page
 # table.  Landed rows are the records of complete loads; Silver keeps them;
 # Gold follows the declared graph on the records' own key values.
 

@@ -146,7 +146,7 @@ def cnpj_format_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return _union(frames)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) ------
+# Expected-result SQL (DuckDB, tables registered as views under their names) ------
 
 ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, data_atualizacao, count(*) AS rows FROM {t} GROUP BY data_atualizacao"

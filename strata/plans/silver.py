@@ -229,7 +229,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) ------
+# Expected-result SQL (DuckDB, tables registered as views under their names) ------
 
 
 def _text_cells_sql(tables: tuple[str, ...] = LANDED_TABLES) -> str:

@@ -199,7 +199,7 @@ def bronze_stream_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing_status(spark, wh)
 
 
-# Reference SQL (DuckDB): the final counts, as a batch query over the table.
+# Expected-result SQL (DuckDB): the final counts, as a batch query over the table.
 PAGE_COUNTS_SQL = """
 WITH v AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS j FROM api_pages)
 SELECT endpoint, date_trunc('hour', requested_at AT TIME ZONE 'UTC') AS hour, count(*) AS requests,
