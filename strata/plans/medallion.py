@@ -45,7 +45,7 @@ def run_layers(
     raw = spark.read.parquet(archive).select(*PAGE_COLUMNS)
 
     land(spark, raw, warehouse)
-    log = warehouse.load_log("bronze").groupBy("table_name").agg(F.sum("rows").alias("rows")).collect()
+    log = warehouse.written_loads("bronze").groupBy("table_name").agg(F.sum("rows").alias("rows")).collect()
     report = [("bronze", r.table_name, "written", int(r.rows)) for r in sorted(log, key=lambda r: r.table_name)]
 
     bronze = landed_tables(warehouse)

@@ -22,9 +22,10 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     LongType,
     StringType,
     StructField,
@@ -43,6 +44,9 @@ LOAD_LOG_SCHEMA = StructType(
         StructField("run_id", LongType(), False),
         StructField("rows", LongType(), True),
         StructField("data_atualizacao", TimestampType(), True),
+        StructField("fingerprint", LongType(), True),
+        StructField("written", BooleanType(), True),
+        StructField("logged_at", TimestampType(), True),
     ]
 )
 
@@ -126,7 +130,18 @@ class Warehouse:
         return f"{self.root}/{layer}/_loads"
 
     def load_log(self, layer: str = "bronze") -> DataFrame:
-        """Loads recorded as complete: ``(table_name, run_id, rows, data_atualizacao)``."""
+        """The latest log entry of every load ever recorded: ``(table_name,
+        run_id, rows, data_atualizacao, fingerprint, written, logged_at)``.
+        A load belongs to its table when its latest entry says ``written``."""
+        entries = self._log_entries(layer)
+        w = Window.partitionBy("table_name", "run_id").orderBy(F.col("logged_at").desc())
+        return entries.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r")
+
+    def written_loads(self, layer: str = "bronze") -> DataFrame:
+        """Loads whose latest entry says they are in their table."""
+        return self.load_log(layer).where(F.col("written"))
+
+    def _log_entries(self, layer: str) -> DataFrame:
         path = self._log_path(layer)
         entries = [f"{path}/{e}" for e in list_children(self.spark, path) if not e.startswith(("_", "."))]
         done = [e for e in entries if path_exists(self.spark, f"{e}/_SUCCESS")]
@@ -148,7 +163,7 @@ class Warehouse:
         return write_counted(out, self.path(layer, table), partition_by=[LOAD_PARTITION])
 
     def landed_tables(self, layer: str = "bronze") -> list[str]:
-        rows = self.load_log(layer).select("table_name").distinct().collect()
+        rows = self.written_loads(layer).select("table_name").distinct().collect()
         return sorted(r.table_name for r in rows)
 
     def read_landed(self, table: str, layer: str = "bronze") -> DataFrame | None:
@@ -156,7 +171,7 @@ class Warehouse:
         their columns (absent columns read as NULL)."""
         runs = [
             r.run_id
-            for r in self.load_log(layer).where(F.col("table_name") == table).select("run_id").distinct().collect()
+            for r in self.written_loads(layer).where(F.col("table_name") == table).select("run_id").distinct().collect()
         ]
         if not runs:
             return None
