@@ -162,17 +162,21 @@ class Warehouse:
         out = df.withColumn(LOAD_PARTITION, F.col(load_column)).drop(load_column)
         return write_counted(out, self.path(layer, table), partition_by=[LOAD_PARTITION])
 
+    def landed_runs(self, layer: str = "bronze") -> dict[str, list[int]]:
+        """The loads in each landed table, from one read of the log (one row
+        per load)."""
+        out: dict[str, list[int]] = {}
+        for r in self.written_loads(layer).select("table_name", "run_id").collect():
+            out.setdefault(r.table_name, []).append(r.run_id)
+        return {t: sorted(v) for t, v in out.items()}
+
     def landed_tables(self, layer: str = "bronze") -> list[str]:
-        rows = self.written_loads(layer).select("table_name").distinct().collect()
-        return sorted(r.table_name for r in rows)
+        return sorted(self.landed_runs(layer))
 
-    def read_landed(self, table: str, layer: str = "bronze") -> DataFrame | None:
+    def read_landed(self, table: str, layer: str = "bronze", runs: list[int] | None = None) -> DataFrame | None:
         """A landed table: the union of its recorded loads, with the union of
         their columns (absent columns read as NULL)."""
-        runs = [
-            r.run_id
-            for r in self.written_loads(layer).where(F.col("table_name") == table).select("run_id").distinct().collect()
-        ]
+        runs = self.landed_runs(layer).get(table, []) if runs is None else runs
         if not runs:
             return None
         base = self.path(layer, table)
