@@ -101,3 +101,47 @@ def test_fixpoint_keeps_what_publish_keeps(spark):
     assert fix == pub
     integrity = gold.gold_integrity_check(spark, folder).collect()
     assert integrity and all(r.orphan_rows == 0 for r in integrity)
+
+
+def _write_tables(spark, folder, tables):
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+
+PLAN_SCHEMA = "id_plano_acao string, cnpj_ente_recebedor_plano_acao string, data_atualizacao timestamp"
+META_SCHEMA = "id_meta_plano_acao string, id_plano_acao string, data_atualizacao timestamp"
+
+
+def test_children_reports_follow_key_rules(spark, scratch):
+    from strata.plans import gold
+
+    # Made-up landed tables: one allow-listed plan, two goals (one orphan), no goal actions.
+    _write_tables(
+        spark,
+        scratch,
+        {
+            "plano_acao": ([("0001", "07708706000152", None), ("2", "99999999999999", None)], PLAN_SCHEMA),
+            "plano_acao_meta": ([("10", "1", None), ("11", "2", None), ("12", None, None)], META_SCHEMA),
+        },
+    )
+    children = {r.table_name: (r.status, r.rows) for r in gold.gold_plano_acao_children(spark, scratch).collect()}
+    assert children["plano_acao_meta"] == ("written", 1)
+    assert children["termo_adesao"] == ("missing_input", None)
+    meta = {r.table_name: (r.status, r.rows) for r in gold.gold_meta_acao(spark, scratch).collect()}
+    assert meta == {"plano_acao_meta_acao": ("missing_input", None)}
+
+
+def test_children_report_no_keys(spark, scratch):
+    from strata.plans import gold
+
+    # Made-up: the allow-listed plan has no usable id, so its children have no keys.
+    _write_tables(
+        spark,
+        scratch,
+        {
+            "plano_acao": ([("x1", "07708706000152", None)], PLAN_SCHEMA),
+            "plano_acao_meta": ([("10", "1", None)], META_SCHEMA),
+        },
+    )
+    children = {r.table_name: (r.status, r.rows) for r in gold.gold_plano_acao_children(spark, scratch).collect()}
+    assert set(children.values()) == {("no_keys", None)}
