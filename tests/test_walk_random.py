@@ -7,7 +7,6 @@ import json
 import random
 
 from pagefixtures import PAGE_SCHEMA
-from pyspark.sql import functions as F
 
 from strata.operators import pages as P
 from strata.operators.typing import column_facts
@@ -142,4 +141,3 @@ def test_inference_job_count_does_not_grow_with_width(spark):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
     assert jobs_for(3) == jobs_for(40)
-    assert F is not None
