@@ -7,13 +7,15 @@ lost nor applied twice; readers use the newest complete version.  The
 stream's own checkpoint keeps the source offsets and aggregation state in
 the shared folder.
 
-Old versions are left in place; they are never read again.
+Versions this process wrote are deleted once two newer ones exist (a replay
+only ever needs the one before it); versions found on disk from an earlier
+run are left alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +29,8 @@ class KeyedTable:
     spark: SparkSession
     root: str
     keys: list[str]
+    keep: int = 2
+    _written: list[int] = field(default_factory=list)
 
     def _versions(self) -> list[int]:
         out = []
@@ -37,6 +41,9 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The newest complete version (older than ``before`` when given)."""
+        known = [v for v in self._written if before is None or v < before]
+        if known:
+            return self.spark.read.parquet(f"{self.root}/{VERSION_PREFIX}{known[-1]}")
         versions = [v for v in self._versions() if before is None or v < before]
         if not versions:
             return None
@@ -60,6 +67,15 @@ class KeyedTable:
             kept = previous.join(batch.select(*self.keys), [previous[k].eqNullSafe(batch[k]) for k in self.keys], "left_anti")
             merged = kept.unionByName(batch)
         merged.write.mode("overwrite").parquet(f"{self.root}/{VERSION_PREFIX}{batch_id}")
+        self._written = sorted(set(self._written) | {batch_id})
+        while len(self._written) > self.keep:
+            self._delete(self._written.pop(0))
+
+    def _delete(self, version: int) -> None:
+        """Remove a version folder this object wrote earlier in this run."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{VERSION_PREFIX}{version}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
