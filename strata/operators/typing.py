@@ -1,10 +1,11 @@
 """Type inference and casting of landed text tables.
 
-All facts a table needs (non-null counts, how many values break each shape
-rule, how many survive each candidate cast, the smallest lost text) come
-from **one** aggregate over the table, however many columns it has.  Only
-that single result row reaches the driver; the typed table is then one
-``select`` of casts.
+The facts a table needs (non-null counts and how many values break each
+shape rule) come from one aggregate over the table, however many columns it
+has; only that single result row reaches the driver.  The values each chosen
+cast keeps, and the smallest value it loses, come from a second aggregate
+over only those casts, or are counted while the typed table (one ``select``
+of casts) is written.
 """
 
 from __future__ import annotations
@@ -106,6 +107,7 @@ def column_facts(
     sample_size: int | None = None,
     signed: bool = False,
     money_type: str = C.MONEY_TYPE,
+    with_casts: bool = True,
 ) -> list[ColumnFacts]:
     """Infer every column's type from its non-null values and count what its
     cast keeps.
@@ -115,6 +117,9 @@ def column_facts(
     stated order, so reruns agree); the counts still cover every value, so a
     value the sample missed shows up as a loss.  ``signed`` lets the numeric
     rules accept a leading minus; ``money_type`` sets the decimal type.
+    With ``with_casts=False`` the second aggregate is skipped and
+    ``nonnull_after`` is left at -1 for typed columns, for callers that count
+    cast survivors while writing the typed table.
 
     Two aggregates, whatever the width of the table: the first counts, per
     text column, the non-null values and those breaking each rule; the second
@@ -159,7 +164,7 @@ def column_facts(
 
     cast_exprs: list[Column] = []
     for i, (_, data_type) in chosen.items():
-        if data_type != "string":
+        if data_type != "string" and with_casts:
             col = F.col(f"`{names[i]}`")
             cast = C.to_inferred(col, data_type)
             cast_exprs.append(F.count(cast).alias(f"k{i}"))
@@ -180,6 +185,8 @@ def column_facts(
         rule, data_type = chosen[i]
         if data_type == "string":
             after, example = nonnull, None
+        elif not with_casts:
+            after, example = -1, None
         else:
             after, example = int(casts[f"k{i}"]), casts[f"e{i}"]
         facts.append(

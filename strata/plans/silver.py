@@ -9,6 +9,7 @@ concurrent Spark jobs; a failure in one table does not stop the others.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,12 +59,16 @@ def refine_table(df: DataFrame, table_name: str, warehouse: Warehouse, layer: st
     rows, ``name_collision`` when renamed columns collide, else ``written``."""
     if name_collisions(df.columns):
         return "name_collision", None, []
-    facts = column_facts(df, table_name)
+    facts = column_facts(df, table_name, with_casts=False)
     rows = facts[0].rows if facts else 0
     if rows == 0:
         return "skipped_empty", 0, []
-    written = warehouse.overwrite(typed_select(df, facts), layer, table_name)
-    return "written", written, facts
+    # Values surviving each cast are counted while the typed table is written,
+    # so the table is read twice in all: once for the rules, once to write.
+    metrics = [F.count(F.col(f"`{f.column_name}`")).alias(f"c{i}") for i, f in enumerate(facts)]
+    seen = warehouse.overwrite_observed(typed_select(df, facts), layer, table_name, metrics)
+    facts = [replace(f, nonnull_after=int(seen[f"c{i}"])) for i, f in enumerate(facts)]
+    return "written", int(seen["__rows"]), facts
 
 
 def refine_all(

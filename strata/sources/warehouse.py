@@ -110,6 +110,18 @@ class Warehouse:
     def tables(self, layer: str) -> list[str]:
         return sorted(t for t in list_children(self.spark, f"{self.root}/{layer}") if self.has(layer, t))
 
+    def overwrite_observed(self, df: DataFrame, layer: str, table: str, metrics: list) -> dict:
+        """Replace a table's rows and schema, computing ``metrics`` (named
+        aggregate columns) on the rows as they are written; returns them with
+        ``__rows``, the rows written."""
+        obs = Observation()
+        observed = df.observe(obs, F.count(F.lit(1)).alias("__rows"), *metrics)
+        writer = observed.write.format(self.fmt).mode("overwrite")
+        if self.fmt != "parquet":
+            writer = writer.option("overwriteSchema", "true")
+        writer.save(self.path(layer, table))
+        return dict(obs.get)
+
     def overwrite(self, df: DataFrame, layer: str, table: str) -> int:
         """Replace a table's rows and schema; returns the rows written."""
         if self.fmt == "parquet":
