@@ -183,7 +183,10 @@ def recipient_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         out = out.join(part, "cnpj", "left")
     return out.select(
         "cnpj",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("plans", "goals", "history", "reports", "reviews")],
+        *[
+            F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+            for c in ("plans", "goals", "history", "reports", "reviews")
+        ],
     )
 
 

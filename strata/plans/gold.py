@@ -325,7 +325,9 @@ def parent_subset(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cascade_subset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reviews two hops below the Gold plans: plan to report to review."""
-    reports = restrict_by(_need(spark, base_dir, "relatorio_gestao"), "id_plano_acao", gold_plans(spark, base_dir), "id_plano_acao")
+    reports = restrict_by(
+        _need(spark, base_dir, "relatorio_gestao"), "id_plano_acao", gold_plans(spark, base_dir), "id_plano_acao"
+    )
     return restrict_by(
         _need(spark, base_dir, "relatorio_gestao_analise"), "id_relatorio_gestao", reports, "id_relatorio_gestao"
     )
@@ -420,7 +422,9 @@ def edge_list_cascade_fixpoint(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows bigint, rounds int")
 
 
-def integrity(spark: SparkSession, warehouse: Warehouse, graph: tuple[Edge, ...] = GOLD_GRAPH, layer: str = "gold") -> DataFrame:
+def integrity(
+    spark: SparkSession, warehouse: Warehouse, graph: tuple[Edge, ...] = GOLD_GRAPH, layer: str = "gold"
+) -> DataFrame:
     """Per written Gold child: its rows, and the rows whose key matches no row
     of its parent's Gold table (NULL keys included).  Zero orphans everywhere
     means the published subset is referentially consistent.  One union of

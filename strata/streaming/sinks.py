@@ -64,7 +64,8 @@ class KeyedTable:
         elif previous is None:
             merged = batch
         else:
-            kept = previous.join(batch.select(*self.keys), [previous[k].eqNullSafe(batch[k]) for k in self.keys], "left_anti")
+            on = [previous[k].eqNullSafe(batch[k]) for k in self.keys]
+            kept = previous.join(batch.select(*self.keys), on, "left_anti")
             merged = kept.unionByName(batch)
         merged.write.mode("overwrite").parquet(f"{self.root}/{VERSION_PREFIX}{batch_id}")
         self._written = sorted(set(self._written) | {batch_id})
