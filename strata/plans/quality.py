@@ -18,33 +18,45 @@ from strata.plans.graph import LANDED_FOREIGN_KEYS
 from strata.sources.tables import LANDED_TABLES, read_tables
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
+def _union(spark: SparkSession, frames: list[DataFrame], schema: str) -> DataFrame:
+    """One DataFrame of the per-table results; empty, with ``schema``, when
+    the folder holds none of the tables."""
+    if not frames:
+        return spark.createDataFrame([], schema)
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
 def row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of every landed table per load time."""
-    return _union([PR.row_counts(df, name) for name, df in read_tables(spark, base_dir).items()])
+    frames = [PR.row_counts(df, name) for name, df in read_tables(spark, base_dir).items()]
+    return _union(spark, frames, "table_name string, data_atualizacao timestamp, rows bigint")
 
 
 def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """NULLs, distinct values and text lengths of every landed column."""
-    return _union([PR.column_profile(df, name) for name, df in read_tables(spark, base_dir).items()])
+    frames = [PR.column_profile(df, name) for name, df in read_tables(spark, base_dir).items()]
+    schema = "table_name string, column_name string, rows bigint, nulls bigint, distinct_values bigint, "
+    return _union(spark, frames, schema + "min_length int, max_length int")
 
 
 def approx_distinct_per_column(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct values of every landed column."""
-    return _union([PR.approx_distinct(df, name) for name, df in read_tables(spark, base_dir).items()])
+    frames = [PR.approx_distinct(df, name) for name, df in read_tables(spark, base_dir).items()]
+    return _union(spark, frames, "table_name string, column_name string, rows bigint, approx_distinct bigint")
 
 
 def landed_exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows held more than once, identical in every column, per table."""
-    return _union([PR.exact_duplicates(df, name) for name, df in read_tables(spark, base_dir).items()])
+    frames = [PR.exact_duplicates(df, name) for name, df in read_tables(spark, base_dir).items()]
+    schema = "table_name string, rows bigint, distinct_rows bigint, repeated_groups bigint, extra_rows bigint"
+    return _union(spark, frames, schema)
 
 
 def load_change_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inserted, changed, unchanged and vanished keys between consecutive loads."""
-    return _union([PR.load_changes(df, name) for name, df in read_tables(spark, base_dir).items()])
+    frames = [PR.load_changes(df, name) for name, df in read_tables(spark, base_dir).items()]
+    schema = "table_name string, data_atualizacao timestamp, previous timestamp, "
+    return _union(spark, frames, schema + "inserted bigint, changed bigint, unchanged bigint, vanished bigint")
 
 
 def orphan_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,7 +75,8 @@ def orphan_report(spark: SparkSession, base_dir: str) -> DataFrame:
                     *[F.col(c).cast("bigint") for c in ("rows", "null_keys", "orphan_rows", "orphan_keys")],
                 )
             )
-    return _union(frames)
+    schema = "child_table string, child_column string, parent_table string, "
+    return _union(spark, frames, schema + "rows bigint, null_keys bigint, orphan_rows bigint, orphan_keys bigint")
 
 
 def type_drift(df: DataFrame, table_name: str) -> list[tuple]:
@@ -143,7 +156,8 @@ def cnpj_format_check(spark: SparkSession, base_dir: str) -> DataFrame:
                 *[F.col(x).cast("bigint") for x in ("rows", "nulls", "plain", "leading_zero", "punctuated", "other")],
             )
         )
-    return _union(frames)
+    schema = "table_name string, column_name string, rows bigint, nulls bigint, plain bigint, "
+    return _union(spark, frames, schema + "leading_zero bigint, punctuated bigint, other bigint")
 
 
 # Expected-result SQL (DuckDB, tables registered as views under their names) ------

@@ -145,3 +145,19 @@ def test_children_report_no_keys(spark, scratch):
     )
     children = {r.table_name: (r.status, r.rows) for r in gold.gold_plano_acao_children(spark, scratch).collect()}
     assert set(children.values()) == {("no_keys", None)}
+
+
+def test_quality_reports_on_a_folder_without_landed_tables(spark, scratch):
+    from strata.plans import quality
+
+    for fn, first in [
+        (quality.row_counts, "table_name"),
+        (quality.column_profile, "table_name"),
+        (quality.approx_distinct_per_column, "table_name"),
+        (quality.landed_exact_duplicates, "table_name"),
+        (quality.load_change_summary, "table_name"),
+        (quality.orphan_report, "child_table"),
+        (quality.cnpj_format_check, "table_name"),
+    ]:
+        df = fn(spark, scratch)
+        assert df.count() == 0 and df.columns[0] == first
