@@ -6,8 +6,9 @@ emits a hashed key for each gap; lines that share a key are all within one
 edit of each other, so comparing each with the earliest is enough and no
 pairs within a group arise.  Only DataFrame functions run on the executors.
 
-An edit in a long line leaves its first or its last eight words alone, so
-long lines that share neither with any other line emit no keys.
+A word of up to ``WORD`` characters counts.  An edit leaves the larger part
+of a long line alone on one of its sides, so long lines whose first and last
+part no other line shares emit no keys.
 """
 
 from __future__ import annotations
@@ -20,17 +21,45 @@ from strata.llm.decontaminate import if_small
 
 #: Longer lines are compared in pieces of so many characters.
 PIECE = 2000
-EDGE = 8
+#: A line may differ by one word of at most so many characters.
+WORD = 32
+LONG = 4 * WORD
+
+
+def is_cut(parts: Column) -> Column:
+    return F.exists(parts, lambda x: F.length(x) > PIECE)
 
 
 def lines(text: Column) -> Column:
-    """Lines with their line ends; joined they give the text again."""
+    """The lines of a text; if one is very long, pieces that hold their line
+    ends, so that joined they give the text and one line end."""
 
     def cut(parts: Column) -> Column:
-        pieces = F.transform(parts, lambda x: F.when(F.length(x) <= PIECE, F.array(x)).otherwise(F.regexp_extract_all(x, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))))
-        return F.when(F.exists(parts, lambda x: F.length(x) > PIECE), F.flatten(pieces)).otherwise(parts)
+        pieces = F.transform(parts, lambda x: F.regexp_extract_all(F.concat(x, F.lit("\n")), F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)))
+        return F.when(is_cut(parts), F.flatten(pieces)).otherwise(parts)
+
+    return let(F.split(text, "\n"), cut)
+
+
+def kept_text(text: Column, removed: Column) -> Column:
+    left = F.filter(lines(text), lambda x, i: ~F.array_contains(removed, i))
+    whole = F.regexp_replace(F.array_join(left, ""), r"\n\z", "")
+    return F.when(is_cut(F.split(text, "\n")), whole).otherwise(F.array_join(left, "\n"))
+
 
-    return let(F.split(text, r"(?<=\n)"), cut)
+def edges(body: Column) -> Column:
+    """Hashes of the first and the last part of a long line.  A part is the
+    largest power of two that one edit surely leaves alone on one side; a
+    line near the next power has both, as an edit changes its length."""
+
+    def size(length: Column) -> Column:
+        return F.pow(F.lit(2), F.floor(F.log2((length - WORD - 1) / 2))).cast("int")
+
+    def of(n: Column) -> Column:
+        both = F.array_distinct(F.array(size(n), size(n - WORD - 1)))
+        return F.flatten(F.transform(both, lambda k: F.array(F.xxhash64(F.left(body, k)), F.xxhash64(F.right(body, k), F.lit(1)))))
+
+    return let(F.length(body), of)
 
 
 def gaps(body: Column) -> Column:
@@ -43,29 +72,23 @@ def gaps(body: Column) -> Column:
             return F.struct(F.array_join(F.slice(words, 1, left), " ").alias("before"), F.array_join(F.slice(words, right, n), " ").alias("after"))
 
         return F.concat(
-            F.transform(F.sequence(F.lit(1), n), lambda i: around(i - 1, i + 1)),
+            F.transform(F.filter(F.sequence(F.lit(1), n), lambda i: F.length(F.get(words, i - 1)) <= WORD), lambda i: around(i - 1, i + 1)),
             F.transform(F.sequence(F.lit(0), n), lambda i: around(i, i + 1)),
         )
 
     return let(F.split(body, " "), of)
 
 
-def _shared(placed: DataFrame, edge: str) -> DataFrame:
-    found = placed.groupBy(edge).agg(F.count("*").alias("n")).where("n > 1").select(edge, F.lit(True).alias(f"{edge}_shared"))
-    found = work_table(found, "line-edges")
-    return if_small(found, found.count())
-
-
 def repeated_lines(source: DataFrame) -> DataFrame:
     """``row_key, removed`` (numbers of the lines to remove, from 0) for each
     row of ``texts()`` with such lines."""
-    each = source.select("doc_id", "row_key", F.posexplode(lines(F.col("text"))).alias("line_no", "body")).withColumn("body", F.regexp_replace("body", r"^\s+|\s+$", ""))
-    each = each.where("body != ''")
-    n = F.length("body") - F.length(F.replace("body", F.lit(" "), F.lit(""))) + 1
-    each = each.withColumns({"n": n, "head": F.xxhash64(F.substring_index("body", " ", EDGE)), "tail": F.xxhash64(F.substring_index("body", " ", -EDGE), F.lit(0))})
-    long = each.where(F.col("n") >= 2 * EDGE - 1)
-    near = each.join(_shared(long.select("head"), "head"), "head", "left").join(_shared(long.select("tail"), "tail"), "tail", "left")
-    near = near.where((F.col("n") < 2 * EDGE) | F.col("head_shared") | F.col("tail_shared"))
+    each = source.select("doc_id", "row_key", F.posexplode(lines(F.col("text"))).alias("line_no", "body"))
+    each = each.withColumn("body", F.btrim("body", F.lit(" \t\r\n"))).where("body != ''")
+    long = F.length("body") >= LONG
+    shared = each.where(F.length("body") >= LONG - WORD - 1).select(F.explode(edges(F.col("body"))).alias("edge")).groupBy("edge").agg(F.count("*").alias("n")).where("n > 1").select("edge")
+    shared = work_table(shared, "line-edges")
+    far = each.where(long).select("*", F.explode(edges(F.col("body"))).alias("edge")).join(if_small(shared, shared.count()), "edge", "left_semi")
+    near = far.drop("edge").union(each.where(~long))
     placed = work_table(near.select(F.struct("doc_id", "row_key", "line_no").alias("place"), "body"), "line-places")
     distinct = placed.groupBy("body").agg(F.min("place").alias("first")).orderBy("first")
     ranked = work_table(distinct.withColumn("line_id", F.monotonically_increasing_id()), "distinct-lines")
@@ -86,8 +109,10 @@ def repeated_lines(source: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Remove every line within one word of an earlier line, where earlier
-    means a smaller id, or the same id and a smaller line number.
+    """Remove every line within one word (of up to 32 characters) of an earlier
+    line, where earlier
+    means a smaller id, or the same id and a smaller
+    line number.
 
     One row per input row: ``doc_id, row_key, text`` (what is left),
     ``n_lines`` and ``n_removed``.  Lines are judged on the input, without
@@ -95,12 +120,11 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     back empty.  Rows equal in id and text keep the same lines.
     """
     source = texts(docs, id_col, text_col)
-    joined = source.join(repeated_lines(source), "row_key", "left").withColumn("parts", lines(F.col("text")))
-    left = F.filter("parts", lambda x, i: ~F.array_contains("removed", i))
+    joined = source.join(repeated_lines(source), "row_key", "left")
     return joined.select(
         "doc_id",
         "row_key",
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(left, "")).alias("text"),
-        F.size("parts").cast("long").alias("n_lines"),
+        F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept_text(F.col("text"), F.col("removed"))).alias("text"),
+        F.size(lines(F.col("text"))).cast("long").alias("n_lines"),
         F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, exact_dedup, line_dedup, url_filter
+from strata.llm import decontaminate, exact_dedup, line_dedup, mixing, quality, url_filter
 from strata.session import table_path
 
 #: Path rules of the crawl: Spanish and French sections are left to others.
@@ -19,6 +19,9 @@ URL_RULES = (
 #: Names whose domains are listed under every ending that the crawl has seen.
 LISTED_NAMES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
 
+#: How far each group keeps its present share of tokens: 1 fully, 0 not.
+MIX_POWERS = {"source": 0.7, "lang": 0.7, "topic": 0.9}
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
@@ -49,3 +52,21 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines removed from each document, and a digest of what is left."""
     left = line_dedup.without_repeated_lines(table(spark, folder, "documents"))
     return left.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that a document is of good quality."""
+    found = quality.quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document enters a mix with evened-out sources."""
+    return mixing.mixed(table(spark, folder, "documents"), MIX_POWERS).select("doc_id", "source", "lang", "topic", "rate", "copies")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    raise NotImplementedError
+
+
+main_texts = repeated_passages = near_copies = repeated_strings
