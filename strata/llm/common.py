@@ -14,6 +14,8 @@ from strata.session import fresh_location
 
 #: Text handled at once inside a task; one longer document is handled alone.
 BLOCK_BYTES = 2 << 20
+#: A side of a join is sent to every executor up to this size.
+SMALL_BYTES = 50_000_000
 
 
 def work_table(df: DataFrame, purpose: str) -> DataFrame:
@@ -24,6 +26,12 @@ def work_table(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def if_small(table: DataFrame, row_bytes: int) -> DataFrame:
+    """Mark a written table for broadcasting if its rows, counted now, are
+    few; otherwise the join deals out both sides."""
+    return F.broadcast(table) if table.count() * row_bytes <= SMALL_BYTES else table
+
+
 def texts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The two input columns as ``doc_id`` and ``text`` (null text: empty)
     and ``row_key``, which tells rows apart unless they are equal in both.

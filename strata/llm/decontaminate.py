@@ -11,14 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import let, texts, work_table
+from strata.llm.common import if_small, let, texts, work_table
 from strata.llm.url_filter import ascii_lower
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 10
 SHINGLE = 3
-#: A side is sent to every executor up to this many rows of at most 100 bytes.
-SMALL_ROWS = 500_000
 
 
 def words(text: Column) -> Column:
@@ -32,11 +30,6 @@ def shingles(tokens: Column, length: int) -> Column:
     return F.transform(at, lambda i: F.xxhash64(*(F.get(tokens, i + j) for j in range(length))))
 
 
-def if_small(df: DataFrame, rows: int) -> DataFrame:
-    """Mark a side for broadcasting if its counted rows are few."""
-    return F.broadcast(df) if rows <= SMALL_ROWS else df
-
-
 def item_windows(items: DataFrame, window: int) -> DataFrame:
     """Distinct windows: ``window_id, body`` (words) and the ``items`` that
     hold them.  An item of fewer words is one window."""
@@ -82,9 +75,9 @@ def _candidates(source: DataFrame, windows: DataFrame, length: int) -> DataFrame
     known = work_table(parts.select("shingle").distinct(), "benchmark-shingles")
     run = let(words(F.col("text")), lambda tokens: shingles(tokens, length))
     placed = source.select("row_key", F.posexplode(run).alias("at", "shingle"))
-    seen = work_table(placed.join(if_small(known, known.count()), "shingle"), "shingle-places")
+    seen = work_table(placed.join(if_small(known, 16), "shingle"), "shingle-places")
     rarity = seen.groupBy("shingle").agg(F.count("*").alias("n"))
     counted = parts.join(rarity, "shingle", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     needed = counted.groupBy("window_id").agg(F.min_by(F.struct("shingle", "offset"), F.struct("n", "offset")).alias("first"))
     needed = work_table(needed.select("window_id", "first.*").join(windows, "window_id"), "needed-shingles")
-    return seen.join(if_small(needed, needed.count()), "shingle").where("at >= offset").select("row_key", (F.col("at") - F.col("offset")).alias("start"), "body", "items")
+    return seen.join(if_small(needed, 400), "shingle").where("at >= offset").select("row_key", (F.col("at") - F.col("offset")).alias("start"), "body", "items")

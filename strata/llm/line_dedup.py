@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import let, texts, work_table
-from strata.llm.decontaminate import if_small
+from strata.llm.common import if_small, let, texts, work_table
 
 #: Longer lines are compared in pieces of so many characters.
 PIECE = 2000
@@ -87,7 +86,7 @@ def repeated_lines(source: DataFrame) -> DataFrame:
     long = F.length("body") >= LONG
     shared = each.where(F.length("body") >= LONG - WORD - 1).select(F.explode(edges(F.col("body"))).alias("edge")).groupBy("edge").agg(F.count("*").alias("n")).where("n > 1").select("edge")
     shared = work_table(shared, "line-edges")
-    far = each.where(long).select("*", F.explode(edges(F.col("body"))).alias("edge")).join(if_small(shared, shared.count()), "edge", "left_semi")
+    far = each.where(long).select("*", F.explode(edges(F.col("body"))).alias("edge")).join(if_small(shared, 16), "edge", "left_semi")
     near = far.drop("edge").union(each.where(~long))
     placed = work_table(near.select(F.struct("doc_id", "row_key", "line_no").alias("place"), "body"), "line-places")
     distinct = placed.groupBy("body").agg(F.min("place").alias("first")).orderBy("first")
@@ -95,7 +94,7 @@ def repeated_lines(source: DataFrame) -> DataFrame:
     keys = work_table(ranked.select("line_id", F.explode(F.transform(gaps(F.col("body")), lambda g: F.xxhash64(g["before"], g["after"]))).alias("gap")), "line-gaps")
     earliest = keys.groupBy("gap").agg(F.min("line_id").alias("earlier"), F.max("line_id").alias("last")).where("earlier < last").drop("last")
     earliest = work_table(earliest, "earliest-lines")
-    pairs = keys.join(if_small(earliest, earliest.count()), "gap").where("earlier < line_id").select("line_id", "earlier").distinct()
+    pairs = keys.join(if_small(earliest, 32), "gap").where("earlier < line_id").select("line_id", "earlier").distinct()
     verified = (
         pairs.join(ranked.select("line_id", "body"), "line_id")
         .join(ranked.select(F.col("line_id").alias("earlier"), F.col("body").alias("other")), "earlier")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, exact_dedup, line_dedup, mixing, quality, url_filter
+from strata.llm import decontaminate, exact_dedup, html_text, line_dedup, mixing, quality, substring_dedup, suffix_dedup, url_filter
 from strata.session import table_path
 
 #: Path rules of the crawl: Spanish and French sections are left to others.
@@ -65,8 +65,19 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mixed(table(spark, folder, "documents"), MIX_POWERS).select("doc_id", "source", "lang", "topic", "rate", "copies")
 
 
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every crawled page."""
+    return html_text.main_texts(table(spark, folder, "pages"))
+
+
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """Bytes of each document that stand in strings found more than once."""
+    left = suffix_dedup.without_repeated_strings(table(spark, folder, "documents"))
+    removed = F.reduce("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
-main_texts = repeated_passages = near_copies = repeated_strings
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that stand in passages of earlier ones."""
+    left = substring_dedup.without_repeated_passages(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
