@@ -71,3 +71,10 @@ def blocks(batches: Iterator[pa.RecordBatch], text_col: str = "text", most: int
             end = max(at + 1, int(np.searchsorted(starts, starts[at] + most, "right")) - 1)
             yield batch.slice(at, end - at)
             at = end
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose ``row_key`` is in ``dropped``."""
+    gone = work_table(dropped.select(F.col("row_key").alias("_row_key")), "dropped-rows")
+    keyed = docs.withColumn("_row_key", row_key(F.col(f"`{id_col}`"), F.coalesce(F.col(f"`{text_col}`"), F.lit(""))))
+    return keyed.join(if_small(gone, 64), "_row_key", "left_anti").drop("_row_key")

@@ -42,7 +42,7 @@ def item_windows(items: DataFrame, window: int) -> DataFrame:
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", window: int = WINDOW) -> DataFrame:
     """Mark the words of each document that lie in an occurrence of a window.
 
-    One row per input row: ``doc_id, n_words, n_hit, items`` (sorted ids of
+    One row per input row: ``doc_id, row_key, n_words, n_hit, items`` (sorted ids of
     the items found, as text).  Null and empty texts have no words and no
     hits; neither have items without words.  Items with a null id count in
     ``n_hit`` only.  Rows equal in id and text get equal results.
@@ -59,12 +59,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
         spans = tokens.select("row_key").where("false").withColumns({"spans": F.array().cast("array<struct<start:int,body:array<string>,items:array<string>>>")})
     else:
         spans = found.groupBy("row_key").agg(F.collect_set(F.struct("start", "body", "items")).alias("spans"))
-    judged = tokens.join(spans, "row_key", "left").select("doc_id", words(F.col("text")).alias("tokens"), "spans")
+    judged = tokens.join(spans, "row_key", "left").select("doc_id", "row_key", words(F.col("text")).alias("tokens"), "spans")
     exact = F.filter("spans", lambda s: F.slice(F.col("tokens"), s["start"] + 1, F.size(s["body"])) == s["body"])
-    judged = judged.select("doc_id", F.size("tokens").cast("long").alias("n_words"), F.coalesce(F.when(F.col("spans").isNotNull(), exact), F.array()).alias("spans"))
+    judged = judged.select("doc_id", "row_key", F.size("tokens").cast("long").alias("n_words"), F.coalesce(F.when(F.col("spans").isNotNull(), exact), F.array()).alias("spans"))
     covered = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + F.size(s["body"]) - 1))))
     return judged.select(
-        "doc_id", "n_words", F.size(covered).cast("long").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.transform("spans", lambda s: s["items"])))).alias("items")
+        "doc_id", "row_key", "n_words", F.size(covered).cast("long").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.transform("spans", lambda s: s["items"])))).alias("items")
     )
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import if_small, let, texts, work_table
+from strata.llm.common import if_small, let, row_key, texts, work_table
 
 #: Longer lines are compared in pieces of so many characters.
 PIECE = 2000
@@ -109,21 +109,15 @@ def repeated_lines(source: DataFrame) -> DataFrame:
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every line within one word (of up to 32 characters) of an earlier
-    line, where earlier
-    means a smaller id, or the same id and a smaller
-    line number.
+    line: one with a smaller id, or the same id and a smaller line number.
 
-    One row per input row: ``doc_id, row_key, text`` (what is left),
-    ``n_lines`` and ``n_removed``.  Lines are judged on the input, without
+    All rows and columns stay; the text becomes what is left, and ``n_lines``
+    and ``n_removed`` are added.  Lines are judged on the input, without
     white space at their ends; blank lines stay.  Null and empty texts come
     back empty.  Rows equal in id and text keep the same lines.
     """
-    source = texts(docs, id_col, text_col)
-    joined = source.join(repeated_lines(source), "row_key", "left")
-    return joined.select(
-        "doc_id",
-        "row_key",
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept_text(F.col("text"), F.col("removed"))).alias("text"),
-        F.size(lines(F.col("text"))).cast("long").alias("n_lines"),
-        F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
-    )
+    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
+    found = repeated_lines(texts(docs, id_col, text_col)).withColumnsRenamed({"row_key": "_row_key", "removed": "_removed"})
+    joined = docs.withColumn("_row_key", row_key(F.col(f"`{id_col}`"), text)).join(found, "_row_key", "left")
+    counts = {"n_lines": F.size(lines(text)).cast("long"), "n_removed": F.coalesce(F.size("_removed"), F.lit(0)).cast("long")}
+    return joined.withColumns({**counts, text_col: F.when(F.col("_removed").isNull(), text).otherwise(kept_text(text, F.col("_removed")))}).drop("_row_key", "_removed")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, exact_dedup, html_text, line_dedup, mixing, quality, substring_dedup, suffix_dedup, url_filter
+from strata.llm import decontaminate, exact_dedup, html_text, line_dedup, mixing, near_dedup, quality, substring_dedup, suffix_dedup, url_filter
 from strata.session import table_path
 
 #: Path rules of the crawl: Spanish and French sections are left to others.
@@ -81,3 +81,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that stand in passages of earlier ones."""
     left = substring_dedup.without_repeated_passages(table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share most of their three-word shingles."""
+    return near_dedup.near_duplicates(table(spark, folder, "documents"), shingle=3, percent=85).drop("row_key")
