@@ -101,8 +101,12 @@ def _with_sets(pairs: DataFrame, sets: DataFrame, a: str, b: str) -> DataFrame:
 def links(nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Pairs ``a, b`` that connect all similar sets: every link, or a path."""
     keys = nodes.select("node", F.explode(neighbours(F.col("sketch"))).alias("key"))
-    hubs = work_table(keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").drop("last"), "sketch-lists")
-    stars = work_table(keys.join(if_small(hubs, 32), "key").where("node != hub").select("node", "hub").distinct(), "hub-pairs")
+    counts = work_table(keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "sketch-lists")
+    listed = work_table(keys.join(if_small(counts, 32), "key"), "listed-sets")
+    # The set that shares most values with others is nearest to all of them.
+    central = listed.groupBy("node").agg(F.struct(F.sum("members").alias("shared"), (-F.col("node")).alias("order")).alias("rank"))
+    hubs = listed.select("key", "node").join(central, "node").groupBy("key").agg((-F.max("rank")["order"]).alias("hub"))
+    stars = work_table(listed.select("key", "node").join(hubs, "key").where("node != hub").select("node", "hub").distinct(), "hub-pairs")
     sets = work_table(sets_of(stars.select("node").union(stars.select("hub")).distinct()), "shingle-sets")
     only = F.array_except
     compared = _with_sets(stars, sets, "node", "hub").select(
@@ -122,11 +126,11 @@ def links(nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent:
     # nothing, but take up places.
     common = each.join(counts, ["hub", "value"]).withColumn("left_over", F.count("*").over(Window.partitionBy("hub", "node")) - F.row_number().over(order) + 1)
     common = work_table(common, "shared-differences")
-    x = common.join(far.select("hub", "node"), ["hub", "node"], "left_semi").select("hub", "value", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("d").alias("d_a"))
-    m = common.select("hub", "value", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("d").alias("d_b"), "left_over")
+    x = common.join(far.select("hub", "node"), ["hub", "node"], "left_semi").select("hub", "value", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("d").alias("d_a"), F.col("left_over").alias("left_a"))
+    m = common.select("hub", "value", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("d").alias("d_b"), F.col("left_over").alias("left_b"))
     most = (100 - percent) / (100 + percent) * (F.col("n_a") + F.col("n_b"))
     needed = (F.col("d_a") + F.col("d_b") - most) / 2
-    found = x.join(m, ["hub", "value"]).where((F.col("a") != F.col("b")) & (F.col("left_over") >= needed - 1e-6)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    found = x.join(m, ["hub", "value"]).where((F.col("a") != F.col("b")) & (F.least("left_a", "left_b") >= needed - 1e-6)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     for side in ("a", "b"):
         found = found.join(nodes.select(F.col("node").alias(side), F.col("sketch").alias(f"{side}_sketch")), side)
     likely = found.where(union_estimate(F.col("a_sketch"), F.col("b_sketch")) >= percent / 100 - MARGIN).select("a", "b")
