@@ -19,7 +19,7 @@ from strata.llm.repeats import covered, repeated_windows
 from strata.llm.words import word_hashes
 
 LENGTH = 13
-SEED = 3
+SEED = 5
 
 
 def factors(words: np.ndarray, bounds: np.ndarray, ranks: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
