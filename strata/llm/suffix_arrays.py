@@ -8,10 +8,8 @@ import numpy as np
 def rising(t: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next one."""
     change = np.flatnonzero(t[1:] != t[:-1])
-    following = np.searchsorted(change, np.arange(len(t) - 1))
-    out = np.ones(len(t), bool)
-    out[:-1] = t[change[following]] < t[change[following] + 1]
-    return out
+    up = t[change] < t[change + 1]
+    return np.r_[np.repeat(up, np.diff(change, prepend=-1)), True]
 
 
 def induced(t: np.ndarray, up: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
@@ -82,7 +80,7 @@ def suffix_array(t: np.ndarray) -> np.ndarray:
         following = np.zeros(len(names), np.int64)
         following[:-step] = names[step:] + 1
         pairs = names * (len(names) + 1) + following
-        by = np.argsort(pairs, kind="stable")
+        by = np.argsort(pairs)
         names[by] = np.r_[0, np.cumsum(pairs[by][1:] != pairs[by][:-1])]
         step *= 2
     return induced(t, up, places[np.argsort(names)])
