@@ -68,12 +68,11 @@ def gaps(body: Column) -> Column:
         n = F.size(words)
 
         def around(left: Column, right: Column) -> Column:
-            return F.struct(F.array_join(F.slice(words, 1, left), " ").alias("before"), F.array_join(F.slice(words, right, n), " ").alias("after"))
+            ends = {"before": left, "after": -right}
+            return F.struct(*(F.call_function("substring_index", body, F.lit(" "), n).alias(name) for name, n in ends.items()))
 
-        return F.concat(
-            F.transform(F.filter(F.sequence(F.lit(1), n), lambda i: F.length(F.get(words, i - 1)) <= WORD), lambda i: around(i - 1, i + 1)),
-            F.transform(F.sequence(F.lit(0), n), lambda i: around(i, i + 1)),
-        )
+        short = F.filter(F.sequence(F.lit(1), n), lambda i: F.length(F.get(words, i - 1)) <= WORD)
+        return F.concat(F.transform(short, lambda i: around(i - 1, n - i)), F.transform(F.sequence(F.lit(0), n), lambda i: around(i, n - i)))
 
     return let(F.split(body, " "), of)
 
