@@ -27,10 +27,10 @@ def topic(text: Column) -> Column:
 
 
 def tempered(cells: DataFrame, group: str, power: float) -> DataFrame:
-    """Target shares (``group, share``) that lie between the present ones
+    """Target weights (``group, share``) that lie between the present ones
     (power 1) and equal ones (power 0)."""
     sums = cells.groupBy(group).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("raised"))
-    return sums.join(F.broadcast(sums.agg(F.sum("raised").alias("total")))).select(group, (F.col("raised") / F.col("total")).alias("share"))
+    return sums.withColumnRenamed("raised", "share")
 
 
 def raked(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOLERANCE) -> DataFrame:
@@ -41,21 +41,19 @@ def raked(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TO
     cell has are spread over the others.  Where the targets contradict each
     other, the fit ends once a round no longer brings them closer.
     """
-    fitted = cells.withColumn("weight", F.col("tokens"))
+    shares_of = {}
+    for group, shares in targets.items():
+        present = cells.select(group).distinct().join(shares, group)
+        total = present.agg(F.sum("share")).first()[0] or 1.0
+        shares_of[group] = work_table(present.withColumn("share", F.col("share") / total), "mix-targets")
+    fitted = cells.withColumn("weight", F.col("tokens") / (cells.agg(F.sum("tokens")).first()[0] or 1.0))
     before = float("inf")
     while True:
-        gaps = []
-        for i, (group, shares) in enumerate(targets.items()):
-            present = fitted.groupBy(group).agg(F.sum("weight").alias("now")).join(shares, group)
-            total = present.agg(F.sum("share").alias("all_shares"), F.sum("now").alias("all_now"))
-            factor = present.join(F.broadcast(total)).select(
-                group,
-                F.when(F.col("now") > 0, F.col("share") / F.col("all_shares") / F.col("now")).otherwise(0.0).alias("factor"),
-                F.abs(F.col("now") / F.col("all_now") - F.col("share") / F.col("all_shares")).alias(f"gap_{i}"),
-            )
-            fitted = fitted.join(factor, group).withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
-            gaps.append(f"gap_{i}")
-        fitted = work_table(fitted, "raked")
+        gaps = [f"gap_{group}" for group in shares_of]
+        for group, shares in shares_of.items():
+            now = fitted.groupBy(group).agg(F.sum("weight").alias("now")).join(shares, group)
+            factor = now.select(group, F.when(F.col("now") > 0, F.col("share") / F.col("now")).otherwise(0.0).alias("factor"), F.abs(F.col("now") - F.col("share")).alias(f"gap_{group}"))
+            fitted = work_table(fitted.join(factor, group).withColumn("weight", F.col("weight") * F.col("factor")).drop("factor"), "raked")
         worst = fitted.agg(F.max(F.greatest(*gaps, F.lit(0.0)))).first()[0] or 0.0
         fitted = fitted.drop(*gaps)
         if worst <= tolerance or worst >= before * 0.99:
@@ -78,9 +76,9 @@ def mixed(docs: DataFrame, powers: dict[str, float], size: float = 1.0, seed: in
     keys = {"source": F.coalesce(F.col("source"), F.lit("")), "lang": F.coalesce(F.col("lang"), F.lit("")), "topic": topic(text)}
     cells = docs.select(*(c.alias(k) for k, c in keys.items()), n_tokens(text).alias("tokens")).groupBy(*keys).agg(F.sum("tokens").alias("tokens"))
     cells = work_table(cells, "mix-cells")
-    fitted = raked(cells, {k: work_table(tempered(cells, k, p), "mix-targets") for k, p in powers.items()})
-    total = fitted.agg(F.sum("tokens").alias("all_tokens"))
-    rates = fitted.join(F.broadcast(total)).select(F.struct(*keys).alias("mix_cell"), (F.lit(size) * F.col("weight") * F.col("all_tokens") / F.col("tokens")).alias("rate"))
+    fitted = raked(cells, {k: tempered(cells, k, p) for k, p in powers.items()})
+    total = fitted.agg(F.sum("tokens")).first()[0] or 0.0
+    rates = fitted.select(F.struct(*keys).alias("mix_cell"), (F.lit(size * total) * F.col("weight") / F.col("tokens")).alias("rate"))
     drawn = F.pmod(F.xxhash64(row_key(F.col(f"`{id_col}`"), text), F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return (
         docs.drop("topic", "rate", "copies")
