@@ -368,7 +368,6 @@ def cascade_fixpoint(
     tables: dict[str, DataFrame],
     allow_list: Iterable[str] = DEFAULT_ALLOW_LIST,
     graph: tuple[Edge, ...] = GOLD_GRAPH,
-    max_rounds: int = 64,
     parallelism: int = 8,
 ) -> list[tuple[str, int, int]]:
     """Restrict every table of ``graph`` at once, round after round, until
@@ -376,7 +375,7 @@ def cascade_fixpoint(
 
     Roots start as their allow-listed rows, other tables as all their rows.
     In each round every child keeps the rows whose key matches its parent's
-    rows of the previous round.  Each round's tables are checkpointed to the
+    rows of the previous round.  Each round's keys are checkpointed to the
     shared folder, which cuts the lineage that would otherwise grow with the
     number of rounds.  Returns ``(table, rows, rounds_changed)`` per present
     table, where ``rounds_changed`` counts the rounds that changed anything."""
@@ -390,10 +389,11 @@ def cascade_fixpoint(
         df = tables[e.table]
         if e.parent is None and e.key in df.columns:
             df = allowlist_filter(df, e.key, allow_list)
-        cur[e.table] = df.checkpoint(eager=True)
+        keys = {e.key, *(c.parent_key for c in restricted.values() if c.parent == e.table)}
+        cur[e.table] = df.select(*(c for c in df.columns if c in keys)).checkpoint(eager=True)
         counts[e.table] = cur[e.table].count()
     rounds = 0
-    for _ in range(max_rounds):
+    while True:
 
         def step(e: Edge) -> tuple[str, DataFrame, int]:
             kept = restrict_by(

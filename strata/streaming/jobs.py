@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.casts import utc_hour
+from strata.functions.json_body import whole_json
 from strata.operators import history as H
 from strata.operators.joins import sized
 from strata.plans.bronze import land
@@ -33,11 +34,11 @@ LOAD_TIME = "data_atualizacao"
 def page_counts(stream: DataFrame) -> DataFrame:
     """Streaming aggregate: requests, failures and records per endpoint and
     UTC hour.  Records are the elements of bodies that are JSON arrays."""
-    elems = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
+    elems = F.try_variant_get(whole_json(F.col("body")), "$", "array<variant>")
     return stream.groupBy("endpoint", utc_hour("requested_at").alias("hour")).agg(
         F.count("*").alias("requests"),
         F.count_if(F.col("http_status") != 200).alias("failures"),
-        F.sum(F.coalesce(F.size(elems), F.lit(0))).alias("records"),
+        F.sum(F.when(elems.isNotNull(), F.size(elems)).otherwise(0)).alias("records"),
     )
 
 
