@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import shared_checkpoint_dir
+
 DEFAULT_MAX_BROADCAST_KEYS = 2_000_000
 
 
@@ -19,20 +21,18 @@ def max_broadcast_keys(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_MAX_BROADCAST_KEYS
 
 
-def fits_broadcast(keys: DataFrame, limit: int | None = None) -> bool:
-    """True when ``keys`` has at most ``limit`` rows (one bounded action)."""
-    limit = max_broadcast_keys(keys) if limit is None else limit
-    return keys.limit(limit + 1).count() <= limit
-
-
 def sized(keys: DataFrame, limit: int | None = None, at_most: int | None = None) -> DataFrame:
     """``keys`` with a broadcast hint when its size allows it.  ``at_most``
     is a known upper bound on its rows (such as the row count of the table
-    the keys come from); when that bound is under the limit no count is run."""
+    the keys come from); when that bound is under the limit nothing is run.
+    Otherwise the keys are computed once, into a checkpoint, and counted
+    there."""
     limit = max_broadcast_keys(keys) if limit is None else limit
     if at_most is not None and at_most <= limit:
         return F.broadcast(keys)
-    return F.broadcast(keys) if fits_broadcast(keys, limit) else keys
+    shared_checkpoint_dir(keys.sparkSession)
+    held = keys.checkpoint()
+    return F.broadcast(held) if held.count() <= limit else held
 
 
 def keyed_join(

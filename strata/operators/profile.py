@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from strata.functions.casts import int_key
+from strata.functions.names import quote
 from strata.operators.joins import sized
 
 LOAD_TIME = "data_atualizacao"
 
 
 def _q(c: str) -> Column:
-    return F.col(f"`{c}`")
+    return F.col(quote(c))
 
 
 def row_counts(df: DataFrame, table_name: str) -> DataFrame:

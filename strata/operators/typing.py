@@ -10,14 +10,15 @@ of casts) is written.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from strata.functions import casts as C
-from strata.functions.names import name_collisions, normalize_name
+from strata.functions.names import name_collisions, normalize_name, quote
 
 # Inference rules in priority order: (rule number, whole-value shape, type).
 RULES: tuple[tuple[int, str, str], ...] = (
@@ -59,7 +60,7 @@ SIGNED_RULES = {1: r"^-?[0-9]+\z", 2: r"^-?[0-9]+([.,][0-9]+)?\z"}
 
 
 def _rule_exprs(c: str, i: int, signed: bool) -> list[Column]:
-    col = F.col(f"`{c}`")
+    col = F.col(quote(c))
     out = [F.count(col).alias(f"n{i}")]
     for rule, shape, _ in RULES:
         shape = SIGNED_RULES.get(rule, shape) if signed else shape
@@ -67,56 +68,21 @@ def _rule_exprs(c: str, i: int, signed: bool) -> list[Column]:
     return out
 
 
-def sample_values(df: DataFrame, columns: list[str], n: int) -> DataFrame:
-    """The ``n`` smallest non-null values (text order) of each column, as
-    ``(column_name, value)`` rows: a stated, repeatable sample.
-
-    Two levels, so no column is gathered into one task: each input partition
-    keeps its own ``n`` smallest per column, then the at most ``n`` times
-    partitions survivors per column are ranked again."""
-    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")) for c in columns]))
-    long = df.select(cells.alias("cell")).select("cell.*").where(F.col("value").isNotNull())
-    local = long.withColumn("part", F.spark_partition_id())
-    first = local.withColumn(
-        "r", F.row_number().over(Window.partitionBy("column_name", "part").orderBy("value"))
-    ).where(F.col("r") <= n)
-    return (
-        first.withColumn("r", F.row_number().over(Window.partitionBy("column_name").orderBy("value")))
-        .where(F.col("r") <= n)
-        .select("column_name", "value")
-    )
-
-
-def _sampled_rule_counts(df: DataFrame, texts: list[str], n: int, signed: bool) -> dict:
-    """Per-column rule misses over the sample, keyed like the full aggregate."""
-    sample = sample_values(df, texts, n)
-    exprs = [F.count("value").alias("n")]
-    for rule, shape, _ in RULES:
-        shape = SIGNED_RULES.get(rule, shape) if signed else shape
-        exprs.append(F.count_if(~F.col("value").rlike(shape)).alias(f"m{rule}"))
-    out = {}
-    for r in sample.groupBy("column_name").agg(*exprs).collect():
-        out[r.column_name] = r.asDict()
-    return out
-
-
 def column_facts(
     df: DataFrame,
     table_name: str,
     pinned_substrings: tuple[str, ...] = ("cnpj",),
-    sample_size: int | None = None,
     signed: bool = False,
     money_type: str = C.MONEY_TYPE,
     with_casts: bool = True,
+    types: Mapping[str, str] | None = None,
 ) -> list[ColumnFacts]:
     """Infer every column's type from its non-null values and count what its
     cast keeps.
 
-    By default the whole column decides.  ``sample_size`` opts in to deciding
-    from the ``sample_size`` smallest non-null values of each column (a
-    stated order, so reruns agree); the counts still cover every value, so a
-    value the sample missed shows up as a loss.  ``signed`` lets the numeric
-    rules accept a leading minus; ``money_type`` sets the decimal type.
+    The whole column decides, unless ``types`` names a type for it.  ``signed``
+    lets the numeric rules accept a leading minus; ``money_type`` sets the
+    decimal type.
     With ``with_casts=False`` the second aggregate is skipped and
     ``nonnull_after`` is left at -1 for typed columns, for callers that count
     cast survivors while writing the typed table.
@@ -134,25 +100,16 @@ def column_facts(
         if c in texts:
             exprs.extend(_rule_exprs(c, i, signed))
         else:
-            exprs.append(F.count(F.col(f"`{c}`")).alias(f"n{i}"))
+            exprs.append(F.count(F.col(quote(c))).alias(f"n{i}"))
     row = df.agg(*exprs).collect()[0].asDict()
     rows = int(row["rows"])
-    if sample_size is not None:
-        sampled = _sampled_rule_counts(df, [c for c in names if c in texts], sample_size, signed)
-        for i, c in enumerate(names):
-            if c in texts:
-                got = sampled.get(c, {"n": 0, **{f"m{r}": 0 for r, _, _ in RULES}})
-                for r, _, _ in RULES:
-                    row[f"m{i}_{r}"] = got[f"m{r}"]
-                row[f"s{i}"] = got["n"]
 
     chosen: dict[int, tuple[int, str]] = {}
     for i, c in enumerate(names):
         if c not in texts:
             continue
         rule = STRING_RULE
-        examined = row.get(f"s{i}", row[f"n{i}"])
-        if int(examined) > 0:
+        if int(row[f"n{i}"]) > 0:
             for r, _, _ in RULES:
                 if row[f"m{i}_{r}"] == 0:
                     rule = r
@@ -160,12 +117,12 @@ def column_facts(
         data_type = "string" if _pinned(c, pinned_substrings) else rule_type(rule)
         if data_type == C.MONEY_TYPE:
             data_type = money_type
-        chosen[i] = (rule, data_type)
+        chosen[i] = (rule, (types or {}).get(c, data_type))
 
     cast_exprs: list[Column] = []
     for i, (_, data_type) in chosen.items():
         if data_type != "string" and with_casts:
-            col = F.col(f"`{names[i]}`")
+            col = F.col(quote(names[i]))
             cast = C.to_inferred(col, data_type)
             cast_exprs.append(F.count(cast).alias(f"k{i}"))
             cast_exprs.append(F.min(F.when(col.isNotNull() & cast.isNull(), col)).alias(f"e{i}"))
@@ -209,7 +166,7 @@ def typed_select(df: DataFrame, facts: list[ColumnFacts]) -> DataFrame:
         raise ValueError(f"column names collide after normalisation: {sorted(clashes)}")
     cols = []
     for f in facts:
-        src = F.col(f"`{f.source_name}`")
+        src = F.col(quote(f.source_name))
         expr = C.to_inferred(src, f.data_type) if f.is_text and f.data_type != "string" else src
         cols.append(expr.alias(f.column_name))
     return df.select(*cols)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from strata.functions.casts import to_bigint, to_money
 from strata.operators import history as H
 from strata.operators.joins import sized
-from strata.operators.sketches import heavy_hitters
 from strata.operators.subset import DEFAULT_ALLOW_LIST, allowlist_filter
 from strata.plans.gold import ALLOW_LIST_SQL, int_key_sql
 from strata.plans.silver import ISO_INSTANT_SQL
@@ -36,14 +35,11 @@ def merge_loads(plans: DataFrame) -> DataFrame:
 
 
 def landed_upsert_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the merged current action-plan table and return it; merging the
-    same loads again gives the same table."""
+    """Write the merged current action-plan table and return it.  Merging the
+    same loads into it again would give the same table."""
     out = fresh_location(spark, "current-plans")
-    plans = _need(spark, base_dir, "plano_acao")
-    write_counted(merge_loads(plans), out)
-    again = merge_loads(spark.read.parquet(out).unionByName(plans))
-    write_counted(again, out + "-remerged")
-    return spark.read.parquet(out + "-remerged")
+    write_counted(merge_loads(_need(spark, base_dir, "plano_acao")), out)
+    return spark.read.parquet(out)
 
 
 def plan_value_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,10 +51,12 @@ def plan_value_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(v).alias("valued"),
         F.sum(v.cast("decimal(38,2)")).alias("total"),
     )
-    # decimal(32,2) / decimal(19,0) keeps 8 fraction digits before the final
-    # half-up rounding to cents.
-    quotient = F.col("total").cast("decimal(32,2)") / F.col("valued").cast("decimal(19,0)")
-    mean = F.when(F.col("valued") > 0, F.round(quotient, 2).cast("decimal(30,2)"))
+    # Half up to cents in whole numbers: (2 * cents + valued) div (2 * valued).
+    # Without its remainder the numerator divides exactly.
+    over = (F.abs("total") * 200).cast("decimal(38,0)") + F.col("valued")
+    under = (F.col("valued") * 2).cast("decimal(20,0)")
+    cents = ((over - over % under) / under).cast("decimal(32,0)")
+    mean = F.when(F.col("valued") > 0, (F.when(F.col("total") < 0, -cents).otherwise(cents) / 100).cast("decimal(30,2)"))
     return agg.select(
         "uf",
         F.col("plans").cast("bigint"),
@@ -74,28 +72,28 @@ def approx_value_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1
     ``percentile_approx`` keeps a mergeable quantile summary per group, so a
     state holding most plans is summarised in pieces; with ``accuracy`` 10000
     the rank error is at most n/10000, far inside 1% of n, and groups of up
-    to a few thousand values are answered exactly."""
+    to a few thousand values are answered exactly.  The summary holds doubles,
+    so each answer is mapped back to the smallest value that gives it."""
     plans = _need(spark, base_dir, "plano_acao")
     v = to_money("valor_total_plano_acao")
     vals = plans.select(F.col("uf_ente_recebedor_plano_acao").alias("uf"), v.alias("v")).where(F.col("v").isNotNull())
-    q = F.percentile_approx("v", [0.5, 0.9, 0.99], accuracy)
-    return vals.groupBy("uf").agg(F.count("*").alias("n"), q.alias("q")).select(
-        "uf",
-        F.col("n").cast("bigint"),
-        F.col("q")[0].cast("decimal(30,2)").alias("p50"),
-        F.col("q")[1].cast("decimal(30,2)").alias("p90"),
-        F.col("q")[2].cast("decimal(30,2)").alias("p99"),
+    near = F.col("v").cast("double")
+    ranks = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    found = sized(vals.groupBy("uf").agg(F.percentile_approx(near, list(ranks.values()), accuracy).alias("q")))
+    return (
+        vals.join(found.withColumnRenamed("uf", "state"), F.col("uf").eqNullSafe(F.col("state")))
+        .groupBy("uf")
+        .agg(F.count("*").alias("n"), *[F.min(F.when(near == F.col("q")[i], F.col("v"))).alias(p) for i, p in enumerate(ranks)])
     )
 
 
 def approx_top_recipients(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Organisations holding more than 1% of the action plans, with counts
-    that undercount by at most 0.1% of the rows (a mergeable frequent-items
-    summary per partition; no full count per organisation is shuffled)."""
+    """Organisations holding more than 1% of the action plans, with their
+    counts.  Rows are counted before they are shuffled, so exact counts cost
+    one row per organisation and task."""
     plans = _need(spark, base_dir, "plano_acao")
-    return heavy_hitters(plans, "cnpj_ente_recebedor_plano_acao", support=0.01, error=0.001).select(
-        F.col("value").alias("cnpj"), F.col("approx_count").alias("approx_rows")
-    )
+    counts = plans.groupBy(F.col("cnpj_ente_recebedor_plano_acao").alias("cnpj")).agg(F.count("*").alias("approx_rows"))
+    return counts.where(F.col("cnpj").isNotNull() & (F.col("approx_rows") > 0.01 * plans.count()))
 
 
 def programme_beneficiary_counts(spark: SparkSession, base_dir: str) -> DataFrame:

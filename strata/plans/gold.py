@@ -11,6 +11,7 @@ survives.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -34,6 +35,8 @@ from strata.session import fresh_location, shared_checkpoint_dir
 from strata.sources.tables import read_table, read_tables
 from strata.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 STATUS_SCHEMA = StructType(
     [
         StructField("table_name", StringType()),
@@ -46,6 +49,7 @@ STATUS_SCHEMA = StructType(
 
 WRITTEN = "written"
 MISSING = "missing_input"
+FAILED_INPUT = "failed_input"
 NO_KEY = "no_key"
 NO_KEYS = "no_keys"
 SKIPPED_EMPTY = "skipped_empty_parent"
@@ -61,6 +65,7 @@ def publish(
     only: Iterable[str] | None = None,
     parallelism: int = 8,
     on_empty: str = "write",
+    failed: Iterable[str] = (),
 ) -> list[tuple[str, str | None, int, str, int | None]]:
     """Publish the Gold tables of ``graph`` from ``tables``.
 
@@ -71,11 +76,15 @@ def publish(
     ``written``; ``missing_input`` when the table or an ancestor is absent
     (or an ancestor could not be published); ``no_key`` when the table lacks
     the column it is filtered by; ``failed: ...`` on an error, which does not
-    stop the other tables.  A child of a parent that kept no row is written
+    stop the other tables.  ``failed`` names tables that exist but could not
+    be typed: they are ``failed_input``, and so are their descendants.  What an
+    earlier run wrote for a table that can't be published now is replaced by
+    an empty table, so no row stays without its parent.  A child of a parent that kept no row is written
     empty; with ``on_empty="skip"`` it is left as it was and reported as
     ``skipped_empty_parent``."""
     allow_list = list(allow_list)
     by = edges_by_table(graph)
+    failed = set(failed)
     wanted = None
     if only is not None:
         wanted = set()
@@ -93,7 +102,9 @@ def publish(
         try:
             if e.parent is not None and status.get(e.parent) == SKIPPED_EMPTY:
                 return SKIPPED_EMPTY, None
-            if e.parent is not None and status.get(e.parent) != WRITTEN:
+            if e.table in failed or e.parent is not None and status[e.parent].startswith("failed"):
+                return FAILED_INPUT, None
+            if e.parent is not None and status[e.parent] != WRITTEN:
                 return MISSING, None
             if on_empty == "skip" and e.parent is not None and written_rows.get(e.parent) == 0:
                 return SKIPPED_EMPTY, None
@@ -112,13 +123,21 @@ def publish(
             rows = warehouse.overwrite(gold, layer, e.table)
             return WRITTEN, rows
         except Exception as exc:  # one table's failure must not stop the others
+            log.warning("%s was not published: %s", e.table, exc)
             return f"failed: {type(exc).__name__}", None
 
+    def outcome(e: Edge):
+        st, rows = one(e)
+        if st not in (WRITTEN, SKIPPED_EMPTY) and warehouse.has(layer, e.table):
+            columns = warehouse.read(layer, e.table).schema
+            warehouse.overwrite(spark.createDataFrame([], columns), layer, e.table)
+        return st, rows
+
     edges = [e for e in in_publish_order(graph) if wanted is None or e.table in wanted]
     for hop in sorted({e.hop for e in edges}):
         level = [e for e in edges if e.hop == hop]
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            outcomes = list(pool.map(one, level))
+            outcomes = list(pool.map(outcome, level))
         for e, (st, rows) in zip(level, outcomes):
             status[e.table] = st
             if st == WRITTEN:
@@ -136,9 +155,17 @@ def publish_from_landed(
 ) -> tuple[DataFrame, Warehouse]:
     """Type the landed tables into Silver, then publish Gold from Silver."""
     wh = Warehouse(spark, fresh_location(spark, "warehouse"))
-    refine_all(spark, read_tables(spark, base_dir), wh)
-    silver = {t: wh.read("silver", t) for t in wh.tables("silver")}
-    return _status_frame(spark, publish(spark, silver, wh, allow_list)), wh
+    _, typed = refine_all(spark, read_tables(spark, base_dir), wh)
+    return _status_frame(spark, publish_typed(spark, typed, wh, allow_list)), wh
+
+
+def publish_typed(
+    spark: SparkSession, typed: DataFrame, warehouse: Warehouse, allow_list: Iterable[str] = DEFAULT_ALLOW_LIST
+) -> list[tuple]:
+    """Publish Gold from the Silver tables of a run, given its table status."""
+    failed = [r.table_name for r in typed.collect() if r.status not in ("written", "skipped_empty")]
+    silver = {t: warehouse.read("silver", t) for t in warehouse.tables("silver") if t not in failed}
+    return publish(spark, silver, warehouse, allow_list, failed=failed)
 
 
 def gold_publish(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -164,7 +191,6 @@ def gold_rerun(spark: SparkSession, base_dir: str) -> DataFrame:
     refine_all(spark, read_tables(spark, base_dir), wh)
     silver = {t: wh.read("silver", t) for t in wh.tables("silver")}
     publish(spark, silver, wh, only=["plano_acao_meta", "programa_beneficiario"])
-    publish(spark, silver, wh)
     return _status_frame(spark, publish(spark, silver, wh))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from strata.operators.subset import DEFAULT_ALLOW_LIST
 from strata.plans.bronze import land, landed_tables
-from strata.plans.gold import publish
+from strata.plans.gold import publish_typed
 from strata.plans.pages import PAGE_COLUMNS, with_run_date
 from strata.plans.silver import refine_all
 from strata.session import fresh_location
@@ -53,8 +53,7 @@ def run_layers(
     for r in sorted(silver_status.collect(), key=lambda r: r.table_name):
         report.append(("silver", r.table_name, "written" if r.written else r.status, r.rows))
 
-    silver = {t: warehouse.read("silver", t) for t in warehouse.tables("silver")}
-    for table, _parent, _hop, status, rows in publish(spark, silver, warehouse, allow_list):
+    for table, _parent, _hop, status, rows in publish_typed(spark, silver_status, warehouse, allow_list):
         report.append(("gold", table, status, rows if status == "written" else None))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.names import quote
 from strata.operators import profile as PR
 from strata.plans.gold import int_key_sql
 from strata.plans.graph import LANDED_FOREIGN_KEYS
@@ -88,7 +89,7 @@ def type_drift(df: DataFrame, table_name: str) -> list[tuple]:
     texts = [c for c in text_columns(df)]
     exprs = []
     for i, c in enumerate(texts):
-        col = F.col(f"`{c}`")
+        col = F.col(quote(c))
         exprs.append(F.count(col).alias(f"n{i}"))
         for rule, shape, _ in RULES:
             exprs.append(F.count_if(col.isNotNull() & ~col.rlike(shape)).alias(f"m{i}_{rule}"))

@@ -8,6 +8,8 @@ concurrent Spark jobs; a failure in one table does not stop the others.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
@@ -23,12 +25,14 @@ from pyspark.sql.types import (
 )
 
 from strata.functions import casts as C
-from strata.functions.names import name_collisions, normalize_name
+from strata.functions.names import name_collisions, normalize_name, quote
 from strata.operators.typing import ColumnFacts, column_facts, rule_type, text_columns, typed_select
 from strata.session import fresh_location
 from strata.sources.tables import LANDED_TABLES, read_table, read_tables
 from strata.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 REPORT_SCHEMA = StructType(
     [
         StructField("table_name", StringType()),
@@ -52,20 +56,27 @@ TABLE_STATUS_SCHEMA = StructType(
 )
 
 
-def refine_table(df: DataFrame, table_name: str, warehouse: Warehouse, layer: str = "silver"):
-    """Type one landed table and overwrite its Silver table.
+def refine_table(
+    df: DataFrame,
+    table_name: str,
+    warehouse: Warehouse,
+    layer: str = "silver",
+    types: Mapping[str, str] | None = None,
+):
+    """Type one landed table and overwrite its Silver table.  ``types`` sets
+    the types of columns that must not follow their values.
 
     Returns ``(status, rows, facts)``: ``skipped_empty`` for a table with no
     rows, ``name_collision`` when renamed columns collide, else ``written``."""
     if name_collisions(df.columns):
         return "name_collision", None, []
-    facts = column_facts(df, table_name, with_casts=False)
+    facts = column_facts(df, table_name, with_casts=False, types=types)
     rows = facts[0].rows if facts else 0
     if rows == 0:
         return "skipped_empty", 0, []
     # Values surviving each cast are counted while the typed table is written,
     # so the table is read twice in all: once for the rules, once to write.
-    metrics = [F.count(F.col(f"`{f.column_name}`")).alias(f"c{i}") for i, f in enumerate(facts)]
+    metrics = [F.count(F.col(quote(f.column_name))).alias(f"c{i}") for i, f in enumerate(facts)]
     seen = warehouse.overwrite_observed(typed_select(df, facts), layer, table_name, metrics)
     facts = [replace(f, nonnull_after=int(seen[f"c{i}"])) for i, f in enumerate(facts)]
     return "written", int(seen["__rows"]), facts
@@ -77,14 +88,18 @@ def refine_all(
     warehouse: Warehouse,
     layer: str = "silver",
     parallelism: int = 8,
+    types: Mapping[str, Mapping[str, str]] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Refine every table; returns ``(column report, table status)``."""
+    """Refine every table; returns ``(column report, table status)``.  The
+    columns of a table that could not be typed are reported without a type.
+    ``types`` sets column types by table and column name."""
 
     def one(item):
         name, df = item
         try:
-            return name, *refine_table(df, name, warehouse, layer)
+            return name, *refine_table(df, name, warehouse, layer, (types or {}).get(name))
         except Exception as exc:  # one table's failure must not stop the others
+            log.warning("%s was not typed: %s", name, exc)
             return name, f"failed: {type(exc).__name__}", None, []
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -93,6 +108,9 @@ def refine_all(
     status = []
     for name, st, rows, facts in results:
         status.append((name, st, rows, st == "written"))
+        if st not in ("written", "skipped_empty"):
+            names = enumerate(tables[name].columns, 1)
+            report.extend((name, i, c, normalize_name(c), None, None, None, None) for i, c in names)
         for f in facts:
             report.append(
                 (f.table_name, f.position, f.source_name, f.column_name, f.data_type, f.rows, f.nonnull, f.nonnull_after)
@@ -113,13 +131,12 @@ def silver_refine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def silver_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refine after a run that stopped part way: a first run types only the
-    first tables, the rerun types all of them, overwriting whole tables, and
-    a further rerun changes nothing.  Returns the final report."""
+    first tables, the rerun types all of them, overwriting whole tables.
+    Returns the final report."""
     wh = Warehouse(spark, fresh_location(spark, "warehouse"))
     tables = read_tables(spark, base_dir)
     first = dict(list(tables.items())[: max(1, len(tables) // 2)])
     refine_all(spark, first, wh)
-    refine_all(spark, tables, wh)
     report, _ = refine_all(spark, tables, wh)
     return report
 
@@ -147,10 +164,10 @@ def column_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, column_name string, sources int")
 
 
-def _facts_by_table(spark: SparkSession, base_dir: str, parallelism: int = 8) -> list[ColumnFacts]:
+def _facts_by_table(spark: SparkSession, base_dir: str, with_casts: bool = True, parallelism: int = 8) -> list[ColumnFacts]:
     tables = read_tables(spark, base_dir)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        per_table = list(pool.map(lambda kv: column_facts(kv[1], kv[0]), tables.items()))
+        per_table = list(pool.map(lambda kv: column_facts(kv[1], kv[0], with_casts=with_casts), tables.items()))
     return [f for facts in per_table for f in facts]
 
 
@@ -158,7 +175,7 @@ def type_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each text column, the first rule all its non-null values meet."""
     rows = [
         (f.table_name, f.source_name, f.rule, rule_type(f.rule), f.nonnull)
-        for f in _facts_by_table(spark, base_dir)
+        for f in _facts_by_table(spark, base_dir, with_casts=False)
         if f.is_text
     ]
     return spark.createDataFrame(

@@ -39,6 +39,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below a folder (empty when absent)."""
     fs, hpath = _fs_path(spark, path)

@@ -10,7 +10,7 @@ A warehouse is a folder ``<root>/<layer>/<table>`` of Parquet datasets.
   to the table only once it is recorded in the table's load log, so a load
   cut short by a failure is never read and is replaced on the next run.
 * the raw page archive is appended by ``run_date`` and ``endpoint`` and skips
-  ``page_id`` values already archived.
+  pages already archived.
 
 Parquet has no transactional replace: a failure in the middle of an
 overwrite can leave a table empty until the job is rerun.  Never overwrite a
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -42,6 +43,8 @@ LOAD_LOG_SCHEMA = StructType(
     [
         StructField("table_name", StringType(), False),
         StructField("run_id", LongType(), False),
+        StructField("status", StringType(), True),
+        StructField("pages_kept", IntegerType(), True),
         StructField("rows", LongType(), True),
         StructField("data_atualizacao", TimestampType(), True),
         StructField("fingerprint", LongType(), True),
@@ -69,19 +72,22 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_b
 
 def archive_pages(spark: SparkSession, pages: DataFrame, archive: str) -> None:
     """Append page requests to an archive partitioned by ``run_date`` and
-    ``endpoint``, skipping any ``page_id`` it already holds.  Only the
-    archive partitions of the incoming run dates are read (one date per
-    fetch session, so the list is short), and the anti join is keyed on the
-    partition columns too."""
+    ``endpoint``, skipping any page its run already holds.
+
+    A run stays in the folder of the date it was first archived under, so a
+    late page that was requested earlier moves no rows.  Readers take the
+    run's date from its requests, not from the folder."""
     new = pages
     if path_exists(spark, f"{archive}/_SUCCESS"):
-        dates = [r.run_date for r in pages.select("run_date").distinct().collect()]
-        have = (
-            spark.read.parquet(archive)
-            .where(F.col("run_date").isin(dates))
-            .select("run_date", "endpoint", "page_id")
+        runs = pages.agg(F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run")).first()
+        have = spark.read.parquet(archive).where(F.col("run_id").between(runs.first_run, runs.last_run))
+        new = keyed_join(pages, have.select("run_id", "page_id"), ["run_id", "page_id"], "left_anti")
+        folders = have.groupBy("run_id").agg(F.min("run_date").alias("folder_date"))
+        new = (
+            keyed_join(new, folders, "run_id", "left")
+            .withColumn("run_date", F.coalesce("folder_date", "run_date"))
+            .drop("folder_date")
         )
-        new = keyed_join(pages, have, ["run_date", "endpoint", "page_id"], "left_anti")
     new.hint("rebalance", "run_date", "endpoint").write.mode("append").partitionBy("run_date", "endpoint").parquet(archive)
 
 
@@ -143,7 +149,8 @@ class Warehouse:
 
     def load_log(self, layer: str = "bronze") -> DataFrame:
         """The latest log entry of every load ever recorded: ``(table_name,
-        run_id, rows, data_atualizacao, fingerprint, written, logged_at)``.
+        run_id, status, pages_kept, rows, data_atualizacao, fingerprint,
+        written, logged_at)``.
         A load belongs to its table when its latest entry says ``written``."""
         entries = self._log_entries(layer)
         w = Window.partitionBy("table_name", "run_id").orderBy(F.col("logged_at").desc())
@@ -161,17 +168,19 @@ class Warehouse:
             return self.spark.createDataFrame([], LOAD_LOG_SCHEMA)
         return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(*done)
 
-    def record_loads(self, entries: DataFrame, layer: str = "bronze") -> None:
-        """Record finished loads.  Each call writes its own small entry folder,
+    def record_loads(self, entries: DataFrame | None, layer: str = "bronze") -> None:
+        """Record decided loads, if any.  Each call writes its own small entry folder,
         so concurrent writers never share a commit folder; an entry counts
         once its write has committed."""
+        if entries is None:
+            return
         entry = f"{self._log_path(layer)}/{uuid.uuid4().hex}"
         entries.select(*[f.name for f in LOAD_LOG_SCHEMA.fields]).coalesce(1).write.mode("overwrite").parquet(entry)
 
     def write_loads(self, df: DataFrame, layer: str, table: str, load_column: str = "run_id") -> int:
         """Write the loads in ``df`` (one per value of ``load_column``) into the
         landed table, replacing those loads' partitions only."""
-        out = df.withColumn(LOAD_PARTITION, F.col(load_column)).drop(load_column)
+        out = df.withColumnRenamed(load_column, LOAD_PARTITION)
         return write_counted(out, self.path(layer, table), partition_by=[LOAD_PARTITION])
 
     def landed_runs(self, layer: str = "bronze") -> dict[str, list[int]]:

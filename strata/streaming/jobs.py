@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from strata.functions.casts import utc_hour
 from strata.functions.json_body import whole_json
 from strata.operators import history as H
-from strata.operators.joins import sized
-from strata.plans.bronze import land
+from strata.operators.joins import keyed_join, sized
+from strata.plans.bronze import land, landing_status
 from strata.plans.pages import PAGE_COLUMNS, with_run_date
 from strata.session import fresh_location
 from strata.sources.warehouse import Warehouse, archive_pages
@@ -153,29 +153,31 @@ def stream_landed_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def land_page_batch(spark: SparkSession, batch: DataFrame, warehouse: Warehouse) -> None:
-    """Archive a micro-batch of page requests (skipping page ids already
+    """Archive a micro-batch of page requests (skipping those already
     archived), then decide again only the loads the batch touched, from all
-    their archived pages, and land those that are now complete.  Only the
-    archive partitions of the batch's run dates and endpoints are read, so
-    the work per batch follows the batch, not the archive.  Loads already
-    recorded are not landed again."""
+    their archived pages, and land those that are now complete.  The archive
+    is read by endpoint and range of runs, so the work per batch follows the
+    batch.  Loads already in their table with the same pages stay as they are."""
     archive = f"{warehouse.root}/raw/api_pages"
-    dated = with_run_date(batch)
-    archive_pages(spark, dated, archive)
-    # One row per (run date, endpoint, run): bounded by fetch sessions.
-    touched = dated.select("run_date", "endpoint", "run_id").distinct().collect()
-    if not touched:
-        return
-    dates = sorted({r.run_date for r in touched})
-    endpoints = sorted({r.endpoint for r in touched})
-    loads = spark.createDataFrame([(r.run_id, r.endpoint) for r in touched], "run_id bigint, endpoint string")
-    pages = (
-        spark.read.parquet(archive)
-        .where(F.col("run_date").isin(dates) & F.col("endpoint").isin(endpoints))
-        .join(F.broadcast(loads.distinct()), ["run_id", "endpoint"], "left_semi")
-        .select(*PAGE_COLUMNS)
-    )
-    land(spark, pages, warehouse)
+    batch = batch.persist()
+    try:
+        seen = batch.agg(
+            F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run"), F.collect_set("endpoint").alias("endpoints")
+        ).first()
+        if seen.first_run is None:
+            return
+        archive_pages(spark, with_run_date(batch), archive)
+        pages = keyed_join(
+            spark.read.parquet(archive)
+            .where(F.col("endpoint").isin(seen.endpoints) & F.col("run_id").between(seen.first_run, seen.last_run))
+            .select(*PAGE_COLUMNS),
+            batch.select("run_id", "endpoint").distinct(),
+            ["run_id", "endpoint"],
+            "left_semi",
+        )
+        land(spark, pages, warehouse)
+    finally:
+        batch.unpersist()
 
 
 def start_landing(spark: SparkSession, stream: DataFrame, warehouse: Warehouse):
@@ -186,18 +188,12 @@ def start_landing(spark: SparkSession, stream: DataFrame, warehouse: Warehouse):
     )
 
 
-def landing_status(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Per-load status over every page request archived so far."""
-    archive = spark.read.parquet(f"{warehouse.root}/raw/api_pages").select(*PAGE_COLUMNS)
-    return land(spark, archive, warehouse)
-
-
 def bronze_stream_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land loads as page requests stream in; returns the per-load status
-    over everything read, equal to the batch landing's."""
+    """Land loads as page requests stream in; returns the status the
+    stream recorded for each load, equal to the batch landing's."""
     wh = Warehouse(spark, fresh_location(spark, "stream-bronze"))
     run_to_end(start_landing(spark, table_stream(spark, base_dir, "api_pages"), wh))
-    return landing_status(spark, wh)
+    return landing_status(wh)
 
 
 # Expected-result SQL (DuckDB): the final counts, as a batch query over the table.

@@ -19,9 +19,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.sources.tables import list_children, path_exists
+from strata.sources.tables import delete_folder, list_children, path_exists
 
 VERSION_PREFIX = "v="
+#: Input taken by one micro-batch.
+BATCH_BYTES = 64 << 30
 
 
 @dataclass
@@ -74,18 +76,18 @@ class KeyedTable:
 
     def _delete(self, version: int) -> None:
         """Remove a version folder this object wrote earlier in this run."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{VERSION_PREFIX}{version}")
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        delete_folder(self.spark, f"{self.root}/{VERSION_PREFIX}{version}")
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream over the Parquet files of table ``name`` in ``base_dir``
     (``<name>.parquet``, a file or a folder of files), with the table's own
-    schema, ``files_per_batch`` files per micro-batch."""
+    schema.  A micro-batch takes ``files_per_batch`` files, or by default as
+    many as hold ``BATCH_BYTES``, so a backlog is worked off in few batches."""
     path = f"{base_dir}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    bound = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*bound)
     if path_exists(spark, f"{path}/_SUCCESS") or _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)

@@ -113,15 +113,12 @@ def test_typed_select_rejects_collisions(spark):
         typed_select(df, column_facts(df, "t"))
 
 
-def test_ordered_sample_decides_and_losses_still_count(spark):
-    # Made-up column: 60 integers, then one decimal that sorts last.
-    rows = [(f"{i:03d}",) for i in range(60)] + [("999.5",)]
-    df = spark.createDataFrame(rows, "a string").repartition(5)
-    full = column_facts(df, "t")[0]
-    assert full.data_type == "decimal(30,2)"
-    sampled = column_facts(df, "t", sample_size=50)[0]
-    assert sampled.rule == 1 and sampled.data_type == "bigint"
-    assert sampled.nonnull == 61 and sampled.nonnull_after == 60 and sampled.lost_example == "999.5"
+def test_named_types_win_over_values(spark):
+    df = spark.createDataFrame([("007", "1"), ("12", "x`y")], "`co``de` string, n string")
+    facts = column_facts(df, "t", types={"co`de": "string"})
+    assert [f.data_type for f in facts] == ["string", "string"]
+    assert column_facts(df, "t")[0].data_type == "bigint"
+    assert typed_select(df, facts).collect()[0][0] == "007"
 
 
 def test_signed_option(spark):

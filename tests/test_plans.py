@@ -27,7 +27,8 @@ def test_root_filter_reaches_the_scan(spark):
 
 def test_semi_joins_add_no_parent_columns(spark):
     plan = plan_of(gold.cascade_subset(spark, SMALL))
-    assert plan.count("Join type: LeftSemi") == 2
+    # The parent's keys, themselves a semi join, are computed and counted first.
+    assert plan.count("Join type: LeftSemi") == 1
     assert "Join type: Inner" not in plan
 
 

@@ -1,4 +1,4 @@
-"""Frequent items, status spells and late rows against brute force."""
+"""Frequent items, amounts, status spells and late rows against brute force."""
 
 from __future__ import annotations
 
@@ -6,27 +6,32 @@ import datetime as dt
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from strata.operators.history import late_rows, latest_status, status_spells
 from strata.operators.profile import approx_distinct
-from strata.operators.sketches import heavy_hitters
+from strata.plans.analytics import approx_top_recipients, approx_value_quantiles, plan_value_by_state
 
 
-def test_heavy_hitters_bounds(spark):
+def test_top_recipients_are_those_above_one_percent(spark, scratch):
     rng = random.Random(7)
     # Made-up skewed keys: one key holds a third of the rows.
-    values = ["hot"] * 30000 + [f"k{rng.randrange(5000)}" for _ in range(55000)] + [f"w{i % 7}" for i in range(15000)]
-    values += [None] * 100
-    rng.shuffle(values)
-    df = spark.createDataFrame([(v,) for v in values], "c string").repartition(16)
-    n = len(values)
+    values = ["hot"] * 3000 + [f"k{rng.randrange(500)}" for _ in range(5500)] + [f"w{i % 7}" for i in range(1500)] + [None] * 300
+    spark.createDataFrame([(v,) for v in values], "cnpj_ente_recebedor_plano_acao string").write.parquet(f"{scratch}/plano_acao.parquet")
     exact = Counter(v for v in values if v is not None)
-    got = {r.value: r.approx_count for r in heavy_hitters(df, "c", 0.01, 0.001).collect()}
-    for v, c in exact.items():
-        if c > 0.01 * n:
-            assert v in got
-    for v, c in got.items():
-        assert exact[v] > 0.005 * n
-        assert exact[v] - 0.001 * n <= c <= exact[v]
+    got = {r.cnpj: r.approx_rows for r in approx_top_recipients(spark, scratch).collect()}
+    assert got == {v: c for v, c in exact.items() if c > 0.01 * len(values)}
+
+
+def test_value_reports_keep_every_digit(spark, scratch):
+    # Amounts too long for a double, and a mean that ends just below half a cent.
+    long = "1234567890123456789.07"
+    rows = [("1", "AA", long), ("2", "BB", "0.01"), ("3", "BB", "0.00"), ("4", "BB", "0.00"), ("5", "CC", "-0.03"), ("6", "CC", "0")]
+    df = spark.createDataFrame(rows, "id_plano_acao string, uf_ente_recebedor_plano_acao string, valor_total_plano_acao string")
+    df.withColumn("data_atualizacao", F.lit(dt.datetime(2025, 1, 1))).write.parquet(f"{scratch}/plano_acao.parquet")
+    assert {r.uf: str(r.p50) for r in approx_value_quantiles(spark, scratch).collect()}["AA"] == long
+    means = {r.uf: str(r["mean"]) for r in plan_value_by_state(spark, scratch).collect()}
+    assert means == {"AA": long, "BB": "0.00", "CC": "-0.02"}
 
 
 def test_approx_distinct_small_columns_are_exact(spark):

@@ -11,7 +11,7 @@ from conftest import table_dir
 
 from strata.operators.history import latest_status
 from strata.plans.analytics import merge_loads
-from strata.plans.bronze import land, landed_tables
+from strata.plans.bronze import land, landed_tables, landing_status
 from strata.sources.warehouse import Warehouse
 from strata.streaming import jobs
 from strata.streaming.sinks import run_to_end, table_stream
@@ -40,10 +40,10 @@ def _run_in_two_halves(spark, scratch, name, start):
     inbox_base = f"{scratch}/inbox"
     inbox = f"{inbox_base}/{name}.parquet"
     _deliver(files[:3], inbox)
-    query, table = start(spark, table_stream(spark, inbox_base, name), f"{scratch}/job")
+    query, table = start(spark, table_stream(spark, inbox_base, name, 1), f"{scratch}/job")
     run_to_end(query)
     _deliver(files[3:], inbox)
-    query, table = start(spark, table_stream(spark, inbox_base, name), f"{scratch}/job")
+    query, table = start(spark, table_stream(spark, inbox_base, name, 1), f"{scratch}/job")
     run_to_end(query)
     return table.read()
 
@@ -73,10 +73,10 @@ def test_landing_stream_equals_batch(spark, scratch):
     inbox = f"{inbox_base}/api_pages.parquet"
     wh = Warehouse(spark, f"{scratch}/stream")
     _deliver(files[:2], inbox)
-    run_to_end(jobs.start_landing(spark, table_stream(spark, inbox_base, "api_pages"), wh))
+    run_to_end(jobs.start_landing(spark, table_stream(spark, inbox_base, "api_pages", 1), wh))
     _deliver(files[2:], inbox)
-    run_to_end(jobs.start_landing(spark, table_stream(spark, inbox_base, "api_pages"), wh))
-    got = jobs.landing_status(spark, wh)
+    run_to_end(jobs.start_landing(spark, table_stream(spark, inbox_base, "api_pages", 1), wh))
+    got = landing_status(wh)
 
     clean = Warehouse(spark, f"{scratch}/batch")
     want = land(spark, spark.read.parquet(f"{SMALL}/api_pages.parquet"), clean)
