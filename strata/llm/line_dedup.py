@@ -8,7 +8,7 @@ pairs within a group arise.  Only DataFrame functions run on the executors.
 
 A word of up to ``WORD`` characters counts.  An edit leaves the larger part
 of a long line alone on one of its sides, so long lines whose first and last
-part no other line shares emit no keys.
+part no different line shares emit no keys.
 """
 
 from __future__ import annotations
@@ -83,14 +83,18 @@ def repeated_lines(source: DataFrame) -> DataFrame:
     each = source.select("doc_id", "row_key", F.posexplode(lines(F.col("text"))).alias("line_no", "body"))
     each = each.withColumn("body", F.btrim("body", F.lit(" \t\r\n"))).where("body != ''")
     long = F.length("body") >= LONG
-    shared = each.where(F.length("body") >= LONG - WORD - 1).select(F.explode(edges(F.col("body"))).alias("edge")).groupBy("edge").agg(F.count("*").alias("n")).where("n > 1").select("edge")
-    shared = work_table(shared, "line-edges")
-    far = each.where(long).select("*", F.explode(edges(F.col("body"))).alias("edge")).join(if_small(shared, 16), "edge", "left_semi")
+    parts = each.where(F.length("body") >= LONG - WORD - 1).select(F.explode(edges(F.col("body"))).alias("edge"), F.xxhash64("body").alias("line"))
+    shared = parts.groupBy("edge").agg(F.count("*").alias("n"), (F.min("line") < F.max("line")).alias("varied")).where("n > 1")
+    shared = work_table(shared.select("edge", "varied"), "line-edges")
+    far = each.where(long).select("*", F.explode(edges(F.col("body"))).alias("edge")).join(if_small(shared.select("edge"), 16), "edge", "left_semi")
     near = far.drop("edge").union(each.where(~long))
     placed = work_table(near.select(F.struct("doc_id", "row_key", "line_no").alias("place"), "body"), "line-places")
     distinct = placed.groupBy("body").agg(F.min("place").alias("first")).orderBy("first")
     ranked = work_table(distinct.withColumn("line_id", F.monotonically_increasing_id()), "distinct-lines")
-    keys = work_table(ranked.select("line_id", F.explode(F.transform(gaps(F.col("body")), lambda g: F.xxhash64(g["before"], g["after"]))).alias("gap")), "line-gaps")
+    varied = ranked.where(long).select("line_id", F.explode(edges(F.col("body"))).alias("edge")).join(if_small(shared.where("varied").select("edge"), 16), "edge", "left_semi")
+    varied = work_table(varied.select("line_id").distinct(), "varied-lines")
+    changed = ranked.where(~long).unionByName(ranked.join(if_small(varied, 16), "line_id", "left_semi"))
+    keys = work_table(changed.select("line_id", F.explode(F.transform(gaps(F.col("body")), lambda g: F.xxhash64(g["before"], g["after"]))).alias("gap")), "line-gaps")
     earliest = keys.groupBy("gap").agg(F.min("line_id").alias("earlier"), F.max("line_id").alias("last")).where("earlier < last").drop("last")
     earliest = work_table(earliest, "earliest-lines")
     pairs = keys.join(if_small(earliest, 32), "gap").where("earlier < line_id").select("line_id", "earlier").distinct()
