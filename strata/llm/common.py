@@ -26,10 +26,12 @@ def work_table(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def if_small(table: DataFrame, row_bytes: int) -> DataFrame:
+def if_small(table: DataFrame, row_bytes: int | Column) -> DataFrame:
     """Mark a written table for broadcasting if its rows, counted now, are
-    few; otherwise the join deals out both sides."""
-    return F.broadcast(table) if table.count() * row_bytes <= SMALL_BYTES else table
+    few; otherwise the join deals out both sides.  Rows of different sizes
+    give theirs as a column."""
+    size = table.count() * row_bytes if isinstance(row_bytes, int) else table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= SMALL_BYTES else table
 
 
 def texts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Remove lines that repeat an earlier line, but for at most one word.
 
-Two lines are one word apart exactly when leaving out at most one word of
-each gives the same words before and after the gap.  Every line therefore
-emits a hashed key for each gap; lines that share a key are all within one
-edit of each other, so comparing each with the earliest is enough and no
-pairs within a group arise.  Only DataFrame functions run on the executors.
+Two lines are one word apart if leaving out the same word of both, or one word
+of the longer one, gives equal words.  Every line therefore emits a hashed key
+of itself and of each variant without one word.  Lines that share a variant
+and its gap are all one word apart, so comparing each with the earliest is
+enough and no pairs within a group arise.  Only DataFrame functions run on the
+executors.
 
 A word of up to ``WORD`` characters counts.  An edit leaves the larger part
 of a long line alone on one of its sides, so long lines whose first and last
@@ -61,20 +62,41 @@ def edges(body: Column) -> Column:
     return let(F.length(body), of)
 
 
-def gaps(body: Column) -> Column:
-    """What stands before and after each gap, with one word left out or none."""
+def without(words: Column, gap: Column) -> Column:
+    """``words`` but for number ``gap``, from 1; 0 leaves none out."""
+    rest = F.concat(F.slice(words, F.lit(1), gap - 1), F.slice(words, gap + 1, F.size(words)))
+    return F.when(gap == 0, words).otherwise(rest)
 
-    def of(words: Column) -> Column:
-        n = F.size(words)
 
-        def around(left: Column, right: Column) -> Column:
-            ends = {"before": left, "after": -right}
-            return F.struct(*(F.call_function("substring_index", body, F.lit(" "), n).alias(name) for name, n in ends.items()))
+def variants(lines_of: DataFrame) -> DataFrame:
+    """``line_id, gap, variant`` of each line itself and of it without one word:
+    which word is left out, and the sum of the hashes of those that stay."""
 
-        short = F.filter(F.sequence(F.lit(1), n), lambda i: F.length(F.get(words, i - 1)) <= WORD)
-        return F.concat(F.transform(short, lambda i: around(i - 1, n - i)), F.transform(F.sequence(F.lit(0), n), lambda i: around(i, n - i)))
+    def weight(word: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(word), 14)
 
-    return let(F.split(body, " "), of)
+    words = F.split("body", " ")
+    total = F.aggregate(words, F.lit(0).cast("long"), lambda sofar, word: sofar + weight(word))
+    # In a row of its own, as a value beside the explode is computed for each word.
+    whole = lines_of.select("line_id", total.alias("total"), F.concat(F.array(F.lit("")), words).alias("words"))
+    each = whole.select("line_id", "total", F.posexplode("words").alias("gap", "word"))
+    return each.where(F.length("word") <= WORD).select("line_id", "gap", F.when(F.col("gap") == 0, F.col("total")).otherwise(F.col("total") - weight(F.col("word"))).alias("variant"))
+
+
+def one_word_apart(distinct: DataFrame, keys: DataFrame) -> DataFrame:
+    """``line_id`` of lines one word apart from an earlier one.
+
+    Variants that share a key are checked by their words, in order.  Lines
+    without the same gap are all one word apart, so each meets the earliest of
+    them; a line that is itself the variant meets each."""
+    shared = keys.groupBy("variant").agg(F.min("line_id").alias("one"), F.max("line_id").alias("another")).where("one < another")
+    shared = work_table(shared.select("variant"), "shared-variants")
+    near = work_table(keys.join(if_small(shared, 16), "variant", "left_semi").select("line_id", "gap"), "lines-of-variants")
+    rest = F.sha2(F.array_join(without(F.split("body", " "), F.col("gap")), " "), 256)
+    near = work_table(distinct.select("line_id", "body").join(if_small(near, 16), "line_id").select("line_id", "gap", rest.alias("rest")), "checked-variants")
+    replaced = near.join(near.groupBy("rest", "gap").agg(F.min("line_id").alias("other")), ["rest", "gap"]).where("other < line_id")
+    added = near.where("gap > 0").join(near.where("gap = 0").select("rest", F.col("line_id").alias("other")), "rest").where("other != line_id")
+    return replaced.select("line_id").union(added.select(F.greatest("line_id", "other"))).distinct()
 
 
 def repeated_lines(source: DataFrame) -> DataFrame:
@@ -82,31 +104,23 @@ def repeated_lines(source: DataFrame) -> DataFrame:
     row of ``texts()`` with such lines."""
     each = source.select("doc_id", "row_key", F.posexplode(lines(F.col("text"))).alias("line_no", "body"))
     each = each.withColumn("body", F.btrim("body", F.lit(" \t\r\n"))).where("body != ''")
-    long = F.length("body") >= LONG
-    parts = each.where(F.length("body") >= LONG - WORD - 1).select(F.explode(edges(F.col("body"))).alias("edge"), F.xxhash64("body").alias("line"))
+    line = F.xxhash64("body").alias("line")
+    parts = work_table(each.where(F.length("body") >= LONG - WORD - 1).select(F.explode(edges(F.col("body"))).alias("edge"), line), "line-edges")
     shared = parts.groupBy("edge").agg(F.count("*").alias("n"), (F.min("line") < F.max("line")).alias("varied")).where("n > 1")
-    shared = work_table(shared.select("edge", "varied"), "line-edges")
-    far = each.where(long).select("*", F.explode(edges(F.col("body"))).alias("edge")).join(if_small(shared.select("edge"), 16), "edge", "left_semi")
-    near = far.drop("edge").union(each.where(~long))
-    placed = work_table(near.select(F.struct("doc_id", "row_key", "line_no").alias("place"), "body"), "line-places")
-    distinct = placed.groupBy("body").agg(F.min("place").alias("first")).orderBy("first")
+    shared = work_table(shared.select("edge", "varied"), "shared-edges")
+    wanted = work_table(parts.join(if_small(shared, 16), "edge").groupBy("line").agg(F.max("varied").alias("varied")), "lines-to-compare")
+    # Short lines are all compared; of the long ones, those that share an edge.
+    varied = F.when(F.length("body") < LONG, F.lit(True)).otherwise(F.col("varied")).alias("varied")
+    placed = each.select("*", line).join(if_small(wanted, 16), "line", "left").select(F.struct("doc_id", "row_key", "line_no").alias("place"), "body", varied)
+    placed = work_table(placed.where("varied IS NOT NULL"), "line-places")
+    distinct = placed.groupBy("body", "varied").agg(F.min("place").alias("first")).orderBy("first")
     ranked = work_table(distinct.withColumn("line_id", F.monotonically_increasing_id()), "distinct-lines")
-    varied = ranked.where(long).select("line_id", F.explode(edges(F.col("body"))).alias("edge")).join(if_small(shared.where("varied").select("edge"), 16), "edge", "left_semi")
-    varied = work_table(varied.select("line_id").distinct(), "varied-lines")
-    changed = ranked.where(~long).unionByName(ranked.join(if_small(varied, 16), "line_id", "left_semi"))
-    keys = work_table(changed.select("line_id", F.explode(F.transform(gaps(F.col("body")), lambda g: F.xxhash64(g["before"], g["after"]))).alias("gap")), "line-gaps")
-    earliest = keys.groupBy("gap").agg(F.min("line_id").alias("earlier"), F.max("line_id").alias("last")).where("earlier < last").drop("last")
-    earliest = work_table(earliest, "earliest-lines")
-    pairs = keys.join(if_small(earliest, 32), "gap").where("earlier < line_id").select("line_id", "earlier").distinct()
-    verified = (
-        pairs.join(ranked.select("line_id", "body"), "line_id")
-        .join(ranked.select(F.col("line_id").alias("earlier"), F.col("body").alias("other")), "earlier")
-        .where(F.arrays_overlap(gaps(F.col("body")), gaps(F.col("other"))))
-        .select("line_id", F.lit(True).alias("near"))
-        .distinct()
-    )
-    verdicts = ranked.join(verified, "line_id", "left").select("body", "first", F.coalesce("near", F.lit(False)).alias("near"))
-    removed = placed.join(verdicts, "body").where(F.col("near") | (F.col("place") != F.col("first")))
+    changed = ranked.where("varied")
+    keys = work_table(variants(changed), "line-variants")
+    near = work_table(one_word_apart(ranked, keys), "near-lines").withColumn("near", F.lit(True))
+    digest = [F.xxhash64("body").alias("digest"), F.xxhash64(F.lit(1), "body").alias("digest_1")]
+    verdicts = ranked.join(if_small(near, 16), "line_id", "left").select(*digest, "first", F.coalesce("near", F.lit(False)).alias("near"))
+    removed = placed.select("place", *digest).join(verdicts, ["digest", "digest_1"]).where(F.col("near") | (F.col("place") != F.col("first")))
     return removed.groupBy("place.row_key").agg(F.collect_set("place.line_no").alias("removed"))
 
 
@@ -121,6 +135,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     found = repeated_lines(texts(docs, id_col, text_col)).withColumnsRenamed({"row_key": "_row_key", "removed": "_removed"})
+    found = if_small(work_table(found, "removed-lines"), 64 + 8 * F.size("_removed"))
     joined = docs.withColumn("_row_key", row_key(F.col(f"`{id_col}`"), text)).join(found, "_row_key", "left")
     counts = {"n_lines": F.size(lines(text)).cast("long"), "n_removed": F.coalesce(F.size("_removed"), F.lit(0)).cast("long")}
     return joined.withColumns({**counts, text_col: F.when(F.col("_removed").isNull(), text).otherwise(kept_text(text, F.col("_removed")))}).drop("_row_key", "_removed")
