@@ -7,7 +7,8 @@ and its gap are all one word apart, so comparing each with the earliest is
 enough and no pairs within a group arise.  Only DataFrame functions run on the
 executors.
 
-A word of up to ``WORD`` characters counts.  An edit leaves the larger part
+Lines of fewer than ``WORDS`` words, such as headings, repeat only equal ones,
+or are the variant of a longer one.  A word of up to ``WORD`` characters counts.  An edit leaves the larger part
 of a long line alone on one of its sides, so long lines whose first and last
 part no different line shares emit no keys.
 """
@@ -23,6 +24,9 @@ from strata.llm.common import if_small, let, row_key, texts, work_table
 PIECE = 2000
 #: A line may differ by one word of at most so many characters.
 WORD = 32
+#: Of two lines one word apart, the longer has so many words at least: a line
+#: shares four fifths of its words with what it repeats.
+WORDS = 5
 LONG = 4 * WORD
 
 
@@ -76,9 +80,10 @@ def variants(lines_of: DataFrame) -> DataFrame:
         return F.shiftrightunsigned(F.xxhash64(word), 14)
 
     words = F.split("body", " ")
+    all_gaps = F.when(F.size(words) >= WORDS, words).otherwise(F.array().cast("array<string>"))
     total = F.aggregate(words, F.lit(0).cast("long"), lambda sofar, word: sofar + weight(word))
     # In a row of its own, as a value beside the explode is computed for each word.
-    whole = lines_of.select("line_id", total.alias("total"), F.concat(F.array(F.lit("")), words).alias("words"))
+    whole = lines_of.select("line_id", total.alias("total"), F.concat(F.array(F.lit("")), all_gaps).alias("words"))
     each = whole.select("line_id", "total", F.posexplode("words").alias("gap", "word"))
     return each.where(F.length("word") <= WORD).select("line_id", "gap", F.when(F.col("gap") == 0, F.col("total")).otherwise(F.col("total") - weight(F.col("word"))).alias("variant"))
 
@@ -125,8 +130,9 @@ def repeated_lines(source: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Remove every line within one word (of up to 32 characters) of an earlier
-    line: one with a smaller id, or the same id and a smaller line number.
+    """Remove every line that equals an earlier line or is within one word (of up
+    to 32 characters) of it, if the longer of both has five words or more.
+    Earlier is a smaller id, or the same id and a smaller line number.
 
     All rows and columns stay; the text becomes what is left, and ``n_lines``
     and ``n_removed`` are added.  Lines are judged on the input, without

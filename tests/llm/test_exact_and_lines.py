@@ -35,12 +35,13 @@ def test_exact_duplicates_of_odd_and_no_rows(odd_docs, no_docs):
 
 
 def near(a, b):
-    """At most one word of 32 characters added, removed or replaced."""
+    """At most one word of 32 characters added, removed or replaced, in lines of
+    which the longer has five words or more."""
     a, b = a.split(" "), b.split(" ")
     if len(a) > len(b):
         a, b = b, a
     long = {w for w in a + b if len(w) > 32}
-    return a == b or not long & (set(a) ^ set(b)) and any(a[:i] == b[:i] and (a[i:] == b[i + 1 :] or a[i + 1 :] == b[i + 1 :] and len(a) == len(b)) for i in range(len(b)))
+    return a == b or len(b) >= 5 and not long & (set(a) ^ set(b)) and any(a[:i] == b[:i] and (a[i:] == b[i + 1 :] or a[i + 1 :] == b[i + 1 :] and len(a) == len(b)) for i in range(len(b)))
 
 
 def test_repeated_lines(docs, corpus):
@@ -59,6 +60,12 @@ def test_repeated_lines(docs, corpus):
     assert sum(r.n_removed for r in got.values()) > 20
 
 
+def test_short_lines_repeat_only_equal_ones(spark):
+    text = "Yes.\nNo.\nsee the next page\nsee the last page\nYes.\nsee the very next page\nsee the very last page"
+    left = without_repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert left.text.split("\n") == ["Yes.", "No.", "see the next page", "see the last page"]
+
+
 def test_repeated_lines_of_odd_and_no_rows(odd_docs, no_docs):
     assert without_repeated_lines(odd_docs).count() == 5
     assert without_repeated_lines(no_docs).count() == 0
