@@ -15,13 +15,11 @@ part no different line shares emit no keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.common import if_small, let, row_key, texts, work_table
 
-#: Longer lines are compared in pieces of so many characters.
-PIECE = 2000
 #: A line may differ by one word of at most so many characters.
 WORD = 32
 #: Of two lines one word apart, the longer has so many words at least: a line
@@ -30,25 +28,12 @@ WORDS = 5
 LONG = 4 * WORD
 
 
-def is_cut(parts: Column) -> Column:
-    return F.exists(parts, lambda x: F.length(x) > PIECE)
-
-
 def lines(text: Column) -> Column:
-    """The lines of a text; if one is very long, pieces that hold their line
-    ends, so that joined they give the text and one line end."""
-
-    def cut(parts: Column) -> Column:
-        pieces = F.transform(parts, lambda x: F.regexp_extract_all(F.concat(x, F.lit("\n")), F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)))
-        return F.when(is_cut(parts), F.flatten(pieces)).otherwise(parts)
-
-    return let(F.split(text, "\n"), cut)
+    return F.split(text, "\n")
 
 
 def kept_text(text: Column, removed: Column) -> Column:
-    left = F.filter(lines(text), lambda x, i: ~F.array_contains(removed, i))
-    whole = F.regexp_replace(F.array_join(left, ""), r"\n\z", "")
-    return F.when(is_cut(F.split(text, "\n")), whole).otherwise(F.array_join(left, "\n"))
+    return F.array_join(F.filter(lines(text), lambda x, i: ~F.array_contains(removed, i)), "\n")
 
 
 def edges(body: Column) -> Column:
@@ -66,26 +51,44 @@ def edges(body: Column) -> Column:
     return let(F.length(body), of)
 
 
-def without(words: Column, gap: Column) -> Column:
-    """``words`` but for number ``gap``, from 1; 0 leaves none out."""
-    rest = F.concat(F.slice(words, F.lit(1), gap - 1), F.slice(words, gap + 1, F.size(words)))
-    return F.when(gap == 0, words).otherwise(rest)
-
-
 def variants(lines_of: DataFrame) -> DataFrame:
     """``line_id, gap, variant`` of each line itself and of it without one word:
     which word is left out, and the sum of the hashes of those that stay."""
 
     def weight(word: Column) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(word), 14)
+        return F.shiftrightunsigned(F.xxhash64(word), 2)
+
+    def wrapped(total: Column) -> Column:
+        # 62 bits, so that no sum of two overflows, however long the line.
+        return total.bitwiseAND(F.lit((1 << 62) - 1))
 
     words = F.split("body", " ")
     all_gaps = F.when(F.size(words) >= WORDS, words).otherwise(F.array().cast("array<string>"))
-    total = F.aggregate(words, F.lit(0).cast("long"), lambda sofar, word: sofar + weight(word))
+    total = F.aggregate(words, F.lit(0).cast("long"), lambda sofar, word: wrapped(sofar + weight(word)))
     # In a row of its own, as a value beside the explode is computed for each word.
     whole = lines_of.select("line_id", total.alias("total"), F.concat(F.array(F.lit("")), all_gaps).alias("words"))
     each = whole.select("line_id", "total", F.posexplode("words").alias("gap", "word"))
-    return each.where(F.length("word") <= WORD).select("line_id", "gap", F.when(F.col("gap") == 0, F.col("total")).otherwise(F.col("total") - weight(F.col("word"))).alias("variant"))
+    return each.where(F.length("word") <= WORD).select("line_id", "gap", F.when(F.col("gap") == 0, F.col("total")).otherwise(wrapped(F.col("total") - weight(F.col("word")))).alias("variant"))
+
+
+def ordered_rests(lines_of: DataFrame) -> DataFrame:
+    """``line_id, gap, rest`` as in ``variants``, but ``rest`` also depends on
+    the order of the words.
+
+    Each word is hashed with its distance from the end, which is one less for
+    the words before the gap.  Running totals give all gaps of a line in one
+    pass."""
+    words = lines_of.select("line_id", F.split("body", " ").alias("words"))
+    each = words.select("line_id", F.size("words").alias("n"), F.posexplode(F.concat(F.array(F.lit("")), "words")).alias("gap", "word"))
+
+    def placed(distance: Column) -> Column:
+        return F.when(F.col("gap") == 0, F.lit(0).cast("long")).otherwise(F.xxhash64("word", distance))
+
+    hashed = each.select("line_id", "gap", placed(F.col("n") - F.col("gap") - 1).alias("before"), placed(F.col("n") - F.col("gap")).alias("after"))
+    line = Window.partitionBy("line_id")
+    total = F.bit_xor("after").over(line)
+    moved = F.bit_xor(F.col("before").bitwiseXOR(F.col("after"))).over(line.orderBy("gap").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return hashed.select("line_id", "gap", total.bitwiseXOR(moved).bitwiseXOR(F.col("before")).alias("rest"))
 
 
 def one_word_apart(distinct: DataFrame, keys: DataFrame) -> DataFrame:
@@ -96,11 +99,12 @@ def one_word_apart(distinct: DataFrame, keys: DataFrame) -> DataFrame:
     them; a line that is itself the variant meets each."""
     shared = keys.groupBy("variant").agg(F.min("line_id").alias("one"), F.max("line_id").alias("another")).where("one < another")
     shared = work_table(shared.select("variant"), "shared-variants")
-    near = work_table(keys.join(if_small(shared, 16), "variant", "left_semi").select("line_id", "gap"), "lines-of-variants")
-    rest = F.sha2(F.array_join(without(F.split("body", " "), F.col("gap")), " "), 256)
-    near = work_table(distinct.select("line_id", "body").join(if_small(near, 16), "line_id").select("line_id", "gap", rest.alias("rest")), "checked-variants")
-    replaced = near.join(near.groupBy("rest", "gap").agg(F.min("line_id").alias("other")), ["rest", "gap"]).where("other < line_id")
-    added = near.where("gap > 0").join(near.where("gap = 0").select("rest", F.col("line_id").alias("other")), "rest").where("other != line_id")
+    near = work_table(keys.join(if_small(shared, 16), "variant", "left_semi").select("line_id", "gap", "variant"), "lines-of-variants")
+    rests = ordered_rests(distinct.join(if_small(near, 24), "line_id", "left_semi"))
+    near = work_table(rests.join(if_small(near, 24), ["line_id", "gap"]), "checked-variants")
+    same = ["variant", "rest"]
+    replaced = near.join(near.groupBy(*same, "gap").agg(F.min("line_id").alias("other")), [*same, "gap"]).where("other < line_id")
+    added = near.where("gap > 0").join(near.where("gap = 0").select(*same, F.col("line_id").alias("other")), same).where("other != line_id")
     return replaced.select("line_id").union(added.select(F.greatest("line_id", "other"))).distinct()
 
 

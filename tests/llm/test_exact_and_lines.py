@@ -71,6 +71,19 @@ def test_repeated_lines_of_odd_and_no_rows(odd_docs, no_docs):
     assert without_repeated_lines(no_docs).count() == 0
 
 
-def test_long_lines_are_cut_but_kept_whole(spark):
+def test_long_line_is_kept_whole(spark):
     text = " ".join(f"w{i}" for i in range(5000))
     assert [r.text for r in without_repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()] == [text]
+
+
+def test_long_lines_are_compared_whole(spark):
+    words = [f"w{i}" for i in range(1200)]
+    start = " ".join(words)
+    edited = " ".join([*words[:9], "longer", *words[10:]])
+    swapped = " ".join([*words[:500], words[501], words[500], *words[502:]])
+    same_start = start + " " + " ".join(f"v{i}" for i in range(900))
+    periodic = "a b " * 4000 + "c"
+    rows = [start, edited, swapped, same_start, periodic, periodic.replace("a", "x", 1), "b a " * 4000 + "c", "word " * 20_000 + "end"]
+    left = without_repeated_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.n_removed for r in left] == [0, 1, 0, 0, 0, 1, 0, 0]
+    assert [r.text for r in left if not r.n_removed] == [rows[i] for i in (0, 2, 3, 4, 6, 7)]
