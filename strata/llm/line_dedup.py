@@ -8,9 +8,9 @@ enough and no pairs within a group arise.  Only DataFrame functions run on the
 executors.
 
 Lines of fewer than ``WORDS`` words, such as headings, repeat only equal ones,
-or are the variant of a longer one.  A word of up to ``WORD`` characters counts.  An edit leaves the larger part
-of a long line alone on one of its sides, so long lines whose first and last
-part no different line shares emit no keys.
+or are the variant of a longer one.  An edit leaves half of the other words
+alone on one of its sides, so long lines whose first and last words no
+different line shares emit no keys.
 """
 
 from __future__ import annotations
@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import if_small, let, row_key, texts, work_table
 
-#: A line may differ by one word of at most so many characters.
-WORD = 32
 #: Of two lines one word apart, the longer has so many words at least: a line
 #: shares four fifths of its words with what it repeats.
 WORDS = 5
-LONG = 4 * WORD
+#: Lines of fewer words are all compared.
+LONG = 20
 
 
 def lines(text: Column) -> Column:
@@ -36,19 +35,26 @@ def kept_text(text: Column, removed: Column) -> Column:
     return F.array_join(F.filter(lines(text), lambda x, i: ~F.array_contains(removed, i)), "\n")
 
 
+def n_words(body: Column) -> Column:
+    return F.length(body) - F.length(F.replace(body, F.lit(" "), F.lit(""))) + 1
+
+
 def edges(body: Column) -> Column:
-    """Hashes of the first and the last part of a long line.  A part is the
-    largest power of two that one edit surely leaves alone on one side; a
-    line near the next power has both, as an edit changes its length."""
+    """Hashes of the first and the last words of a long line.  Their number is
+    the largest power of two that one edit surely leaves alone on one side; it
+    follows from the longer of two lines, which may have one word more."""
+
+    def size(longer: Column) -> Column:
+        return F.pow(F.lit(2), F.floor(F.log2(F.floor(longer / 2)))).cast("int")
 
-    def size(length: Column) -> Column:
-        return F.pow(F.lit(2), F.floor(F.log2((length - WORD - 1) / 2))).cast("int")
+    def part(n: Column) -> Column:
+        return F.call_function("substring_index", body, F.lit(" "), n)
 
     def of(n: Column) -> Column:
-        both = F.array_distinct(F.array(size(n), size(n - WORD - 1)))
-        return F.flatten(F.transform(both, lambda k: F.array(F.xxhash64(F.left(body, k)), F.xxhash64(F.right(body, k), F.lit(1)))))
+        both = F.array_distinct(F.array(size(n), size(n + 1)))
+        return F.flatten(F.transform(both, lambda k: F.array(F.xxhash64(part(k)), F.xxhash64(part(-k), F.lit(1)))))
 
-    return let(F.length(body), of)
+    return let(n_words(body), of)
 
 
 def variants(lines_of: DataFrame) -> DataFrame:
@@ -68,7 +74,7 @@ def variants(lines_of: DataFrame) -> DataFrame:
     # In a row of its own, as a value beside the explode is computed for each word.
     whole = lines_of.select("line_id", total.alias("total"), F.concat(F.array(F.lit("")), all_gaps).alias("words"))
     each = whole.select("line_id", "total", F.posexplode("words").alias("gap", "word"))
-    return each.where(F.length("word") <= WORD).select("line_id", "gap", F.when(F.col("gap") == 0, F.col("total")).otherwise(wrapped(F.col("total") - weight(F.col("word")))).alias("variant"))
+    return each.select("line_id", "gap", F.when(F.col("gap") == 0, F.col("total")).otherwise(wrapped(F.col("total") - weight(F.col("word")))).alias("variant"))
 
 
 def ordered_rests(lines_of: DataFrame) -> DataFrame:
@@ -114,12 +120,12 @@ def repeated_lines(source: DataFrame) -> DataFrame:
     each = source.select("doc_id", "row_key", F.posexplode(lines(F.col("text"))).alias("line_no", "body"))
     each = each.withColumn("body", F.btrim("body", F.lit(" \t\r\n"))).where("body != ''")
     line = F.xxhash64("body").alias("line")
-    parts = work_table(each.where(F.length("body") >= LONG - WORD - 1).select(F.explode(edges(F.col("body"))).alias("edge"), line), "line-edges")
+    parts = work_table(each.where(n_words(F.col("body")) >= LONG - 1).select(F.explode(edges(F.col("body"))).alias("edge"), line), "line-edges")
     shared = parts.groupBy("edge").agg(F.count("*").alias("n"), (F.min("line") < F.max("line")).alias("varied")).where("n > 1")
     shared = work_table(shared.select("edge", "varied"), "shared-edges")
     wanted = work_table(parts.join(if_small(shared, 16), "edge").groupBy("line").agg(F.max("varied").alias("varied")), "lines-to-compare")
     # Short lines are all compared; of the long ones, those that share an edge.
-    varied = F.when(F.length("body") < LONG, F.lit(True)).otherwise(F.col("varied")).alias("varied")
+    varied = F.when(n_words(F.col("body")) < LONG, F.lit(True)).otherwise(F.col("varied")).alias("varied")
     placed = each.select("*", line).join(if_small(wanted, 16), "line", "left").select(F.struct("doc_id", "row_key", "line_no").alias("place"), "body", varied)
     placed = work_table(placed.where("varied IS NOT NULL"), "line-places")
     distinct = placed.groupBy("body", "varied").agg(F.min("place").alias("first")).orderBy("first")
@@ -134,8 +140,8 @@ def repeated_lines(source: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Remove every line that equals an earlier line or is within one word (of up
-    to 32 characters) of it, if the longer of both has five words or more.
+    """Remove every line that equals an earlier line or is within one word of
+    it, if the longer of both has five words or more.
     Earlier is a smaller id, or the same id and a smaller line number.
 
     All rows and columns stay; the text becomes what is left, and ``n_lines``

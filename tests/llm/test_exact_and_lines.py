@@ -2,9 +2,11 @@
 
 import hashlib
 
+from pyspark.sql import functions as F
+
 from strata.llm.exact_dedup import BASES, exact_duplicates, fingerprints, joined
 from strata.llm.hashing import byte_codes, powers
-from strata.llm.line_dedup import without_repeated_lines
+from strata.llm.line_dedup import LONG, edges, without_repeated_lines
 
 
 def test_joined_fingerprint_is_that_of_the_whole():
@@ -35,13 +37,12 @@ def test_exact_duplicates_of_odd_and_no_rows(odd_docs, no_docs):
 
 
 def near(a, b):
-    """At most one word of 32 characters added, removed or replaced, in lines of
+    """At most one word added, removed or replaced, in lines of
     which the longer has five words or more."""
     a, b = a.split(" "), b.split(" ")
     if len(a) > len(b):
         a, b = b, a
-    long = {w for w in a + b if len(w) > 32}
-    return a == b or len(b) >= 5 and not long & (set(a) ^ set(b)) and any(a[:i] == b[:i] and (a[i:] == b[i + 1 :] or a[i + 1 :] == b[i + 1 :] and len(a) == len(b)) for i in range(len(b)))
+    return a == b or len(b) >= 5 and any(a[:i] == b[:i] and (a[i:] == b[i + 1 :] or a[i + 1 :] == b[i + 1 :] and len(a) == len(b)) for i in range(len(b)))
 
 
 def test_repeated_lines(docs, corpus):
@@ -87,3 +88,21 @@ def test_long_lines_are_compared_whole(spark):
     left = without_repeated_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r.n_removed for r in left] == [0, 1, 0, 0, 0, 1, 0, 0]
     assert [r.text for r in left if not r.n_removed] == [rows[i] for i in (0, 2, 3, 4, 6, 7)]
+
+
+def test_the_differing_word_may_have_any_length(spark):
+    links = ["https://example.org/" + c * n for c, n in (("a", 60), ("b", 300))]
+    rest = " ".join(f"w{i}" for i in range(39))
+    rows = [f"Read more about it at {links[0]}", f"Read more about it at {links[1]}", f"{rest} {links[0]}", f"{links[1]} {rest}", f"{rest} {links[1]}", rest]
+    left = without_repeated_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.n_removed for r in left] == [0, 1, 0, 0, 1, 1]
+
+
+def test_edges_of_lines_one_word_apart(spark):
+    rows = []
+    for n in range(LONG, 140):
+        words = [f"w{i}" for i in range(n)]
+        for at in range(n):
+            rows += [(" ".join(words), " ".join([*words[:at], *new, *words[at + 1 :]])) for new in ([], ["new"])]
+    pairs = spark.createDataFrame(rows, "a string, b string")
+    assert pairs.where(~F.arrays_overlap(edges(F.col("a")), edges(F.col("b")))).count() == 0
