@@ -57,10 +57,12 @@ class Node:
 
 class Tree(HTMLParser):
     """A forgiving parser: open elements end with their parent, and a block
-    ends an open paragraph."""
+    ends an open paragraph.  Only made-up layouts are ``labelled``: other
+    pages use ``data-label`` for texts of their own."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, labelled: bool = False):
         super().__init__(convert_charrefs=True)
+        self.labelled = labelled
         self.root = self.at = Node("body", None)
         self.feed(html)
         self.close()
@@ -76,7 +78,7 @@ class Tree(HTMLParser):
             self.leave("head")
         named = dict(attrs)
         words = re.findall(r"[a-z]+", f"{tag} {named.get('class') or ''} {named.get('id') or ''} {named.get('role') or ''}".lower())
-        node = Node(tag, self.at, frozenset(GROUP[w] for w in words if w in GROUP), int(named["data-label"]) if "data-label" in named else None)
+        node = Node(tag, self.at, frozenset(GROUP[w] for w in words if w in GROUP), int(named["data-label"]) if self.labelled and "data-label" in named else None)
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
@@ -187,7 +189,7 @@ def page_model(pages: int = 500) -> Boosted:
     labelled element at or above it, and 0 wins."""
     rnd, rows, labels = random.Random(4), [], []
     for _ in range(pages):
-        nodes, kept = elements(Tree(page(rnd)).root), {}
+        nodes, kept = elements(Tree(page(rnd), labelled=True).root), {}
         for node in nodes:
             above = kept.get(id(node.parent), 1)
             kept[id(node)] = above if node.label is None else min(above, node.label)

@@ -17,7 +17,7 @@ def test_boosted_trees_learn_a_rule():
 def test_sections_of_unseen_layouts():
     model, rnd, right = page_model(), random.Random(99), []
     for _ in range(100):
-        nodes = elements(Tree(page(rnd)).root)
+        nodes = elements(Tree(page(rnd), labelled=True).root)
         kept = decoded(nodes, model.log_odds(features(nodes)))
         right += [(id(n) in kept) == bool(n.label) for n in nodes if n.label is not None]
     assert np.mean(right) > 0.97
@@ -32,3 +32,10 @@ def test_main_texts(spark):
     got = main_texts(spark.createDataFrame(rows, "page_id long, url string, html string, text long")).collect()
     text = "A title & more\n\nOne line.\n\nTwo <tags>, café."
     assert sorted((r.page_id or 0, r.text, r.n_chars) for r in got) == [(0, "", 0), (1, text, len(text)), (1, text, len(text)), (2, "", 0), (3, "Open ended, with words", 22)]
+
+
+def test_pages_with_data_labels_of_their_own(spark):
+    html = "<article><p>The prices of this winter, as they were seen.</p><table><tr><td{}>Ten coins, or more.</td><td{}>None.</td><td{}>Two.</td></tr></table></article>"
+    pages = [(1, "u", html.format(' data-label="Price"', ' data-label=""', " data-label")), (2, "u", html.format("", "", ""))]
+    got = main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert len(got) == 2 and got[0].text == got[1].text and "Ten coins" in got[0].text
