@@ -1,10 +1,12 @@
 """Document quality from random-indexing word vectors and a small network.
 
-Words are reduced to their shape, such as ``Aa,`` or ``a$``, and dealt to a
-fixed number of entries.  Each entry has a sparse random index vector; its
-word vector is the sum of the index vectors of its neighbours in the whole
-corpus.  A document is the mean of its words' vectors, and a network of two
-layers, fitted on labelled documents, turns it into a probability.
+Words, in lower case, are dealt to a fixed number of entries by their hash.
+Each entry has a sparse random index vector; its word vector is the sum of the
+index vectors of its neighbours in the whole corpus.  The shapes of words,
+such as ``Aa,`` or ``a$``, have entries and vectors of their own, which tell
+tables and stray symbols from prose.  A document is the mean of its words' and
+of its shapes' vectors, and a network of two layers, fitted on labelled
+documents, turns it into a probability.
 """
 
 from __future__ import annotations
@@ -19,9 +21,14 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import blocks, texts, utf8, work_table
 from strata.llm.hashing import RunHashes, byte_codes
+from strata.llm.words import word_hashes
 
-ENTRIES = 2048
+#: Entries of shapes, and after them those of words.
+SHAPES = 2048
+WORDS = 1 << 16
+ENTRIES = SHAPES + WORDS
 SIZE = 48
+COLUMNS = [f"sum_{i}" for i in range(SIZE)]
 #: At most so many labelled documents are fitted, chosen by a hash of their id.
 MOST_LABELLED = 20_000
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -34,7 +41,7 @@ def shape_codes() -> np.ndarray:
 
 
 def word_entries(body: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every word of a block its entry and its document's number.  Runs
+    """For the shape of every word of a block its entry and its document's number.  Runs
     of one kind of character count as one; a line end counts as a word, and
     a word that repeats the one before it has entry 0."""
     codes = shape_codes()[body]
@@ -50,56 +57,72 @@ def word_entries(body: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     place = np.r_[0, np.cumsum(kept | edge | lines)]
     hashes = RunHashes(codes[kept | edge | lines])
     bounds = np.r_[place[at], place[-1]]
-    entries = (hashes.of(bounds[:-1], bounds[1:]) % np.uint64(ENTRIES - 1)).astype(np.int64) + 1
+    entries = (hashes.of(bounds[:-1], bounds[1:]) % np.uint64(SHAPES - 1)).astype(np.int64) + 1
     doc = np.searchsorted(starts, at, "right") - 1
     exact = RunHashes(byte_codes(6)[body]).of(at, np.r_[at[1:], len(body)]) if len(at) else entries
     entries[1:][(exact[1:] == exact[:-1]) & (doc[1:] == doc[:-1])] = 0
     return entries, doc
 
 
+def entries_of(body: np.ndarray, starts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Entries and documents' numbers of the shapes, and of the words."""
+    hashes, _, _, bounds = word_hashes(body, starts, lower=True)
+    words = SHAPES + (hashes % np.uint64(WORDS)).astype(np.int64)
+    return [word_entries(body, starts), (words, np.repeat(np.arange(len(starts) - 1), np.diff(bounds)))]
+
+
 def index_vectors() -> np.ndarray:
     """Sparse vectors of -1, 0 and 1, the same in every task."""
     random = np.random.default_rng(11)
-    return random.choice([-1.0, 0.0, 1.0], (ENTRIES, SIZE), p=[0.1, 0.8, 0.1])
+    return random.choice(np.array([-1, 0, 1], np.float32), (ENTRIES, SIZE), p=[0.1, 0.8, 0.1])
 
 
 def _neighbour_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums, index = np.zeros((ENTRIES, SIZE)), index_vectors()
+    sums, index = np.zeros((SIZE, ENTRIES)), np.ascontiguousarray(index_vectors().T)
     for block in blocks(batches):
-        entries, doc = word_entries(*utf8(block.column("text")))
-        same = doc[1:] == doc[:-1]
-        pairs, n = np.unique((entries[:-1] * ENTRIES + entries[1:])[same], return_counts=True)
-        left, right = pairs // ENTRIES, pairs % ENTRIES
-        np.add.at(sums, left, index[right] * n[:, None])
-        np.add.at(sums, right, index[left] * n[:, None])
-    used = np.flatnonzero(np.abs(sums).sum(1))
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(list(sums[used]), pa.list_(pa.float64()))], ["entry", "sums"])
+        for entries, doc in entries_of(*utf8(block.column("text"))):
+            pairs, n = np.unique((entries[:-1] * ENTRIES + entries[1:])[doc[1:] == doc[:-1]], return_counts=True)
+            left, right = pairs // ENTRIES, pairs % ENTRIES
+            here, there, times = np.r_[left, right], np.r_[right, left], np.r_[n, n]
+            for total, values in zip(sums, index, strict=True):
+                total += np.bincount(here, values[there] * times, ENTRIES)
+    used = np.flatnonzero(np.abs(sums).sum(0))
+    yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used].astype(np.int64)) for total in sums)], ["entry", *COLUMNS])
+
+
+def unit(x: np.ndarray) -> np.ndarray:
+    return (x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
 def word_vectors(source: DataFrame) -> np.ndarray:
-    """One vector of length 1 per entry: its own index vector and the
-    direction of its neighbours' in all documents.  Tasks send their sums,
-    at most ENTRIES rows each, to be added up."""
-    sums = source.select("text").mapInArrow(_neighbour_sums, "entry long, sums array<double>")
-    added = sums.select("entry", F.posexplode("sums")).groupBy("entry", "pos").agg(F.sum("col").alias("total")).toPandas()
+    """One vector of length 1 per entry: the direction of its neighbours' index
+    vectors in all documents.  Tasks send their sums, at most ENTRIES rows
+    each, to be added up."""
+    sums = source.select("text").mapInArrow(_neighbour_sums, ", ".join(f"{c} long" for c in ("entry", *COLUMNS)))
+    added = sums.groupBy("entry").agg(*(F.sum(c).alias(c) for c in COLUMNS)).toArrow()
     out = np.zeros((ENTRIES, SIZE))
-    out[added["entry"].to_numpy(int), added["pos"].to_numpy(int)] = added["total"]
-    return np.hstack([x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9) for x in (out, index_vectors())])
+    out[added.column("entry").to_numpy()] = np.stack([added.column(c).to_numpy() for c in COLUMNS], 1)
+    return unit(out)
 
 
 def pooling(vectors: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Features of a document: the means of its shapes' and of its words'
+    vectors, each with the entries' own index vectors, and the share of
+    different shapes and the length."""
+
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both = np.hstack([vectors, unit(index_vectors())])
+        width = both.shape[1]
         for block in blocks(batches):
-            body, starts = utf8(block.column("text"))
-            entries, doc = word_entries(body, starts)
-            bounds = np.searchsorted(doc, np.arange(block.num_rows + 1))
-            means = np.zeros((block.num_rows, vectors.shape[1] + 2), np.float32)
-            for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-                if b > a:
-                    n = np.bincount(entries[a:b], minlength=ENTRIES)
-                    used = np.flatnonzero(n)
-                    means[i, :-2] = n[used] @ vectors[used] / (b - a)
-                    means[i, -2:] = len(used) / (b - a), np.log(b - a) / 10
+            means = np.zeros((block.num_rows, 2 * width + 2), np.float32)
+            for k, (entries, doc) in enumerate(entries_of(*utf8(block.column("text")))):
+                bounds = np.searchsorted(doc, np.arange(block.num_rows + 1))
+                for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+                    if b > a:
+                        used, n = np.unique(entries[a:b], return_counts=True)
+                        means[i, k * width : (k + 1) * width] = n.astype(np.float32) @ both[used] / (b - a)
+                        if k == 0:
+                            means[i, -2:] = len(used) / (b - a), np.log(b - a) / 10
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), block.column("row_key"), pa.array(list(means), pa.list_(pa.float32()))], ["doc_id", "row_key", "features"])
 
     return pool

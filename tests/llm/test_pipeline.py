@@ -1,6 +1,7 @@
 """The pipeline from documents to a mix, the mix itself and quality scores."""
 
 import os
+import random
 
 import pytest
 
@@ -54,3 +55,13 @@ def test_quality_without_labels_and_of_odd_rows(spark, folder, odd_docs, no_docs
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     assert {r.score for r in quality_scores(odd_docs, labels.where("false")).collect()} == {0.5}
     assert quality_scores(odd_docs, labels).count() == 5 and quality_scores(no_docs, labels).count() == 0
+
+
+def test_quality_tells_plain_words_apart(spark):
+    """Made-up texts of one form, good or bad by their words alone."""
+    rnd = random.Random(5)
+    words = ["river letter winter morning stone carried house green".split(), "casino pills offered winner bonus cheap clicks bets".split()]
+    rows = [(i, " ".join(f"The {' '.join(rnd.choices(words[i % 2], k=4))}." for _ in range(12)), 1 - i % 2) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    found = quality_scores(docs.drop("quality"), docs.drop("text")).where("held_out").join(docs, "doc_id").toPandas()
+    assert ((found.score >= 0.5) == found.quality).mean() > 0.95
