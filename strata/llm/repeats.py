@@ -3,7 +3,8 @@
 The steps are the same for strings of bytes and of words:
 
 1. every document is cut into stretches of windows that share a seed;
-2. seeds that occur once are dropped;
+2. seeds that occur once are dropped, and those with too much different text
+   around them for one shard are made longer, which deals it to several;
 3. of stretches that are equal throughout, the earliest and the latest stand
    for all, and their text goes to the shard of its seed;
 4. a function decides within each shard which windows repeat;
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.common import blocks, if_small, utf8, work_table
-from strata.llm.seeds import stretches
+from strata.llm.seeds import longer, stretches, with_longer_seeds
 
 #: Text decided at once; a shard holds all stretches of its seeds.
 SHARD_BYTES = 1 << 20
@@ -38,12 +39,18 @@ def runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def _placed(split: Split, length: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _placed(split: Split, length: int, seed: int, crowded: list[np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Stretches of all windows or, if there are ``crowded`` seeds of one size
+    after another, those of their windows with seeds of the next size."""
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             body, starts = utf8(block.column("text"))
             symbols, begin, end, bounds = split(body, starts)
-            x = stretches(symbols, bounds, length, seed)
+            x, size = stretches(symbols, bounds, length, seed), seed
+            for seeds in crowded:
+                chosen = np.isin(x["seed"], seeds)
+                x, size = with_longer_seeds(symbols, {k: v[chosen] for k, v in x.items()}, length, size), longer(length, size)
             doc, first, last = x["doc"], x["first"], x["last"]
             at = begin[first]
             columns = [x["seed"], x["span"], first - bounds[doc], at - starts[doc], end[last + length - 1] - at]
@@ -89,13 +96,38 @@ def _judged(judge: Judge) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return judged
 
 
+def shared_stretches(source: DataFrame, split: Split, length: int, seed: int) -> DataFrame:
+    """Stretches whose seed occurs more than once.  While the different text
+    around a seed is too much for a shard, its stretches get longer seeds; a
+    seed as long as a window has no different text around it."""
+    kind = source.schema["doc_id"].dataType.simpleString()
+    rows, size, crowded, done = source, seed, [], []
+    while True:
+        places = rows.mapInArrow(_placed(split, length, seed, crowded), f"doc_id {kind}, {PLACE}")
+        shared = work_table(places.groupBy("seed").agg(F.count("*").alias("n"), F.sum("size").alias("bytes")).where("n > 1").select("seed", "bytes"), "shared-seeds")
+        found = work_table(places.join(if_small(shared.select("seed"), 16), "seed"), "stretches")
+        large = shared.where(F.col("bytes") > SHARD_BYTES).select("seed")
+        if size == length or large.isEmpty():
+            break
+        kinds = found.join(if_small(large, 16), "seed").groupBy("seed", "span").agg((F.max("size") * F.least(F.count("*"), F.lit(2))).alias("bytes"))
+        large = work_table(kinds.groupBy("seed").agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") > SHARD_BYTES).select("seed"), "crowded-seeds")
+        seeds = large.toArrow().column("seed").to_numpy()
+        if not len(seeds):
+            break
+        crowded, size = [*crowded, seeds], longer(length, size)
+        done.append(found.join(F.broadcast(large), "seed", "left_anti"))
+        again = work_table(found.join(F.broadcast(large), "seed", "left_semi").select("row_key").distinct(), "crowded-rows")
+        rows = source.join(if_small(again, 32), "row_key", "left_semi").select(*source.columns)
+    for part in done:
+        found = found.unionByName(part)
+    return found
+
+
 def repeated_windows(source: DataFrame, split: Split, length: int, seed: int, judge: Judge) -> DataFrame:
     """``row_key, spans`` for each row of ``texts()`` with repeats: starts and
     ends, in symbols, of the covered parts (they may overlap)."""
     kind = source.schema["doc_id"].dataType.simpleString()
-    places = source.mapInArrow(_placed(split, length, seed), f"doc_id {kind}, {PLACE}")
-    shared = work_table(places.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "shared-seeds")
-    found = work_table(places.join(if_small(shared, 16), "seed"), "stretches")
+    found = shared_stretches(source, split, length, seed)
 
     place = F.struct("doc_id", "row_key", "at", "size")
     kinds = found.groupBy("seed", "span").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.count("*").alias("copies"))

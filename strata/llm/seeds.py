@@ -18,7 +18,7 @@ def stretches(symbols: np.ndarray, starts: np.ndarray, length: int, seed: int) -
     begin at ``starts`` (one more entry: the end).
 
     ``doc`` is the document's number, ``first`` and ``last`` the starts of the
-    first and last window in the block, ``seed`` and ``span`` hashes of the
+    first and last window in the block, ``at`` that of the seed, ``seed`` and ``span`` hashes of the
     seed and of all symbols from the first window's start to the last one's
     end, with the seed's place.
     """
@@ -27,7 +27,7 @@ def stretches(symbols: np.ndarray, starts: np.ndarray, length: int, seed: int) -
     width, n = length - seed + 1, len(symbols) - length + 1
     if n <= 0:
         none = np.zeros(0, np.int64)
-        return {"doc": none, "first": none, "last": none, "seed": none, "span": none}
+        return {"doc": none, "first": none, "last": none, "at": none, "seed": none, "span": none}
     bits = np.uint64(max(24, len(symbols).bit_length()))
     least = (seeds >> bits << bits) | np.arange(len(seeds), dtype=np.uint64)
     size = 1
@@ -44,6 +44,26 @@ def stretches(symbols: np.ndarray, starts: np.ndarray, length: int, seed: int) -
     last = np.r_[first[1:], n] - 1
     used = valid[first]
     first, last = first[used], last[used]
-    at = chosen[first]
+    return described(symbols, np.searchsorted(starts, first, "right") - 1, first, last, chosen[first], length, seed)
+
+
+def described(symbols: np.ndarray, doc: np.ndarray, first: np.ndarray, last: np.ndarray, at: np.ndarray, length: int, seed: int) -> dict[str, np.ndarray]:
+    seeds = RunHashes(symbols).of(at, at + seed)
     span = RunHashes(symbols, BASES[1]).of(first, last + length) + (at - first).astype(np.uint64) * np.uint64(BASES[0])
-    return {"doc": np.searchsorted(starts, first, "right") - 1, "first": first, "last": last, "seed": seeds[at].view(np.int64), "span": span.view(np.int64)}
+    return {"doc": doc, "first": first, "last": last, "at": at, "seed": seeds.view(np.int64), "span": span.view(np.int64)}
+
+
+def longer(length: int, seed: int) -> int:
+    """The next size of a seed: half of a window's other symbols are added."""
+    return seed + (length - seed + 1) // 2
+
+
+def with_longer_seeds(symbols: np.ndarray, x: dict[str, np.ndarray], length: int, seed: int) -> dict[str, np.ndarray]:
+    """The same windows with seeds of the next size.  Windows that reach far
+    enough to the left get the symbols before their seed, the others those
+    after it, so equal windows still have equal seeds at the same place."""
+    left = x["at"] - (longer(length, seed) - seed)
+    doc, at = np.r_[x["doc"], x["doc"]], np.r_[left, x["at"]]
+    first, last = np.r_[x["first"], np.maximum(x["first"], left + 1)], np.r_[np.minimum(x["last"], left), x["last"]]
+    some = first <= last
+    return described(symbols, doc[some], first[some], last[some], at[some], length, longer(length, seed))

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from strata.llm import repeats, substring_dedup, suffix_dedup
 from strata.llm.substring_dedup import without_repeated_passages
 from strata.llm.suffix_arrays import repeated_starts, suffix_array
 from strata.llm.suffix_dedup import without_repeated_strings
@@ -87,3 +88,29 @@ def test_odd_and_no_rows(odd_docs, no_docs):
     assert sorted(removed(r) for r in without_repeated_strings(odd_docs).collect()) == [0, 0, 229, 229, 229]
     assert sorted(r.n_removed for r in without_repeated_passages(odd_docs).collect()) == [0, 0, 0, 60, 60]
     assert without_repeated_strings(no_docs).count() == without_repeated_passages(no_docs).count() == 0
+
+
+def test_a_passage_in_many_surroundings_is_dealt_to_several_shards(spark, monkeypatch):
+    rnd, most = random.Random(3), 1 << 14
+    some = [" ".join(f"w{rnd.randrange(10**6)}" for _ in range(12)) for _ in range(40)]
+    rows = []
+    for i in range(500):
+        before, after = (rnd.choice(some) if rnd.random() < 0.2 else " ".join(f"w{rnd.randrange(10**6)}" for _ in range(40)) for _ in range(2))
+        rows.append((i, f"{before} one very common passage of nine words in all {after}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def small(judge):
+        def judged(bodies, *more):
+            assert sum(map(len, bodies)) < 3 * most
+            return judge(bodies, *more)
+
+        return judged
+
+    monkeypatch.setattr(repeats, "SHARD_BYTES", most)
+    monkeypatch.setattr(suffix_dedup, "repeated_starts", small(repeated_starts))
+    monkeypatch.setattr(substring_dedup, "passages", small(substring_dedup.passages))
+    got = [(r.doc_id, r.n_bytes, removed(r), bytes(r.kept)) for r in without_repeated_strings(docs, length=100).collect()]
+    want = without_bytes([(i, t.encode()) for i, t in rows], 100)
+    assert sorted(got) == want and sum(x[2] > 0 for x in want) > 10
+    got, want = sorted(tuple(r) for r in without_repeated_passages(docs).collect()), without_words(rows, 13)
+    assert got == want and sum(x[2] > 0 for x in want) > 10
