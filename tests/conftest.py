@@ -1,28 +1,16 @@
-"""Shared fixtures: one local Spark session, table folders and DuckDB views.
-
-The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
-"""
+"""Shared fixtures: one local Spark session and scratch folders."""
 
 from __future__ import annotations
 
-import glob
 import os
 import sys
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def table_dir(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (
@@ -45,11 +33,3 @@ def spark():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="strata-test-")
-
-
-def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for f in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
-        name = os.path.basename(f)[: -len(".parquet")]
-        con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{f}'")
-    return con

@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from conftest import table_dir
+from datatables import table_dir
 
 from strata.plans import analytics, gold, pages, quality, silver
 

@@ -94,7 +94,7 @@ def test_late_rows(spark):
 
 
 def test_approx_distinct_per_column_bounds_on_landed_tables(spark):
-    from conftest import table_dir
+    from datatables import table_dir
 
     from strata.plans.quality import approx_distinct_per_column, column_profile
 
@@ -112,7 +112,7 @@ def test_approx_distinct_per_column_bounds_on_landed_tables(spark):
 
 
 def test_top_recipients_bounds_on_landed_plans(spark):
-    from conftest import duck_views, table_dir
+    from datatables import duck_views, table_dir
 
     from strata.plans.analytics import approx_top_recipients
 

@@ -7,7 +7,7 @@ import random
 import shutil
 
 from compare import diff, rows_of_spark
-from conftest import table_dir
+from datatables import table_dir
 
 from strata.operators.history import latest_status
 from strata.plans.analytics import merge_loads

@@ -91,7 +91,7 @@ def test_integrity_finds_orphans(spark, scratch):
 
 
 def test_fixpoint_keeps_what_publish_keeps(spark):
-    from conftest import table_dir
+    from datatables import table_dir
 
     from strata.plans import gold
 
