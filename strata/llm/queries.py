@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, exact_dedup, html_text, line_dedup, mixing, near_dedup, quality, substring_dedup, suffix_dedup, url_filter
+from strata.llm import byte_pairs, decontaminate, exact_dedup, html_text, line_dedup, mixing, near_dedup, quality, substring_dedup, suffix_dedup, url_filter
 from strata.session import table_path
 
 #: Path rules of the crawl: Spanish and French sections are left to others.
@@ -19,6 +21,9 @@ URL_RULES = (
 #: Names whose domains are listed under every ending that the crawl has seen.
 LISTED_NAMES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
 
+#: Rank file of the tokenizer, in the folder TOKENIZER_DIR.
+RANKS = "byte_bpe_multi_50k.tiktoken"
+
 #: How far each group keeps its present share of tokens: 1 fully, 0 not.
 MIX_POWERS = {"source": 0.7, "lang": 0.7, "topic": 0.9}
 
@@ -86,3 +91,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share most of their three-word shingles."""
     return near_dedup.near_duplicates(table(spark, folder, "documents"), shingle=3, percent=85).drop("row_key")
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the bytes they stand for."""
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
+    both = byte_pairs.decoded(byte_pairs.encoded(table(spark, folder, "documents"), ranks), ranks)
+    return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
