@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import byte_pairs, decontaminate, exact_dedup, html_text, line_dedup, mixing, near_dedup, quality, substring_dedup, suffix_dedup, url_filter
+from strata.llm import byte_pairs, collocations, decontaminate, exact_dedup, html_text, line_dedup, mixing, near_dedup, quality, substring_dedup, suffix_dedup, url_filter
 from strata.session import table_path
 
 #: Path rules of the crawl: Spanish and French sections are left to others.
@@ -98,3 +98,8 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
     both = byte_pairs.decoded(byte_pairs.encoded(table(spark, folder, "documents"), ranks), ranks)
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, folder, "documents"))
