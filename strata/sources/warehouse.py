@@ -2,8 +2,11 @@
 
 A warehouse is a folder ``<root>/<layer>/<table>`` of Parquet datasets.
 
-* ``overwrite``: replaces a table's rows and schema (Silver and Gold).  The
-  written row count is observed during the write, with no second scan.
+* ``overwrite``: replaces a table's rows and schema (Silver and Gold).  Each
+  write goes to a new version folder, which counts once it has committed, so
+  readers keep the last whole version while the next is written and when its
+  write fails, and past versions stay readable.  The written row count is
+  observed during the write, with no second scan.
 * landed tables (Bronze) are appended load by load.  Each load is one
   partition folder ``__load=<run_id>`` written with dynamic partition
   overwrite, so rewriting a load replaces exactly that load; a load belongs
@@ -12,9 +15,10 @@ A warehouse is a folder ``<root>/<layer>/<table>`` of Parquet datasets.
 * the raw page archive is appended by ``run_date`` and ``endpoint`` and skips
   pages already archived.
 
-Parquet has no transactional replace: a failure in the middle of an
-overwrite can leave a table empty until the job is rerun.  Never overwrite a
-table the same job reads.
+With ``database`` set, every table can also be read by name: each layer is a
+database ``<database>_<layer>`` of the session's catalog, and a table's entry
+is switched to its new version in one step at the end of a write.  One job at
+a time writes a layer.
 """
 
 from __future__ import annotations
@@ -28,12 +32,14 @@ from pyspark.sql.types import (
     BooleanType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
     TimestampType,
 )
 
+from strata.functions.names import quote
 from strata.operators.joins import keyed_join
 from strata.sources.tables import list_children, path_exists
 
@@ -50,9 +56,14 @@ LOAD_LOG_SCHEMA = StructType(
         StructField("fingerprint", LongType(), True),
         StructField("written", BooleanType(), True),
         StructField("logged_at", TimestampType(), True),
+        # The column that holds each record key of the load.
+        StructField("columns", MapType(StringType(), StringType()), True),
     ]
 )
 
+#: Log entries read one by one before they are written together.
+LOG_ENTRIES = 64
+
 
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> int:
     """Write ``df`` as Parquet and return the number of rows written, counted
@@ -95,52 +106,94 @@ def archive_pages(spark: SparkSession, pages: DataFrame, archive: str) -> None:
 class Warehouse:
     """A folder of layered tables.  Whole tables (Silver, Gold) are stored
     in ``fmt`` (Parquet by default; ``delta`` when the Delta Lake package is
-    on the classpath, with the schema replaced on overwrite)."""
+    on the classpath, which keeps versions of its own)."""
 
     spark: SparkSession
     root: str
     fmt: str = "parquet"
+    database: str | None = None
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
+    # Tables by name ---------------------------------------------------------
+
+    def name(self, layer: str, table: str) -> str:
+        return f"{quote(f'{self.database}_{layer}')}.{quote(table)}"
+
+    def listed(self, layer: str) -> list[str]:
+        """Tables of a layer that the catalog lists."""
+        if not self.spark.catalog.databaseExists(f"{self.database}_{layer}"):
+            return []
+        return sorted(t.name for t in self.spark.catalog.listTables(f"{self.database}_{layer}") if not t.isTemporary)
+
+    def _enter(self, layer: str, table: str, query: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(f'{self.database}_{layer}')}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, table)} AS {query}")
+
+    def keep_listed(self, layer: str, tables: list[str]) -> None:
+        """Take all other tables of a layer out of the catalog; their files stay."""
+        for table in set(self.listed(layer)) - set(tables):
+            self.spark.sql(f"DROP VIEW {self.name(layer, table)}")
+
+    def enter_landed(self, layer: str = "bronze") -> None:
+        """Bring the catalog's landed tables up to their recorded loads."""
+        loads = self.landed_runs(layer)
+        for table, runs in loads.items():
+            names = ", ".join(quote(c) for c in self.read_landed(table, layer, runs).columns if c != LOAD_PARTITION)
+            source = f"parquet.{quote(self.path(layer, table))} WITH ('mergeSchema' = 'true')"
+            self._enter(layer, table, f"SELECT {names} FROM {source} WHERE {LOAD_PARTITION} IN ({', '.join(map(str, runs))})")
+        self.keep_listed(layer, list(loads))
+
     # Whole-table layers (Silver, Gold) -----------------------------------
 
-    def has(self, layer: str, table: str) -> bool:
-        marker = "_delta_log" if self.fmt == "delta" else "_SUCCESS"
-        return path_exists(self.spark, f"{self.path(layer, table)}/{marker}")
+    def versions(self, layer: str, table: str) -> list[str]:
+        """The whole versions of a table, oldest first."""
+        base = self.path(layer, table)
+        found = sorted(v for v in list_children(self.spark, base) if v.startswith("version-"))
+        return [v for v in found if path_exists(self.spark, f"{base}/{v}/_SUCCESS")]
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.format(self.fmt).load(self.path(layer, table))
+    def has(self, layer: str, table: str) -> bool:
+        if self.fmt == "delta":
+            return path_exists(self.spark, f"{self.path(layer, table)}/_delta_log")
+        return bool(self.versions(layer, table))
+
+    def read(self, layer: str, table: str, version: str | None = None) -> DataFrame:
+        """The table's latest version, or the one named."""
+        if self.fmt == "delta":
+            return self.spark.read.format(self.fmt).load(self.path(layer, table))
+        if self.database and version is None:
+            return self.spark.table(self.name(layer, table))
+        version = version or (self.versions(layer, table) or [None])[-1]
+        if version is None:
+            raise FileNotFoundError(f"{layer} table {table} has no whole version")
+        return self.spark.read.parquet(f"{self.path(layer, table)}/{version}")
 
     def tables(self, layer: str) -> list[str]:
+        if self.database:
+            return self.listed(layer)
         return sorted(t for t in list_children(self.spark, f"{self.root}/{layer}") if self.has(layer, t))
 
     def overwrite_observed(self, df: DataFrame, layer: str, table: str, metrics: list) -> dict:
         """Replace a table's rows and schema, computing ``metrics`` (named
         aggregate columns) on the rows as they are written; returns them with
-        ``__rows``, the rows written."""
+        ``__rows``, the rows written, and ``__version``."""
         obs = Observation()
-        observed = df.observe(obs, F.count(F.lit(1)).alias("__rows"), *metrics)
-        writer = observed.write.format(self.fmt).mode("overwrite")
-        if self.fmt != "parquet":
-            writer = writer.option("overwriteSchema", "true")
-        writer.save(self.path(layer, table))
-        return dict(obs.get)
+        writer = df.observe(obs, F.count(F.lit(1)).alias("__rows"), *metrics).write.format(self.fmt)
+        if self.fmt == "delta":
+            writer.mode("overwrite").option("overwriteSchema", "true").save(self.path(layer, table))
+            return dict(obs.get)
+        begun = [v for v in list_children(self.spark, self.path(layer, table)) if v.startswith("version-")]
+        number = max((int(v.split("-")[1]) for v in begun), default=0) + 1
+        version = f"version-{number:010d}-{uuid.uuid4().hex[:8]}"
+        writer.save(f"{self.path(layer, table)}/{version}")
+        if self.database:
+            self._enter(layer, table, f"SELECT * FROM parquet.{quote(f'{self.path(layer, table)}/{version}')}")
+        return {**obs.get, "__version": version}
 
     def overwrite(self, df: DataFrame, layer: str, table: str) -> int:
         """Replace a table's rows and schema; returns the rows written."""
-        if self.fmt == "parquet":
-            return write_counted(df, self.path(layer, table))
-        obs = Observation()
-        (
-            df.observe(obs, F.count(F.lit(1)).alias("rows"))
-            .write.format(self.fmt)
-            .mode("overwrite")
-            .option("overwriteSchema", "true")
-            .save(self.path(layer, table))
-        )
-        return int(obs.get["rows"])
+        return int(self.overwrite_observed(df, layer, table, [])["__rows"])
 
     # Landed tables (Bronze) ---------------------------------------------
 
@@ -160,10 +213,21 @@ class Warehouse:
         """Loads whose latest entry says they are in their table."""
         return self.load_log(layer).where(F.col("written"))
 
-    def _log_entries(self, layer: str) -> DataFrame:
+    def _log_part(self, layer: str) -> str:
+        """The newest part of the log.  It starts with all that was known
+        before, so older parts need not be read."""
         path = self._log_path(layer)
-        entries = [f"{path}/{e}" for e in list_children(self.spark, path) if not e.startswith(("_", "."))]
-        done = [e for e in entries if path_exists(self.spark, f"{e}/_SUCCESS")]
+        for part in sorted((p for p in list_children(self.spark, path) if p.startswith("part-")), reverse=True):
+            if path_exists(self.spark, f"{path}/{part}/known/_SUCCESS"):
+                return f"{path}/{part}"
+        return f"{path}/part-{0:010d}"
+
+    def _log_folders(self, layer: str) -> list[str]:
+        part = self._log_part(layer)
+        return [f"{part}/{e}" for e in list_children(self.spark, part) if path_exists(self.spark, f"{part}/{e}/_SUCCESS")]
+
+    def _log_entries(self, layer: str) -> DataFrame:
+        done = self._log_folders(layer)
         if not done:
             return self.spark.createDataFrame([], LOAD_LOG_SCHEMA)
         return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(*done)
@@ -174,8 +238,16 @@ class Warehouse:
         once its write has committed."""
         if entries is None:
             return
-        entry = f"{self._log_path(layer)}/{uuid.uuid4().hex}"
-        entries.select(*[f.name for f in LOAD_LOG_SCHEMA.fields]).coalesce(1).write.mode("overwrite").parquet(entry)
+        entry = f"{self._log_part(layer)}/{uuid.uuid4().hex}"
+        entries.select(*[f.name for f in LOAD_LOG_SCHEMA.fields]).coalesce(1).write.parquet(entry)
+
+    def compact_log(self, layer: str = "bronze") -> None:
+        """Start a new part of the log with the latest entry of every load
+        once the present part has many, so that reading it stays quick."""
+        if len(self._log_folders(layer)) > LOG_ENTRIES:
+            number = int(self._log_part(layer).rsplit("-", 1)[1]) + 1
+            known = f"{self._log_path(layer)}/part-{number:010d}/known"
+            self.load_log(layer).coalesce(1).write.mode("overwrite").parquet(known)
 
     def write_loads(self, df: DataFrame, layer: str, table: str, load_column: str = "run_id") -> int:
         """Write the loads in ``df`` (one per value of ``load_column``) into the
