@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
+from strata.functions.names import normalize_name
 from strata.operators.joins import sized
 from strata.operators.subset import (
     DEFAULT_ALLOW_LIST,
@@ -155,17 +156,27 @@ def publish_from_landed(
 ) -> tuple[DataFrame, Warehouse]:
     """Type the landed tables into Silver, then publish Gold from Silver."""
     wh = Warehouse(spark, fresh_location(spark, "warehouse"))
-    _, typed = refine_all(spark, read_tables(spark, base_dir), wh)
-    return _status_frame(spark, publish_typed(spark, typed, wh, allow_list)), wh
+    landed = read_tables(spark, base_dir)
+    _, typed = refine_all(spark, landed, wh)
+    return _status_frame(spark, publish_typed(spark, typed, wh, allow_list, landed)), wh
 
 
 def publish_typed(
-    spark: SparkSession, typed: DataFrame, warehouse: Warehouse, allow_list: Iterable[str] = DEFAULT_ALLOW_LIST
+    spark: SparkSession,
+    typed: DataFrame,
+    warehouse: Warehouse,
+    allow_list: Iterable[str] = DEFAULT_ALLOW_LIST,
+    landed: dict[str, DataFrame] | None = None,
 ) -> list[tuple]:
-    """Publish Gold from the Silver tables of a run, given its table status."""
-    failed = [r.table_name for r in typed.collect() if r.status not in ("written", "skipped_empty")]
-    silver = {t: warehouse.read("silver", t) for t in warehouse.tables("silver") if t not in failed}
-    return publish(spark, silver, warehouse, allow_list, failed=failed)
+    """Publish Gold from the Silver tables that a run wrote, given its table
+    status.  Silver skips ``landed`` tables without rows; Gold has them empty,
+    whatever an earlier run left in Silver."""
+    status = {r.table_name: r.status for r in typed.collect()}
+    silver = {t: warehouse.read("silver", t) for t, st in status.items() if st == "written"}
+    for t, st in status.items():
+        if st == "skipped_empty" and t in (landed or {}):
+            silver[t] = landed[t].toDF(*map(normalize_name, landed[t].columns)).limit(0)
+    return publish(spark, silver, warehouse, allow_list, failed=[t for t, st in status.items() if st not in ("written", "skipped_empty")])
 
 
 def gold_publish(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -212,7 +223,7 @@ def _children_report(
     """Publish ``targets`` (and their ancestors) and report the targets.
 
     With ``empty_keys`` set, a target whose parent kept no key gets that
-    status instead of an empty table."""
+    status, whether or not the target exists."""
     results, wh, tables = _landed_publish(spark, base_dir, targets)
     by = edges_by_table()
     found = {r[0]: r for r in results}
@@ -220,7 +231,7 @@ def _children_report(
     for t in targets:
         _, _, _, st, rows = found[t]
         parent = by[t].parent
-        if empty_keys and st == WRITTEN:
+        if empty_keys and found[parent][3] == WRITTEN:
             keys = key_set(wh.read("gold", parent), by[t].parent_key)
             if keys.isEmpty():
                 st, rows = empty_keys, None

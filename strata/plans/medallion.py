@@ -2,12 +2,15 @@
 
 Each layer reads only what the previous layer wrote: the raw archive is
 written before any parsing, Bronze lands from the archive, Silver types the
-landed tables, and Gold publishes from the typed tables.
+landed tables, and Gold publishes from the typed tables.  In a warehouse with
+a database, each layer reads the one before by table name, and the catalog
+lists the tables of the latest run only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,16 +51,43 @@ def run_layers(
     log = warehouse.written_loads("bronze").groupBy("table_name").agg(F.sum("rows").alias("rows")).collect()
     report = [("bronze", r.table_name, "written", int(r.rows)) for r in sorted(log, key=lambda r: r.table_name)]
 
-    bronze = landed_tables(warehouse)
+    if warehouse.database:
+        warehouse.enter_landed("bronze")
+        bronze = {t: warehouse.read("bronze", t) for t in warehouse.tables("bronze")}
+    else:
+        bronze = landed_tables(warehouse)
     _, silver_status = refine_all(spark, bronze, warehouse)
     for r in sorted(silver_status.collect(), key=lambda r: r.table_name):
         report.append(("silver", r.table_name, "written" if r.written else r.status, r.rows))
 
-    for table, _parent, _hop, status, rows in publish_typed(spark, silver_status, warehouse, allow_list):
+    for table, _parent, _hop, status, rows in publish_typed(spark, silver_status, warehouse, allow_list, bronze):
         report.append(("gold", table, status, rows if status == "written" else None))
+    if warehouse.database:
+        for layer in ("silver", "gold"):
+            warehouse.keep_listed(layer, [t for own, t, status, _ in report if own == layer and status == "written"])
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
+def listed_tables(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Every table the catalog lists: its layer, columns and rows, read by name."""
+    names = [(layer, t) for layer in ("bronze", "silver", "gold") for t in warehouse.listed(layer)]
+    tables = {n: spark.table(warehouse.name(*n)) for n in names}
+    found = spark.createDataFrame([(*n, len(df.columns)) for n, df in tables.items()], "layer string, table_name string, columns int")
+    counts = [df.select(F.lit(layer).alias("layer"), F.lit(t).alias("table_name")) for (layer, t), df in tables.items()]
+    if not counts:
+        return found.withColumn("rows", F.lit(0).cast("long"))
+    rows = reduce(DataFrame.union, counts).groupBy("layer", "table_name").agg(F.count("*").alias("rows"))
+    return found.join(rows, ["layer", "table_name"], "left").withColumn("rows", F.coalesce("rows", F.lit(0).cast("long")))
+
+
+def catalog_publish(spark: SparkSession, base_dir: str, database: str = "transfers") -> DataFrame:
+    """All three layers, with every table registered by name in the databases
+    ``transfers_bronze``, ``transfers_silver`` and ``transfers_gold``."""
+    wh = Warehouse(spark, fresh_location(spark, "warehouse"), database=database)
+    run_layers(spark, read_pages(spark, base_dir), wh)
+    return listed_tables(spark, wh)
+
+
 def medallion_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
     """All three layers from the page table of ``base_dir`` into a fresh
     warehouse."""
@@ -70,7 +100,7 @@ def medallion_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:
 # Gold follows the declared graph on the records' own key values.
 
 
-def _medallion_sql() -> str:
+def _medallion_sql() -> tuple[str, str]:
     from strata.plans.bronze import BRONZE_STATUS_SQL
     from strata.plans.gold import ALLOW_LIST_SQL, int_key_sql
     from strata.plans.graph import GOLD_GRAPH, in_publish_order
@@ -117,7 +147,16 @@ def _medallion_sql() -> str:
             f"SELECT 'gold', '{t}', (SELECT s FROM ok_{t}),"
             f" CASE WHEN (SELECT s FROM ok_{t}) = 'written' THEN (SELECT count(*) FROM g_{t}) END"
         )
-    return "".join(parts) + "\n" + "\nUNION ALL\n".join(selects) + "\n"
+    return "".join(parts) + "\n", "\nUNION ALL\n".join(selects) + "\n"
 
 
-MEDALLION_END_TO_END_SQL = _medallion_sql()
+_LAYERS, _REPORT = _medallion_sql()
+MEDALLION_END_TO_END_SQL = _LAYERS + _REPORT
+
+# The written tables as the catalog lists them, with a column for each key.
+CATALOG_PUBLISH_SQL = _LAYERS + f""", report AS ({_REPORT}), columns AS (
+  SELECT endpoint, count(DISTINCT k) AS keys FROM (SELECT endpoint, unnest(json_keys(rec)) AS k FROM recs) GROUP BY endpoint
+)
+SELECT layer, table_name, (keys + 1)::INTEGER AS columns, rows
+FROM report JOIN columns ON endpoint = table_name WHERE status = 'written'
+"""
