@@ -103,6 +103,12 @@ def to_inferred(c: Column | str, data_type: str) -> Column:
     return c
 
 
+def to_declared(c: Column | str, data_type: str) -> Column:
+    """Cast landed text to a type that was declared for its column.  Times are
+    ISO instants; text of any other shape is NULL."""
+    return to_iso_instant(c) if data_type == "timestamp" else to_inferred(c, data_type)
+
+
 def int_key(c: Column | str, data_type: DataType | None = None) -> Column:
     """The integer a key column denotes, for matching keys across tables
     whatever type each side was given: text goes through :func:`to_bigint`,

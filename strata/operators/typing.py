@@ -44,6 +44,7 @@ class ColumnFacts:
     data_type: str
     nonnull_after: int
     lost_example: str | None
+    declared: bool = False
 
 
 def text_columns(df: DataFrame) -> list[str]:
@@ -68,6 +69,10 @@ def _rule_exprs(c: str, i: int, signed: bool) -> list[Column]:
     return out
 
 
+def _cast(c: Column, data_type: str, declared: bool) -> Column:
+    return C.to_declared(c, data_type) if declared else C.to_inferred(c, data_type)
+
+
 def column_facts(
     df: DataFrame,
     table_name: str,
@@ -123,7 +128,7 @@ def column_facts(
     for i, (_, data_type) in chosen.items():
         if data_type != "string" and with_casts:
             col = F.col(quote(names[i]))
-            cast = C.to_inferred(col, data_type)
+            cast = _cast(col, data_type, names[i] in (types or {}))
             cast_exprs.append(F.count(cast).alias(f"k{i}"))
             cast_exprs.append(F.min(F.when(col.isNotNull() & cast.isNull(), col)).alias(f"e{i}"))
     casts = df.agg(*cast_exprs).collect()[0].asDict() if cast_exprs else {}
@@ -147,7 +152,9 @@ def column_facts(
         else:
             after, example = int(casts[f"k{i}"]), casts[f"e{i}"]
         facts.append(
-            ColumnFacts(table_name, i + 1, c, normalize_name(c), True, rows, nonnull, rule, data_type, after, example)
+            ColumnFacts(
+                table_name, i + 1, c, normalize_name(c), True, rows, nonnull, rule, data_type, after, example, c in (types or {})
+            )
         )
     return facts
 
@@ -167,6 +174,6 @@ def typed_select(df: DataFrame, facts: list[ColumnFacts]) -> DataFrame:
     cols = []
     for f in facts:
         src = F.col(quote(f.source_name))
-        expr = C.to_inferred(src, f.data_type) if f.is_text and f.data_type != "string" else src
+        expr = _cast(src, f.data_type, f.declared) if f.is_text and f.data_type != "string" else src
         cols.append(expr.alias(f.column_name))
     return df.select(*cols)

@@ -129,6 +129,31 @@ def silver_refine(spark: SparkSession, base_dir: str) -> DataFrame:
     return report
 
 
+#: Columns whose type must not change because of a few odd values.
+DECLARED_TYPES = {
+    "plano_acao": {"valor_total_plano_acao": C.MONEY_TYPE, "data_inicio_vigencia_plano_acao": "date"},
+    "plano_acao_meta": {"valor_meta": C.MONEY_TYPE, "qtd_meta": "bigint"},
+    "plano_acao_historico": {"data_hora_historico": "timestamp"},
+    "relatorio_gestao": {"valor_executado_relatorio": C.MONEY_TYPE},
+    "relatorio_gestao_analise": {"data_analise": "date"},
+    "programa": {"valor_disponivel_programa": C.MONEY_TYPE},
+    "programa_beneficiario": {"valor_beneficiario_programa": C.MONEY_TYPE},
+}
+
+
+def silver_declared_types(
+    spark: SparkSession, base_dir: str, types: Mapping[str, Mapping[str, str]] = DECLARED_TYPES
+) -> DataFrame:
+    """Type every landed table of ``base_dir``, with declared types for some
+    columns, and report each column like :func:`silver_refine`, with
+    ``declared``.  Text that a declared type can't hold becomes NULL."""
+    wh = Warehouse(spark, fresh_location(spark, "warehouse"))
+    report, _ = refine_all(spark, read_tables(spark, base_dir), wh, types=types)
+    names = [f"{t}.{c}" for t, own in types.items() for c in own]
+    declared = F.concat_ws(".", "table_name", "source_name").isin(names)
+    return report.select(*report.columns[:5], declared.alias("declared"), *report.columns[5:])
+
+
 def silver_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refine after a run that stopped part way: a first run types only the
     first tables, the rerun types all of them, overwriting whole tables.
@@ -238,6 +263,7 @@ __all__ = [
     "refine_table",
     "refine_all",
     "silver_refine",
+    "silver_declared_types",
     "silver_restart",
     "normalize_columns",
     "column_name_collisions",
@@ -383,3 +409,22 @@ CAST_TIMESTAMP_ISO_VALUES_SQL = f"""
 SELECT DISTINCT data_hora_historico AS raw, {ISO_INSTANT_SQL.format(c='data_hora_historico')} AS value
 FROM plano_acao_historico WHERE data_hora_historico IS NOT NULL
 """
+
+_DECLARED_SQL = ", ".join(f"('{t}', '{c}', '{kind}')" for t, own in DECLARED_TYPES.items() for c, kind in own.items())
+
+# What the inferred types give, but for the declared columns.
+SILVER_DECLARED_TYPES_SQL = f"""
+WITH inferred AS ({SILVER_REFINE_SQL}), declared(table_name, source_name, data_type) AS (VALUES {_DECLARED_SQL}),
+cells AS ({_text_cells_sql()}), kept AS (
+  SELECT c.table_name, c.column_name AS source_name, count(CASE d.data_type
+    WHEN 'bigint' THEN CASE WHEN regexp_full_match(v, {_INT_TEXT}) THEN TRY_CAST(trim(v) AS BIGINT)::VARCHAR END
+    WHEN 'date' THEN CASE WHEN regexp_full_match(v, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(v AS DATE)::VARCHAR END
+    WHEN 'timestamp' THEN ({ISO_INSTANT_SQL.format(c='v')})::VARCHAR
+    ELSE CASE WHEN regexp_full_match(replace(v, ',', '.'), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+              THEN TRY_CAST(replace(v, ',', '.') AS DECIMAL(30,2))::VARCHAR END END) AS n
+  FROM cells c JOIN declared d ON d.table_name = c.table_name AND d.source_name = c.column_name GROUP BY ALL
+)
+SELECT i.table_name, i.position, i.source_name, i.column_name, coalesce(d.data_type, i.data_type) AS data_type,
+       d.data_type IS NOT NULL AS declared, i.rows, i.nonnull_before, coalesce(k.n, i.nonnull_after) AS nonnull_after
+FROM inferred i LEFT JOIN declared d USING (table_name, source_name) LEFT JOIN kept k USING (table_name, source_name)
+"""

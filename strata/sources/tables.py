@@ -61,6 +61,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame | Non
     return spark.read.parquet(path)
 
 
+def need_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of a table folder; an error when it is absent."""
+    df = read_table(spark, base_dir, name)
+    if df is None:
+        raise FileNotFoundError(f"{name} is not among the tables of {base_dir}")
+    return df
+
+
 def read_tables(
     spark: SparkSession, base_dir: str, names: tuple[str, ...] | list[str] = LANDED_TABLES
 ) -> dict[str, DataFrame]:
