@@ -99,10 +99,14 @@ def word_vectors(source: DataFrame) -> np.ndarray:
     vectors in all documents.  Tasks send their sums, at most ENTRIES rows
     each, to be added up."""
     sums = source.select("text").mapInArrow(_neighbour_sums, ", ".join(f"{c} long" for c in ("entry", *COLUMNS)))
-    added = sums.groupBy("entry").agg(*(F.sum(c).alias(c) for c in COLUMNS)).toArrow()
-    out = np.zeros((ENTRIES, SIZE))
-    out[added.column("entry").to_numpy()] = np.stack([added.column(c).to_numpy() for c in COLUMNS], 1)
-    return unit(out)
+    added = sums.groupBy("entry").agg(*(F.sum(c).cast("double").alias(c) for c in COLUMNS))
+    # Small numbers leave the executors: each vector already has length 1.
+    length = F.greatest(F.sqrt(sum(F.col(c) * F.col(c) for c in COLUMNS)), F.lit(1e-9))
+    added = added.select("entry", *((F.col(c) / length).cast("float").alias(c) for c in COLUMNS)).toArrow()
+    out, entries = np.zeros((ENTRIES, SIZE), np.float32), added.column("entry").to_numpy()
+    for i, c in enumerate(COLUMNS):
+        out[entries, i] = added.column(c).to_numpy()
+    return out
 
 
 def pooling(vectors: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -148,7 +152,7 @@ class Network:
 def fitted(x: np.ndarray, y: np.ndarray, hidden: int = 32, rounds: int = 60) -> Network:
     """Fit on four fifths of the rows; the rest sets the temperature."""
     random = np.random.default_rng(3)
-    net = Network(x.mean(0), x.std(0) + 1e-3, [random.normal(0, x.shape[1] ** -0.5, (x.shape[1], hidden)), np.zeros(hidden), np.zeros(hidden), np.zeros(1)])
+    net = Network(x.mean(0, dtype=float), x.std(0, dtype=float) + 1e-3, [random.normal(0, x.shape[1] ** -0.5, (x.shape[1], hidden)), np.zeros(hidden), np.zeros(hidden), np.zeros(1)])
     order = random.permutation(len(x))
     held, used = order[: len(x) // 5], order[len(x) // 5 :]
     m, v, step = [0 * w for w in net.weights], [0 * w for w in net.weights], 0
@@ -175,8 +179,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     One row per input row: ``doc_id, row_key, held_out, score``.  Documents
     whose id's CRC-32, as text, leaves 1 when divided by 3 are held out, so
-    are null ids.  Null and empty texts are scored as having no words.  With
-    no labels to learn from, every score is 0.5.
+    are null ids.  Null and empty texts are scored as having no words.  A
+    repeated row is learned from once.  With no labels to learn from, every
+    score is 0.5.
     """
     source = texts(docs, id_col, text_col)
     vectors = word_vectors(source)
@@ -185,10 +190,16 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(True))
     known = labels.where(F.col(label_col).isNotNull()).select("doc_id", F.col(label_col).cast("double").alias("label")).where(~held_out)
     known = known.groupBy("doc_id").agg((F.avg("label") >= 0.5).cast("double").alias("label"))
-    chosen = features.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "row_key").limit(most_labelled).select("features", "label").toPandas()
-    if not len(chosen):
+    # Documents are chosen by slim rows; only the chosen ones' features leave the executors.
+    chosen = features.join(known, "doc_id").select("row_key", "label", F.xxhash64("doc_id").alias("turn")).distinct()
+    chosen = work_table(chosen.orderBy("turn", "row_key").limit(most_labelled), "learned-documents")
+    learned = features.select("row_key", "features").join(chosen, "row_key").dropDuplicates(["row_key"]).toArrow().combine_chunks()
+    if not len(learned):
         return features.select("doc_id", "row_key", held_out.alias("held_out"), F.lit(0.5).alias("score"))
-    net = fitted(np.array(chosen["features"].tolist(), float), chosen["label"].to_numpy(float))
+    x = np.concatenate([c.flatten().to_numpy() for c in learned.column("features").chunks]).reshape(len(learned), -1)
+    order = np.lexsort((np.array(learned.column("row_key").to_pylist()), learned.column("turn").to_numpy()))
+    net = fitted(x[order], learned.column("label").to_numpy()[order])
+    del learned, x
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
