@@ -56,6 +56,11 @@ NO_KEYS = "no_keys"
 SKIPPED_EMPTY = "skipped_empty_parent"
 
 
+def graph_tables(spark: SparkSession, base_dir: str, graph: tuple[Edge, ...] = GOLD_GRAPH) -> dict[str, DataFrame]:
+    """The tables of ``graph`` that ``base_dir`` holds."""
+    return read_tables(spark, base_dir, [e.table for e in graph])
+
+
 def publish(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -156,7 +161,7 @@ def publish_from_landed(
 ) -> tuple[DataFrame, Warehouse]:
     """Type the landed tables into Silver, then publish Gold from Silver."""
     wh = Warehouse(spark, fresh_location(spark, "warehouse"))
-    landed = read_tables(spark, base_dir)
+    landed = graph_tables(spark, base_dir)
     _, typed = refine_all(spark, landed, wh)
     return _status_frame(spark, publish_typed(spark, typed, wh, allow_list, landed)), wh
 
@@ -199,7 +204,7 @@ def gold_rerun(spark: SparkSession, base_dir: str) -> DataFrame:
     written), then again over unchanged inputs; tables are overwritten, never
     appended, so the final layer equals one clean publish."""
     wh = Warehouse(spark, fresh_location(spark, "warehouse"))
-    refine_all(spark, read_tables(spark, base_dir), wh)
+    refine_all(spark, graph_tables(spark, base_dir), wh)
     silver = {t: wh.read("silver", t) for t in wh.tables("silver")}
     publish(spark, silver, wh, only=["plano_acao_meta", "programa_beneficiario"])
     return _status_frame(spark, publish(spark, silver, wh))
@@ -210,7 +215,7 @@ def gold_rerun(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _landed_publish(spark: SparkSession, base_dir: str, only: list[str]):
     wh = Warehouse(spark, fresh_location(spark, "gold"))
-    tables = read_tables(spark, base_dir)
+    tables = graph_tables(spark, base_dir)
     return publish(spark, tables, wh, only=only), wh, tables
 
 
@@ -373,7 +378,7 @@ def cascade_subset(spark: SparkSession, base_dir: str) -> DataFrame:
 def contract_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each Gold table: does it exist, does it carry its key column, and
     how many rows does it have."""
-    tables = read_tables(spark, base_dir, [e.table for e in GOLD_GRAPH])
+    tables = graph_tables(spark, base_dir)
     counts = {}
     if tables:
         union = None
@@ -455,7 +460,7 @@ def edge_list_cascade_fixpoint(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows kept per table by the round-based cascade over the whole graph,
     and the number of rounds that changed anything."""
     shared_checkpoint_dir(spark)
-    rows = cascade_fixpoint(spark, read_tables(spark, base_dir))
+    rows = cascade_fixpoint(spark, graph_tables(spark, base_dir))
     return spark.createDataFrame(rows, "table_name string, rows bigint, rounds int")
 
 
