@@ -8,6 +8,7 @@ In a list, every document is compared with one hub only.  Let X be too far
 from the hub H to be linked with it.  If X is linked with M all the same, at
 least half of what tells M from H also tells X from H.  So differences from
 the hub, rarest first, find the remaining links without pairing up the list.
+They make lists again, and where those are long, each gets a hub of its own.
 Sketches of the union then discard pairs that are surely too different, and
 whole shingle sets decide.
 """
@@ -33,6 +34,10 @@ RUN = 3
 FEW = 10
 #: An estimate from SKETCH values this far below the limit is surely right.
 MARGIN = 0.35
+#: Lists with at most this many pairs for each of their rows are paired up.
+PAIRS_A_ROW = 4
+#: After this many rounds of hubs the remaining lists are paired up anyway.
+ROUNDS = 6
 
 
 def shingle_sets(block: pa.RecordBatch, length: int) -> Iterator[np.ndarray]:
@@ -98,44 +103,92 @@ def _with_sets(pairs: DataFrame, sets: DataFrame, a: str, b: str) -> DataFrame:
     return pairs.withColumn("common", F.size(F.array_intersect(f"{a}_set", f"{b}_set")))
 
 
-def links(nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """Pairs ``a, b`` that connect all similar sets: every link, or a path."""
-    keys = nodes.select("node", F.explode(neighbours(F.col("sketch"))).alias("key"))
-    counts = work_table(keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "sketch-lists")
-    listed = work_table(keys.join(if_small(counts, 32), "key"), "listed-sets")
+def _stars(lists: DataFrame) -> DataFrame:
+    """``node, hub``: every set of a list (``key, node``) with the list's hub."""
+    counts = lists.groupBy("key").agg(F.count("*").alias("members"))
     # The set that shares most values with others is nearest to all of them.
-    central = listed.groupBy("node").agg(F.struct(F.sum("members").alias("shared"), (-F.col("node")).alias("order")).alias("rank"))
-    hubs = listed.select("key", "node").join(central, "node").groupBy("key").agg((-F.max("rank")["order"]).alias("hub"))
-    stars = work_table(listed.select("key", "node").join(hubs, "key").where("node != hub").select("node", "hub").distinct(), "hub-pairs")
-    sets = work_table(sets_of(stars.select("node").union(stars.select("hub")).distinct()), "shingle-sets")
+    central = lists.join(counts, "key").groupBy("node").agg(F.struct(F.sum("members").alias("shared"), (-F.col("node")).alias("order")).alias("rank"))
+    hubs = lists.join(central, "node").groupBy("key").agg((-F.max("rank")["order"]).alias("hub"))
+    return work_table(lists.join(hubs, "key").where("node != hub").select("node", "hub").distinct(), "hub-pairs")
+
+
+def _compared(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Whether each set is linked with its hub, and what only one of them has."""
     only = F.array_except
     compared = _with_sets(stars, sets, "node", "hub").select(
         "node",
         "hub",
         linked(F.col("common"), F.size("node_set"), F.size("hub_set"), percent).alias("near"),
-        F.when(F.col("common") > 0, F.concat(only("node_set", "hub_set"), only("hub_set", "node_set"))).alias("differences"),
+        F.concat(only("node_set", "hub_set"), only("hub_set", "node_set")).alias("differences"),
         F.size("node_set").alias("n"),
+        F.size("hub_set").alias("n_hub"),
     )
-    compared = work_table(compared, "hub-differences")
-    far = compared.where(~F.col("near"))
+    return work_table(compared, "hub-differences")
+
+
+def _shared_differences(compared: DataFrame, percent: int) -> DataFrame:
+    """Lists ``hub, value`` of the sets that differ from their hub in the same
+    value.  Two linked sets meet in one of them, unless both are linked with
+    the hub.  Of each set, only the rarest differences are needed for that."""
     crowded = compared.groupBy("hub").agg(F.count("*").alias("members"), F.bool_or(~F.col("near")).alias("any_far")).where("members > 1 AND any_far").select("hub")
-    each = compared.join(crowded, "hub", "left_semi").select("hub", "node", "n", F.size("differences").alias("d"), F.explode("differences").alias("value"))
-    counts = each.groupBy("hub", "value").agg(F.count("*").alias("times")).where("times > 1")
+    each = compared.join(crowded, "hub", "left_semi").select("hub", "node", "near", "n", "n_hub", F.size("differences").alias("d"), F.explode("differences").alias("value"))
+    counts = each.groupBy("hub", "value").agg(F.count("*").alias("times"), F.count_if(~F.col("near")).alias("far")).where("times > 1")
     order = Window.partitionBy("hub", "node").orderBy("times", "value")
     # Values that only one document has come first in its order; they find
     # nothing, but take up places.
-    common = each.join(counts, ["hub", "value"]).withColumn("left_over", F.count("*").over(Window.partitionBy("hub", "node")) - F.row_number().over(order) + 1)
-    common = work_table(common, "shared-differences")
-    x = common.join(far.select("hub", "node"), ["hub", "node"], "left_semi").select("hub", "value", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("d").alias("d_a"), F.col("left_over").alias("left_a"))
-    m = common.select("hub", "value", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("d").alias("d_b"), F.col("left_over").alias("left_b"))
+    placed = each.join(counts, ["hub", "value"]).withColumn("left_over", F.count("*").over(Window.partitionBy("hub", "node")) - F.row_number().over(order) + 1)
+    # The least number of differences shared with any set linked with this one.
+    part = (100 - percent) / (100 + percent)
+    least = F.when(F.col("near"), (F.col("d") + part * (F.col("n_hub") - F.col("n"))) / 2).otherwise(F.col("d") - part * (1 + 100 / percent) * F.col("n"))
+    return work_table(placed.where((F.col("left_over") >= least - 1e-6) & (F.col("far") > 0)), "shared-differences")
+
+
+def _pairs(common: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` in the same list that share enough differences."""
+    sides = [common.select("hub", "value", "near", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "d", "left_over"))).withColumnRenamed("near", f"near_{s}") for s in "ab"]
     most = (100 - percent) / (100 + percent) * (F.col("n_a") + F.col("n_b"))
     needed = (F.col("d_a") + F.col("d_b") - most) / 2
-    found = x.join(m, ["hub", "value"]).where((F.col("a") != F.col("b")) & (F.least("left_a", "left_b") >= needed - 1e-6)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    met = sides[0].where("NOT near_a").join(sides[1], ["hub", "value"]).where((F.col("node_a") != F.col("node_b")) & (F.least("left_over_a", "left_over_b") >= needed - 1e-6))
+    return met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+
+
+def _unsettled(common: DataFrame, edges: DataFrame) -> DataFrame:
+    """The lists whose sets are not all connected yet, as ``key, node``."""
+    lists = common.select(F.xxhash64("hub", "value").alias("key"), "node").distinct()
+    labelled = lists.join(components(edges), "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
+    open_lists = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    return work_table(labelled.join(open_lists, "key", "left_semi").select("key", "node"), "unsettled-lists")
+
+
+def links(nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, pairs_a_row: int = PAIRS_A_ROW) -> DataFrame:
+    """Pairs ``a, b`` that connect all similar sets: every link, or a path.
+
+    Lists that would give more than ``pairs_a_row`` pairs for each of their
+    rows get hubs of their own first, which connects most of their sets, so
+    a large group of copies never becomes all its pairs."""
+    keys = nodes.select("node", F.explode(neighbours(F.col("sketch"))).alias("key"))
+    counts = work_table(keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "sketch-lists")
+    stars = _stars(work_table(keys.join(if_small(counts, 32), "key").select("key", "node"), "listed-sets"))
+    sets = work_table(sets_of(stars.select("node").union(stars.select("hub")).distinct()), "shingle-sets")
+    edges = None
+    for rounds_left in reversed(range(ROUNDS)):
+        compared = _compared(stars, sets, percent)
+        near = compared.where("near").select(F.col("hub").alias("a"), F.col("node").alias("b"))
+        edges = near if edges is None else edges.union(near)
+        common = _shared_differences(compared, percent)
+        sizes = common.groupBy("hub", "value").agg(F.count("*").alias("all"), F.count_if(~F.col("near")).alias("far"))
+        size = sizes.agg(F.sum("all").alias("rows"), F.sum(F.col("all") * F.col("far")).alias("pairs")).first()
+        if not size.rows:
+            return edges
+        if size.pairs <= pairs_a_row * size.rows or not rounds_left:
+            break
+        stars = _stars(_unsettled(common, edges))
+    found = _pairs(common, percent)
     for side in ("a", "b"):
         found = found.join(nodes.select(F.col("node").alias(side), F.col("sketch").alias(f"{side}_sketch")), side)
     likely = found.where(union_estimate(F.col("a_sketch"), F.col("b_sketch")) >= percent / 100 - MARGIN).select("a", "b")
     rest = _with_sets(likely, sets, "a", "b").where(linked(F.col("common"), F.size("a_set"), F.size("b_set"), percent))
-    return compared.where("near").select(F.col("hub").alias("a"), F.col("node").alias("b")).union(rest.select("a", "b"))
+    return edges.union(rest.select("a", "b"))
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from strata.llm import near_dedup
 from strata.llm.near_dedup import components, near_duplicates
 
 
@@ -49,6 +50,26 @@ def test_families(spark, corpus, seed, length, percent):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_large_groups_far_from_their_hub(spark, monkeypatch):
+    """Groups of near copies that share a passage, but are not linked; every
+    round gives their lists new hubs."""
+    monkeypatch.setattr(near_dedup.links, "__defaults__", (0,))
+    rnd = random.Random(5)
+    shared = [f"s{i}" for i in range(60)]
+    texts = []
+    for group in range(4):
+        own = [f"g{group}x{i}" for i in range(35 + 5 * group)]
+        for _ in range(25):
+            words = shared + own
+            for _ in range(rnd.randrange(4)):
+                words[rnd.randrange(len(words))] = f"e{rnd.randrange(9000)}"
+            texts.append(" ".join(words))
+    rnd.shuffle(texts)
+    rows = list(enumerate(texts))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=3, percent=85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected(rows, 3, 85)
+
+
 def test_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in random.Random(1).sample(range(40), 40)] + [(50, 51)], "a long, b long")
     assert {r.node: r.label for r in components(edges).collect()} == {**dict.fromkeys(range(41), 0), 50: 50, 51: 50}
