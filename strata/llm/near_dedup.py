@@ -1,16 +1,16 @@
-"""Near duplicates by bottom-k sketches from one hash function.
+"""Near duplicates by MinHash: the least shingle hash under many orders.
 
-The smallest hashes of a document's shingles are its sketch.  Similar
-documents have mostly the same smallest hashes, so some three neighbours in
-the sketch are the same; inverted lists of such triples find candidates.
+Two documents have the same least hash as often as their shingle sets are
+similar.  Each band combines a few of these; inverted lists of equal bands
+find candidates, and hold few documents that are not similar.
 
-In a list, every document is compared with one hub only.  Let X be too far
+In a list, every document is compared with one hub only, which connects most
+lists.  Only the others are looked at further.  Let X be too far
 from the hub H to be linked with it.  If X is linked with M all the same, at
 least half of what tells M from H also tells X from H.  So differences from
 the hub, rarest first, find the remaining links without pairing up the list.
 They make lists again, and where those are long, each gets a hub of its own.
-Sketches of the union then discard pairs that are surely too different, and
-whole shingle sets decide.
+Whole shingle sets decide.
 """
 
 from __future__ import annotations
@@ -28,12 +28,10 @@ from strata.llm.words import word_hashes
 
 SHINGLE = 5
 PERCENT = 80
-SKETCH = 40
-RUN = 3
-#: Sets up to this size are also listed by pairs of neighbours.
-FEW = 10
-#: An estimate from SKETCH values this far below the limit is surely right.
-MARGIN = 0.35
+#: Each order of the hashes comes from multiplying them by an odd number.
+ORDERS = np.random.default_rng(7).integers(0, 1 << 31, 180, np.uint32) * np.uint32(2) + np.uint32(1)
+#: How often two sets exactly at the limit may have no band in common.
+MISSED = 1e-6
 #: Lists with at most this many pairs for each of their rows are paired up.
 PAIRS_A_ROW = 4
 #: After this many rounds of hubs the remaining lists are paired up anyway.
@@ -53,12 +51,30 @@ def shingle_sets(block: pa.RecordBatch, length: int) -> Iterator[np.ndarray]:
             yield hashes.of(np.array([a]), np.array([b])) if b > a else np.zeros(0, np.uint64)
 
 
-def _sketched(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def band_length(percent: int) -> int:
+    """The most values a band can have without missing more than ``MISSED``."""
+    return max([n for n in range(1, 13) if (1 - (percent / 100) ** n) ** (len(ORDERS) // n) <= MISSED], default=1)
+
+
+def bands(shingles: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each band of ``length`` least values; none for an empty set."""
+    if not len(shingles):
+        return np.zeros(0, np.uint64)
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(ORDERS), (1 << 32) - 1, np.uint32)
+    for at in range(0, len(short), 512):
+        np.minimum(least, (short[at : at + 512, None] * ORDERS).min(0), out=least)
+    places = np.arange(1, len(ORDERS) + 1, dtype=np.uint64) << np.uint64(32)
+    whole = len(ORDERS) // length
+    return mixed(mixed(least + places)[: whole * length].reshape(whole, length).sum(1))
+
+
+def _sketched(length: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             sets = list(shingle_sets(block, length))
             sums = np.array([(s.sum(), mixed(s + np.uint64(1)).sum()) for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
-            sketches = pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64()))
+            sketches = pa.array([bands(s, band_length(percent)).view(np.int64) for s in sets], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), block.column("row_key"), pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]), sketches],
                 ["doc_id", "row_key", "n_shingles", "sum_a", "sum_b", "sketch"],
@@ -76,23 +92,6 @@ def _whole(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return whole
 
 
-def neighbours(sketch: Column) -> Column:
-    """Hashed runs of neighbouring sketch values."""
-
-    def runs(length: int) -> Column:
-        at = F.filter(F.sequence(F.lit(0), F.size(sketch)), lambda i: i + length <= F.size(sketch))
-        return F.transform(at, lambda i: F.xxhash64(*(F.get(sketch, i + j) for j in range(length))))
-
-    few = F.when(F.size(sketch) <= FEW, F.concat(runs(1), runs(2))).otherwise(F.array().cast("array<bigint>"))
-    return F.array_distinct(F.concat(few, runs(RUN)))
-
-
-def union_estimate(a: Column, b: Column) -> Column:
-    """Share of the smallest hashes of both sets that both have."""
-    least = F.slice(F.array_sort(F.array_union(a, b)), 1, F.greatest(F.size(a), F.size(b)))
-    return F.size(F.array_intersect(F.array_intersect(least, a), b)) / F.size(least)
-
-
 def linked(common: Column, n: Column, m: Column, percent: int) -> Column:
     return 100 * common >= percent * (n + m - common)
 
@@ -104,12 +103,12 @@ def _with_sets(pairs: DataFrame, sets: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def _stars(lists: DataFrame) -> DataFrame:
-    """``node, hub``: every set of a list (``key, node``) with the list's hub."""
+    """``key, node, hub``: every set of a list (``key, node``) with the list's hub."""
     counts = lists.groupBy("key").agg(F.count("*").alias("members"))
     # The set that shares most values with others is nearest to all of them.
     central = lists.join(counts, "key").groupBy("node").agg(F.struct(F.sum("members").alias("shared"), (-F.col("node")).alias("order")).alias("rank"))
     hubs = lists.join(central, "node").groupBy("key").agg((-F.max("rank")["order"]).alias("hub"))
-    return work_table(lists.join(hubs, "key").where("node != hub").select("node", "hub").distinct(), "hub-pairs")
+    return work_table(lists.join(hubs, "key").select("key", "node", "hub"), "hubs")
 
 
 def _compared(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -126,68 +125,73 @@ def _compared(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return work_table(compared, "hub-differences")
 
 
-def _shared_differences(compared: DataFrame, percent: int) -> DataFrame:
+def _unsettled(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """The lists whose sets are not all connected yet; ``labels`` names the
+    component of each set that has a link."""
+    labelled = lists.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    open_lists = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    return labelled.join(open_lists, "key", "left_semi")
+
+
+def _shared_differences(compared: DataFrame, unsettled: DataFrame, percent: int) -> DataFrame:
     """Lists ``hub, value`` of the sets that differ from their hub in the same
     value.  Two linked sets meet in one of them, unless both are linked with
     the hub.  Of each set, only the rarest differences are needed for that."""
-    crowded = compared.groupBy("hub").agg(F.count("*").alias("members"), F.bool_or(~F.col("near")).alias("any_far")).where("members > 1 AND any_far").select("hub")
-    each = compared.join(crowded, "hub", "left_semi").select("hub", "node", "near", "n", "n_hub", F.size("differences").alias("d"), F.explode("differences").alias("value"))
-    counts = each.groupBy("hub", "value").agg(F.count("*").alias("times"), F.count_if(~F.col("near")).alias("far")).where("times > 1")
+    own = compared.join(unsettled.select("node", "hub", "label").distinct(), ["node", "hub"])
+    each = own.select("hub", "node", "label", "near", "n", "n_hub", F.size("differences").alias("d"), F.explode("differences").alias("value"))
+    counts = each.groupBy("hub", "value").agg(F.count("*").alias("times"), F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
     order = Window.partitionBy("hub", "node").orderBy("times", "value")
-    # Values that only one document has come first in its order; they find
-    # nothing, but take up places.
-    placed = each.join(counts, ["hub", "value"]).withColumn("left_over", F.count("*").over(Window.partitionBy("hub", "node")) - F.row_number().over(order) + 1)
+    # Values that only one component has find nothing, so they take no places.
+    placed = each.join(counts.drop("low", "high"), ["hub", "value"]).withColumn(
+        "left_over", F.count("*").over(Window.partitionBy("hub", "node")) - F.row_number().over(order) + 1
+    )
     # The least number of differences shared with any set linked with this one.
     part = (100 - percent) / (100 + percent)
     least = F.when(F.col("near"), (F.col("d") + part * (F.col("n_hub") - F.col("n"))) / 2).otherwise(F.col("d") - part * (1 + 100 / percent) * F.col("n"))
-    return work_table(placed.where((F.col("left_over") >= least - 1e-6) & (F.col("far") > 0)), "shared-differences")
+    return work_table(placed.where(F.col("left_over") >= least - 1e-6), "shared-differences")
 
 
 def _pairs(common: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` in the same list that share enough differences."""
-    sides = [common.select("hub", "value", "near", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "d", "left_over"))).withColumnRenamed("near", f"near_{s}") for s in "ab"]
+    """Pairs ``a, b`` in the same list that share enough differences and are
+    not connected yet."""
+    sides = [common.select("hub", "value", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "label", "near", "n", "d", "left_over"))) for s in "ab"]
     most = (100 - percent) / (100 + percent) * (F.col("n_a") + F.col("n_b"))
     needed = (F.col("d_a") + F.col("d_b") - most) / 2
-    met = sides[0].where("NOT near_a").join(sides[1], ["hub", "value"]).where((F.col("node_a") != F.col("node_b")) & (F.least("left_over_a", "left_over_b") >= needed - 1e-6))
+    alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    met = sides[0].where("NOT near_a").join(sides[1], ["hub", "value"]).where((F.col("label_a") != F.col("label_b")) & alike & (F.least("left_over_a", "left_over_b") >= needed - 1e-6))
     return met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
-def _unsettled(common: DataFrame, edges: DataFrame) -> DataFrame:
-    """The lists whose sets are not all connected yet, as ``key, node``."""
-    lists = common.select(F.xxhash64("hub", "value").alias("key"), "node").distinct()
-    labelled = lists.join(components(edges), "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
-    open_lists = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    return work_table(labelled.join(open_lists, "key", "left_semi").select("key", "node"), "unsettled-lists")
-
-
 def links(nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, pairs_a_row: int = PAIRS_A_ROW) -> DataFrame:
     """Pairs ``a, b`` that connect all similar sets: every link, or a path.
 
     Lists that would give more than ``pairs_a_row`` pairs for each of their
-    rows get hubs of their own first, which connects most of their sets, so
+    rows get hubs of their own first, as long as that leaves fewer pairs, so
     a large group of copies never becomes all its pairs."""
-    keys = nodes.select("node", F.explode(neighbours(F.col("sketch"))).alias("key"))
+    keys = nodes.select("node", F.explode("sketch").alias("key"))
     counts = work_table(keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "sketch-lists")
-    stars = _stars(work_table(keys.join(if_small(counts, 32), "key").select("key", "node"), "listed-sets"))
-    sets = work_table(sets_of(stars.select("node").union(stars.select("hub")).distinct()), "shingle-sets")
-    edges = None
+    lists = work_table(keys.join(if_small(counts, 32), "key").select("key", "node"), "listed-sets")
+    sets = work_table(sets_of(lists.select("node").distinct()), "shingle-sets")
+    edges = common = None
+    fewest = float("inf")
     for rounds_left in reversed(range(ROUNDS)):
-        compared = _compared(stars, sets, percent)
+        stars = _stars(lists)
+        compared = _compared(stars.where("node != hub").select("node", "hub").distinct(), sets, percent)
         near = compared.where("near").select(F.col("hub").alias("a"), F.col("node").alias("b"))
         edges = near if edges is None else edges.union(near)
-        common = _shared_differences(compared, percent)
-        sizes = common.groupBy("hub", "value").agg(F.count("*").alias("all"), F.count_if(~F.col("near")).alias("far"))
+        labels = components(edges)
+        found = _shared_differences(compared, _unsettled(stars, labels), percent)
+        sizes = found.groupBy("hub", "value").agg(F.count("*").alias("all"), F.count_if(~F.col("near")).alias("far"))
         size = sizes.agg(F.sum("all").alias("rows"), F.sum(F.col("all") * F.col("far")).alias("pairs")).first()
         if not size.rows:
             return edges
+        if size.pairs >= fewest:
+            break
+        common, fewest = found, size.pairs
         if size.pairs <= pairs_a_row * size.rows or not rounds_left:
             break
-        stars = _stars(_unsettled(common, edges))
-    found = _pairs(common, percent)
-    for side in ("a", "b"):
-        found = found.join(nodes.select(F.col("node").alias(side), F.col("sketch").alias(f"{side}_sketch")), side)
-    likely = found.where(union_estimate(F.col("a_sketch"), F.col("b_sketch")) >= percent / 100 - MARGIN).select("a", "b")
-    rest = _with_sets(likely, sets, "a", "b").where(linked(F.col("common"), F.size("a_set"), F.size("b_set"), percent))
+        lists = work_table(_unsettled(common.select(F.xxhash64("hub", "value").alias("key"), "node").distinct(), labels).select("key", "node"), "unsettled-lists")
+    rest = _with_sets(_pairs(common, percent), sets, "a", "b").where(linked(F.col("common"), F.size("a_set"), F.size("b_set"), percent))
     return edges.union(rest.select("a", "b"))
 
 
@@ -219,7 +223,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     source = texts(docs, id_col, text_col)
     kind = source.schema["doc_id"].dataType.simpleString()
-    sketches = work_table(source.mapInArrow(_sketched(shingle), f"doc_id {kind}, row_key binary, n_shingles long, sum_a long, sum_b long, sketch array<long>"), "sketches")
+    sketches = work_table(source.mapInArrow(_sketched(shingle, percent), f"doc_id {kind}, row_key binary, n_shingles long, sum_a long, sum_b long, sketch array<long>"), "sketches")
     same = ["sum_a", "sum_b", "n_shingles"]
     usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     nodes = usable.groupBy(same).agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"), F.first("sketch").alias("sketch"))

@@ -70,6 +70,31 @@ def test_large_groups_far_from_their_hub(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected(rows, 3, 85)
 
 
+def test_work_grows_with_the_rows_of_a_group(spark, monkeypatch):
+    """Made-up texts with a common passage, and copies too far from each other
+    to be linked: what is written for them stays in proportion to them."""
+    written, plain = [], near_dedup.work_table
+
+    def counted(df, purpose):
+        table = plain(df, purpose)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_dedup, "work_table", counted)
+    rnd = random.Random(8)
+    passage, base = [f"p{i}" for i in range(60)], [f"b{i}" for i in range(150)]
+    texts = [" ".join(passage + [f"w{rnd.randrange(10**6)}" for _ in range(60)]) for _ in range(150)]
+    for _ in range(150):
+        own = list(base)
+        for at in rnd.sample(range(150), 6):
+            own[at] = f"e{rnd.randrange(10**6)}"
+        texts.append(" ".join(own))
+    rows = list(enumerate(texts))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=3, percent=85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected(rows, 3, 85)
+    assert sum(written) < 300 * len(rows), written
+
+
 def test_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in random.Random(1).sample(range(40), 40)] + [(50, 51)], "a long, b long")
     assert {r.node: r.label for r in components(edges).collect()} == {**dict.fromkeys(range(41), 0), 50: 50, 51: 50}
