@@ -16,6 +16,7 @@ Whole shingle sets decide.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -133,10 +134,21 @@ def _unsettled(lists: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.join(open_lists, "key", "left_semi")
 
 
+def _able(unsettled: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The unsettled lists without the sets that can't be linked with another
+    component, as too few of their values are in any."""
+    each = unsettled.select("node", "label").distinct().join(sets, "node").select("node", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("value"))
+    shared = each.groupBy("value").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("value")
+    able = each.join(shared, "value").groupBy("node", "n").agg(F.count("*").alias("common")).where(100 * F.col("common") >= percent * F.col("n"))
+    left = work_table(unsettled.join(able.select("node"), "node", "left_semi").select("key", "node", "hub"), "open-lists")
+    return _unsettled(left, labels)
+
+
 def _shared_differences(compared: DataFrame, unsettled: DataFrame, percent: int) -> DataFrame:
     """Lists ``hub, value`` of the sets that differ from their hub in the same
-    value.  Two linked sets meet in one of them, unless both are linked with
-    the hub.  Of each set, only the rarest differences are needed for that."""
+    value, with the number of those ``far`` from it.  Two linked sets meet in one
+    of them, unless both are linked with the hub.  Of each set, only the rarest
+    differences are needed for that."""
     own = compared.join(unsettled.select("node", "hub", "label").distinct(), ["node", "hub"])
     each = own.select("hub", "node", "label", "near", "n", "n_hub", F.size("differences").alias("d"), F.explode("differences").alias("value"))
     counts = each.groupBy("hub", "value").agg(F.count("*").alias("times"), F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
@@ -148,7 +160,8 @@ def _shared_differences(compared: DataFrame, unsettled: DataFrame, percent: int)
     # The least number of differences shared with any set linked with this one.
     part = (100 - percent) / (100 + percent)
     least = F.when(F.col("near"), (F.col("d") + part * (F.col("n_hub") - F.col("n"))) / 2).otherwise(F.col("d") - part * (1 + 100 / percent) * F.col("n"))
-    return work_table(placed.where(F.col("left_over") >= least - 1e-6), "shared-differences")
+    far = F.count_if(~F.col("near")).over(Window.partitionBy("hub", "value"))
+    return work_table(placed.where(F.col("left_over") >= least - 1e-6).withColumn("far", far), "shared-differences")
 
 
 def _pairs(common: DataFrame, percent: int) -> DataFrame:
@@ -167,12 +180,15 @@ def links(nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent:
 
     Lists that would give more than ``pairs_a_row`` pairs for each of their
     rows get hubs of their own first, as long as that leaves fewer pairs, so
-    a large group of copies never becomes all its pairs."""
+    a large group of copies never becomes all its pairs.  The others are
+    paired up at once, and so are all if the long ones give few pairs for the
+    rows of all lists."""
     keys = nodes.select("node", F.explode("sketch").alias("key"))
     counts = work_table(keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "sketch-lists")
     lists = work_table(keys.join(if_small(counts, 32), "key").select("key", "node"), "listed-sets")
     sets = work_table(sets_of(lists.select("node").distinct()), "shingle-sets")
-    edges = common = None
+    edges = crowded = None
+    pairs = []
     fewest = float("inf")
     for rounds_left in reversed(range(ROUNDS)):
         stars = _stars(lists)
@@ -180,18 +196,21 @@ def links(nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent:
         near = compared.where("near").select(F.col("hub").alias("a"), F.col("node").alias("b"))
         edges = near if edges is None else edges.union(near)
         labels = components(edges)
-        found = _shared_differences(compared, _unsettled(stars, labels), percent)
-        sizes = found.groupBy("hub", "value").agg(F.count("*").alias("all"), F.count_if(~F.col("near")).alias("far"))
-        size = sizes.agg(F.sum("all").alias("rows"), F.sum(F.col("all") * F.col("far")).alias("pairs")).first()
-        if not size.rows:
-            return edges
-        if size.pairs >= fewest:
+        found = _shared_differences(compared, _able(_unsettled(stars, labels), labels, sets, percent), percent)
+        # Each row of a list meets those far from the hub.
+        long = F.col("far") > pairs_a_row
+        size = found.agg(F.count("*").alias("rows"), F.sum("far").alias("pairs"), F.sum(F.when(long, F.col("far"))).alias("crowded")).first()
+        if (size.pairs or 0) >= fewest:
+            pairs.append(_pairs(crowded, percent))
             break
-        common, fewest = found, size.pairs
-        if size.pairs <= pairs_a_row * size.rows or not rounds_left:
+        if (size.crowded or 0) <= pairs_a_row * size.rows or not rounds_left:
+            pairs.append(_pairs(found, percent))
             break
-        lists = work_table(_unsettled(common.select(F.xxhash64("hub", "value").alias("key"), "node").distinct(), labels).select("key", "node"), "unsettled-lists")
-    rest = _with_sets(_pairs(common, percent), sets, "a", "b").where(linked(F.col("common"), F.size("a_set"), F.size("b_set"), percent))
+        pairs.append(_pairs(found.where(~long), percent))
+        crowded, fewest = found.where(long), size.crowded
+        lists = work_table(_unsettled(crowded.select(F.xxhash64("hub", "value").alias("key"), "node").distinct(), labels).select("key", "node"), "unsettled-lists")
+    met = work_table(reduce(DataFrame.union, pairs).distinct(), "pairs")
+    rest = _with_sets(met, sets, "a", "b").where(linked(F.col("common"), F.size("a_set"), F.size("b_set"), percent))
     return edges.union(rest.select("a", "b"))
 
 

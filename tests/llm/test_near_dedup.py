@@ -95,6 +95,29 @@ def test_work_grows_with_the_rows_of_a_group(spark, monkeypatch):
     assert sum(written) < 300 * len(rows), written
 
 
+def test_sets_with_much_of_their_own_are_settled_early(spark, monkeypatch):
+    """Made-up texts with a common base, each with too many own words to be
+    linked with any other: their differences are never listed."""
+    listed, plain = [], near_dedup._shared_differences
+
+    def counted(compared, unsettled, percent):
+        listed.append(unsettled.count())
+        return plain(compared, unsettled, percent)
+
+    monkeypatch.setattr(near_dedup, "_shared_differences", counted)
+    rnd = random.Random(3)
+    texts = []
+    for text in range(60):
+        own = [f"b{i}" for i in range(150)]
+        for n, at in enumerate(range(rnd.randrange(15), 150, 15)):
+            own[at] = f"e{text}x{n}"
+        texts.append(" ".join(own))
+    rows = list(enumerate(texts))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=3, percent=85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected(rows, 3, 85)
+    assert listed == [0]
+
+
 def test_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in random.Random(1).sample(range(40), 40)] + [(50, 51)], "a long, b long")
     assert {r.node: r.label for r in components(edges).collect()} == {**dict.fromkeys(range(41), 0), 50: 50, 51: 50}
