@@ -47,8 +47,10 @@ def test_no_row_at_a_time_python(spark):
 
 def test_cell_text_is_the_only_python_step(spark):
     plan = plan_of(pages.record_cells(spark, SMALL))
-    assert plan.count("+- ArrowEvalPython") == 1
-    assert "ArrowEvalPython" not in plan_of(pages.discover_columns(spark, SMALL))
+    assert plan.count("+- MapInArrow") == 1
+    assert "EvalPython" not in plan
+    without = plan_of(pages.discover_columns(spark, SMALL))
+    assert "EvalPython" not in without and "MapInArrow" not in without
 
 
 def test_latest_status_is_a_partial_aggregate(spark):
