@@ -50,34 +50,38 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     source = texts(docs, id_col, text_col)
     windows = work_table(item_windows(texts(benchmark, item_col, "text"), window), "benchmark-windows")
     sizes = [r[0] for r in windows.select(F.least(F.size("body"), F.lit(SHINGLE))).distinct().collect()]
-    found = None
+    none = F.array().cast("array<string>")
+    if not sizes:
+        return source.select("doc_id", "row_key", F.size(words(F.col("text"))).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"), none.alias("items"))
+    counts = found = None
     for length in sizes:  # one pass, unless items are shorter than a shingle
-        part = _candidates(source, windows.where(F.least(F.size("body"), F.lit(SHINGLE)) == length), length)
+        counts, part = _candidates(source, windows.where(F.least(F.size("body"), F.lit(SHINGLE)) == length), length)
         found = part if found is None else found.union(part)
-    tokens = source.select("doc_id", "row_key", "text")
-    if found is None:
-        spans = tokens.select("row_key").where("false").withColumns({"spans": F.array().cast("array<struct<start:int,body:array<string>,items:array<string>>>")})
-    else:
-        spans = found.groupBy("row_key").agg(F.collect_set(F.struct("start", "body", "items")).alias("spans"))
-    judged = tokens.join(spans, "row_key", "left").select("doc_id", "row_key", words(F.col("text")).alias("tokens"), "spans")
-    exact = F.filter("spans", lambda s: F.slice(F.col("tokens"), s["start"] + 1, F.size(s["body"])) == s["body"])
-    judged = judged.select("doc_id", "row_key", F.size("tokens").cast("long").alias("n_words"), F.coalesce(F.when(F.col("spans").isNotNull(), exact), F.array()).alias("spans"))
+    spans = work_table(found.groupBy("row_key").agg(F.collect_set(F.struct("start", "body", "items")).alias("spans")), "benchmark-places")
+    # Only texts with such a place are read again.
+    held = source.join(if_small(spans.select("row_key"), 64), "row_key", "left_semi").join(spans, "row_key")
+    exact = let(words(F.col("text")), lambda tokens: F.filter("spans", lambda s: F.slice(tokens, s["start"] + 1, F.size(s["body"])) == s["body"]))
     covered = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + F.size(s["body"]) - 1))))
-    return judged.select(
-        "doc_id", "row_key", "n_words", F.size(covered).cast("long").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.transform("spans", lambda s: s["items"])))).alias("items")
-    )
+    items = F.array_sort(F.array_distinct(F.flatten(F.transform("spans", lambda s: s["items"]))))
+    hits = held.select("row_key", exact.alias("spans")).select("row_key", F.size(covered).cast("long").alias("n_hit"), items.alias("items")).dropDuplicates(["row_key"])
+    return counts.join(hits, "row_key", "left").select("doc_id", "row_key", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", none).alias("items"))
 
 
-def _candidates(source: DataFrame, windows: DataFrame, length: int) -> DataFrame:
-    """Places (``row_key, start``) where a window's rarest shingle occurs and
-    the rest fits before the document's end."""
+def _candidates(source: DataFrame, windows: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """The number of words of each document, and the places (``row_key,
+    start``) where a window's rarest shingle occurs and the rest fits before
+    the document's end."""
     parts = windows.select("window_id", "body", "items", F.posexplode(shingles(F.col("body"), length)).alias("offset", "shingle"))
-    known = work_table(parts.select("shingle").distinct(), "benchmark-shingles")
-    run = let(words(F.col("text")), lambda tokens: shingles(tokens, length))
-    placed = source.select("row_key", F.posexplode(run).alias("at", "shingle"))
-    seen = work_table(placed.join(if_small(known, 16), "shingle"), "shingle-places")
+    # Every document has this value before its shingles, so all keep a row.
+    before = F.lit(0).cast("long")
+    known = work_table(parts.select("shingle").union(source.sparkSession.range(1).select(before)).distinct(), "benchmark-shingles")
+    run = let(words(F.col("text")), lambda tokens: F.struct(F.size(tokens).cast("long").alias("n_words"), F.concat(F.array(before), shingles(tokens, length)).alias("shingles")))
+    placed = source.select("doc_id", "row_key", run.alias("run")).select("doc_id", "row_key", "run.n_words", F.posexplode("run.shingles").alias("place", "shingle"))
+    rows = work_table(placed.join(if_small(known, 16), "shingle").withColumn("at", F.col("place") - 1).drop("place"), "shingle-places")
+    counts, seen = rows.where("at < 0").select("doc_id", "row_key", "n_words"), rows.where("at >= 0")
     rarity = seen.groupBy("shingle").agg(F.count("*").alias("n"))
     counted = parts.join(rarity, "shingle", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     needed = counted.groupBy("window_id").agg(F.min_by(F.struct("shingle", "offset"), F.struct("n", "offset")).alias("first"))
     needed = work_table(needed.select("window_id", "first.*").join(windows, "window_id"), "needed-shingles")
-    return seen.join(if_small(needed, 400), "shingle").where("at >= offset").select("row_key", (F.col("at") - F.col("offset")).alias("start"), "body", "items")
+    places = seen.join(if_small(needed, 400), "shingle").where("at >= offset").select("row_key", (F.col("at") - F.col("offset")).alias("start"), "body", "items")
+    return counts, places

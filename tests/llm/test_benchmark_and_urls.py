@@ -29,6 +29,19 @@ def test_benchmark_hits(spark, docs, corpus):
     assert sum(bool(x[1]) for x in want.values()) > 10
 
 
+def test_only_texts_with_places_are_read_again(spark, docs):
+    """Texts without a place of a benchmark window are cut into words once."""
+    found = benchmark_hits(docs, spark.createDataFrame([(1, "gamma1 mu2")], "item_id long, text string"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+    assert "LeftSemi" in plan
+
+
+def test_repeated_rows_keep_their_hits(spark, odd_docs):
+    found = benchmark_hits(odd_docs, spark.createDataFrame([(1, "w3 w4 w5"), (2, "words")], "item_id long, text string"))
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit, r["items"]) for r in found.collect()) == [(0, 0, 0, []), (0, 60, 3, ["1"]), (3, 3, 1, ["2"]), (3, 60, 3, ["1"]), (3, 60, 3, ["1"])]
+
+
 def test_no_documents_and_no_items(spark, docs, no_docs, odd_docs):
     none = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_hits(docs, none).where("n_hit > 0 OR size(items) > 0").count() == 0
