@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from strata.llm.common import blocks, texts, utf8
 from strata.llm.hashing import RunHashes
-from strata.llm.repeats import covered, repeated_windows
+from strata.llm.repeats import chosen_bytes, covered, with_repeats
 from strata.llm.words import word_hashes
 
 LENGTH = 13
@@ -67,19 +67,25 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     Null ids come first; rows with equal ids don't remove from each other.
     """
     source = texts(docs, id_col, text_col)
-    found = repeated_windows(source, word_hashes, length, SEED, lambda bodies, ranks: passages(bodies, ranks, length))
+    joined = with_repeats(source, word_hashes, length, SEED, lambda bodies, ranks: passages(bodies, ranks, length))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             body, starts = utf8(block.column("text"))
             _, begin, end, bounds = word_hashes(body, starts)
-            raw, n_removed, rest = body.tobytes(), [], []
-            for a, b, found in zip(bounds[:-1], bounds[1:], block.column("spans").to_pylist(), strict=True):
-                gone = covered(found, b - a)
-                n_removed.append(int(gone.sum()))
-                rest.append(b" ".join(raw[x:y] for x, y in zip(begin[a:b][~gone].tolist(), end[a:b][~gone].tolist(), strict=True)).decode())
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(np.diff(bounds)), pa.array(n_removed, pa.int64()), pa.array(rest, pa.string())], ["doc_id", "n_words", "n_removed", "text"])
+            gone = covered(block.column("spans"), bounds)
+            n_removed = np.diff(np.r_[0, np.cumsum(gone)][bounds])
+            begin, end, doc = begin[~gone], end[~gone], np.repeat(np.arange(len(starts) - 1), np.diff(bounds))[~gone]
+            edges = np.zeros(len(body) + 1, np.int8)
+            edges[begin] += 1
+            edges[end] -= 1
+            keep = np.cumsum(edges, dtype=np.int8)[:-1] > 0
+            # The white space after a kept word becomes the space before the next one.
+            between = end[:-1][doc[1:] == doc[:-1]]
+            keep[between] = True
+            text = body.copy()
+            text[between] = 32
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(np.diff(bounds)), pa.array(n_removed), chosen_bytes(pa.string(), text, keep, starts)], ["doc_id", "n_words", "n_removed", "text"])
 
     kind = source.schema["doc_id"].dataType.simpleString()
-    joined = source.join(found, "row_key", "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(kept, f"doc_id {kind}, n_words long, n_removed long, text string")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from strata.llm.common import blocks, texts, utf8
 from strata.llm.hashing import byte_codes
-from strata.llm.repeats import covered, repeated_windows, runs
+from strata.llm.repeats import chosen_bytes, covered, with_repeats
 from strata.llm.suffix_arrays import repeated_starts
 
 LENGTH = 200
@@ -35,19 +35,21 @@ def without_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col:
     of each other.
     """
     source = texts(docs, id_col, text_col)
-    found = repeated_windows(source, as_bytes, length, length // 4, lambda bodies, _: repeated_starts(bodies, length))
+    joined = with_repeats(source, as_bytes, length, length // 4, lambda bodies, _: repeated_starts(bodies, length))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             body, starts = utf8(block.column("text"))
-            spans, rest = [], []
-            for a, b, found in zip(starts[:-1], starts[1:], block.column("spans").to_pylist(), strict=True):
-                gone = covered(found, b - a)
-                spans.append([{"start": x, "end": y} for x, y in zip(*runs(gone), strict=True)])
-                rest.append(body[a:b][~gone].tobytes())
-            kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(np.diff(starts)), pa.array(spans, kind), pa.array(rest, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
+            gone = covered(block.column("spans"), starts)
+            # A removed run ends with its text, even if the next one begins with another.
+            edge = np.zeros(len(body) + 1, bool)
+            edge[starts] = True
+            first = np.flatnonzero(gone & (edge[:-1] | ~np.r_[False, gone][:-1]))
+            last = np.flatnonzero(gone & (edge[1:] | ~np.r_[gone, False][1:])) + 1
+            offsets = np.searchsorted(first, starts)
+            base = np.repeat(starts[:-1], np.diff(offsets))
+            spans = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays([first - base, last - base], ["start", "end"]))
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(np.diff(starts)), spans, chosen_bytes(pa.binary(), body, ~gone, starts)], ["doc_id", "n_bytes", "spans", "kept"])
 
     kind = source.schema["doc_id"].dataType.simpleString()
-    joined = source.join(found, "row_key", "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(kept, f"doc_id {kind}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")

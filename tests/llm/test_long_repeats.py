@@ -114,3 +114,31 @@ def test_a_passage_in_many_surroundings_is_dealt_to_several_shards(spark, monkey
     assert sorted(got) == want and sum(x[2] > 0 for x in want) > 10
     got, want = sorted(tuple(r) for r in without_repeated_passages(docs).collect()), without_words(rows, 13)
     assert got == want and sum(x[2] > 0 for x in want) > 10
+
+
+@pytest.mark.parametrize("remove", [without_repeated_strings, without_repeated_passages])
+def test_texts_are_shuffled_once(spark, tmp_path, capsys, remove):
+    spark.createDataFrame([(i, "some words " * 40) for i in range(20)], "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    large = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in large}
+    try:
+        for k, v in large.items():
+            spark.conf.set(k, v)
+        remove(spark.read.parquet(f"{tmp_path}/docs")).explain()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    plan = capsys.readouterr().out
+    assert re.search(r"ReusedExchange \[doc_id#\d+L?, text#\d+, row_key#\d+\]", plan), plan
+
+
+def test_removed_runs_end_with_their_text(spark):
+    """Neighbouring rows that are removed whole, with empty ones between them."""
+    rnd = random.Random(6)
+    same = " ".join(f"é{rnd.randrange(10**6)}" for _ in range(50))
+    rows = [(i, t) for i, t in enumerate([same, same, "", "  ", same, f" {same}  last ", f"first\n{same}\tlast", ""])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = sorted((r.doc_id, r.n_bytes, removed(r), bytes(r.kept), len(r.spans)) for r in without_repeated_strings(docs).collect())
+    assert [x[:4] for x in got] == without_bytes([(i, t.encode()) for i, t in rows], 200)
+    assert [x[4] for x in got] == [1, 1, 0, 0, 1, 1, 1, 0]
+    assert sorted(tuple(r) for r in without_repeated_passages(docs).collect()) == without_words(rows, 13)
